@@ -109,3 +109,15 @@ def compact(value: Column) -> Column:
 def field_text(json_text: Column, path: str) -> Column:
     """JSON string at ``path`` of a JSON text column, strictly typed."""
     return get_string(F.try_parse_json(json_text), path)
+
+
+def keep_where(df, condition: Column, columns: list[str] | None = None):
+    """Rows of ``df`` where ``condition`` holds, without re-evaluating inputs.
+
+    A plain ``filter`` on a column computed from parsed JSON is pushed below
+    the projection, so the parse runs once for the filter and again for the
+    output. Emitting each kept row from a one-element array (null for the
+    others) is not pushed down, so the parse runs once.
+    """
+    cols = columns or df.columns
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*[F.col(c) for c in cols])))))

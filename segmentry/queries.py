@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions import keys as K
+from segmentry.operators import accounts as AC
+from segmentry.operators import backlog as BL
 from segmentry.operators import batching as B
 from segmentry.operators import identity as I
+from segmentry.operators import ledger as LG
+from segmentry.operators import monitoring as MON
+from segmentry.operators import planning as P
+from segmentry.operators import reports as R
 from segmentry.plans import members as M
+from segmentry.sources import events as EV
 from segmentry.sources import jsonl
 from segmentry.sources import parquet as PQ
 from segmentry.sources.tables import Tables
@@ -122,3 +129,271 @@ def duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (tuples.groupBy("revision", "file")
             .agg(F.sum("n").alias("n_members"), F.count(F.lit(1)).alias("n_distinct"))
             .withColumn("n_repeated", F.col("n_members") - F.col("n_distinct")))
+
+
+# ---------------------------------------------------------------- events and planning
+
+
+def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EV.decode_events(Tables(spark, tables_dir).delivery_events)
+
+
+def _planned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return P.planned_events(_decoded(spark, tables_dir), t.connections)
+
+
+def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per decodable event revision."""
+    return _decoded(spark, tables_dir)
+
+
+def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event rows that do not decode, with the reason."""
+    return EV.event_rejects(Tables(spark, tables_dir).delivery_events)
+
+
+def quick_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each connection's decoded quick settings."""
+    return P.decode_quick_settings(Tables(spark, tables_dir).connections)
+
+
+def attach_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.attach_connections(_decoded(spark, tables_dir), Tables(spark, tables_dir).connections)
+
+
+def resolve_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return P.resolve_audiences(_planned(spark, tables_dir), t.profiles, t.audience_settings, t.ad_accounts)
+
+
+def plan_file_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.plan_file_jobs(_planned(spark, tables_dir), Tables(spark, tables_dir).file_listings)
+
+
+def plan_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.plan_backfill(_planned(spark, tables_dir), Tables(spark, tables_dir).file_listings)
+
+
+def command_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    planned = _planned(spark, tables_dir)
+    jobs = P.plan_jobs(planned, Tables(spark, tables_dir).file_listings)
+    return P.command_manifest(planned, jobs)
+
+
+def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events received over an hour late, or after higher revisions."""
+    return R.late_events(_decoded(spark, tables_dir))
+
+
+def redelivered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.redelivered_events(Tables(spark, tables_dir).delivery_events)
+
+
+def backfill_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.backfill_volume(_planned(spark, tables_dir), Tables(spark, tables_dir).file_listings)
+
+
+def subscription_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.subscription_daily_volume(_decoded(spark, tables_dir), Tables(spark, tables_dir).file_listings)
+
+
+# ---------------------------------------------------------------- queue and ledger
+
+
+def queue_snapshot_time(spark: SparkSession, tables_dir: str):
+    """Latest time the queue history records: the default as-of time.
+
+    At that time every job that has not started is still queued, which is
+    the queue as it stands when the tables were taken.
+    """
+    jobs = Tables(spark, tables_dir).queue_jobs
+    return jobs.agg(BL.default_as_of(jobs).alias("t")).first()["t"]
+
+
+def ledger_time(spark: SparkSession, tables_dir: str):
+    """Default 'now' of the keyed updates: the latest time any input records."""
+    t = Tables(spark, tables_dir)
+    rows = (t.commands.select(F.greatest("created_at", "updated_at").alias("x"))
+            .unionByName(t.delivery_events.select(F.col("received_at").alias("x")))
+            .unionByName(t.audience_settings.select(F.greatest("created_at", "updated_at").alias("x"))))
+    return rows.agg(F.max("x").alias("t")).first()["t"]
+
+
+DEFAULT_STAGE = "production"
+
+
+def backlog_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.backlog_total(Tables(spark, tables_dir).queue_jobs, queue_snapshot_time(spark, tables_dir))
+
+
+def backlog_by_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return BL.backlog_by_subscription(t.queue_jobs, t.commands, queue_snapshot_time(spark, tables_dir))
+
+
+def backlog_by_connection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return BL.backlog_by_connection(t.queue_jobs, t.commands, queue_snapshot_time(spark, tables_dir))
+
+
+def backlog_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return BL.backlog_metrics(t.queue_jobs, t.commands, queue_snapshot_time(spark, tables_dir), DEFAULT_STAGE)
+
+
+def oldest_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.oldest_jobs(Tables(spark, tables_dir).queue_jobs, 10)
+
+
+def backlog_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.backlog_series(Tables(spark, tables_dir).queue_jobs)
+
+
+def backlog_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.backlog_alerts(backlog_series(spark, tables_dir))
+
+
+def job_wait_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.job_wait_percentiles(Tables(spark, tables_dir).queue_jobs)
+
+
+def delivery_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.delivery_outcome_summary(Tables(spark, tables_dir).queue_jobs)
+
+
+def classify_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BL.classify_errors(Tables(spark, tables_dir).queue_jobs)
+
+
+def job_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return LG.job_context(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles)
+
+
+def jobs_without_command(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return LG.jobs_without_command(t.queue_jobs, t.commands)
+
+
+def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return LG.apply_status_updates(t.commands, t.queue_jobs)
+
+
+def upsert_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next ledger after merging the commands planned from the event log."""
+    t = Tables(spark, tables_dir)
+    changes = command_manifest(spark, tables_dir)
+    return LG.upsert_commands(t.commands, changes, ledger_time(spark, tables_dir))
+
+
+def upsert_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next settings table after merging resolved profile and quick-settings audiences."""
+    t = Tables(spark, tables_dir)
+    resolved = resolve_audiences(spark, tables_dir)
+    changes = resolved.where((F.col("status") == "ok") & F.col("source").isin("profile", "quick_settings")) \
+        .select(F.col("settings_id").alias("id"), "audience_id", "first_revision")
+    return LG.upsert_settings(t.audience_settings, changes, ledger_time(spark, tables_dir))
+
+
+def stale_pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return LG.stale_pending_files(t.commands, t.queue_jobs, queue_snapshot_time(spark, tables_dir), 24.0)
+
+
+def company_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return LG.company_delivery_report(t.commands, t.profiles)
+
+
+def invalid_token_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return LG.invalid_token_exposure(t.profiles, t.commands)
+
+
+def file_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return R.file_delivery_summary(M.file_member_counts(t.delivery_lines), t.commands, t.queue_jobs)
+
+
+def exact_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return R.exact_distinct_counts(M.subscription_members(t.delivery_lines), t.commands, t.audience_settings)
+
+
+def audience_reach_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return R.audience_reach_estimate(M.subscription_members(t.delivery_lines), t.commands, t.audience_settings)
+
+
+def top_email_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.top_email_keys(M.subscription_members(Tables(spark, tables_dir).delivery_lines), 100)
+
+
+# ---------------------------------------------------------------- logs
+
+
+def error_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MON.error_log_lines(Tables(spark, tables_dir).log_lines)
+
+
+def heartbeat_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MON.heartbeat_gaps(Tables(spark, tables_dir).log_lines)
+
+
+def server_error_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MON.server_error_alerts(Tables(spark, tables_dir).log_lines)
+
+
+def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MON.log_level_counts(Tables(spark, tables_dir).log_lines)
+
+
+def api_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MON.api_status_summary(Tables(spark, tables_dir).log_lines)
+
+
+def delivery_failure_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MON.delivery_failure_log(Tables(spark, tables_dir).log_lines)
+
+
+# ---------------------------------------------------------------- profiles and accounts
+
+
+def filter_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored profiles (empty company and id lists), with the audience check."""
+    return AC.filter_profiles(Tables(spark, tables_dir).profiles)
+
+
+def account_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's ad accounts with an empty deny list."""
+    return AC.account_eligibility(Tables(spark, tables_dir).ad_accounts)
+
+
+def profile_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return AC.profile_listing(t.profile_directory, t.profiles)
+
+
+def audience_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AC.audience_catalog(Tables(spark, tables_dir).ad_accounts)
+
+
+def profile_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return AC.profile_audit(t.profiles, t.profile_directory, t.ad_accounts)
+
+
+def disconnect_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return AC.disconnect_plan(t.profile_directory, t.profiles)
+
+
+def rank_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AC.rank_accounts(Tables(spark, tables_dir).ad_accounts)
+
+
+def orphan_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return AC.orphan_settings(t.audience_settings, t.ad_accounts)

@@ -16,7 +16,7 @@ row per revision with its earliest receipt time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.functions import json as J
@@ -80,7 +80,7 @@ def decode_events(events: DataFrame) -> DataFrame:
     """
     rows = _classified(events)
     first_seen = events.groupBy("revision").agg(F.min("received_at").alias("received_at"))
-    good = rows.where(F.col("reason").isNull())
+    good = J.keep_where(rows, F.col("reason").isNull())
     is_sub = F.col("kind") == "subscription"
     typed = good.select(
         "revision", "kind", "event_ts", F.col("received_at").alias("_row_received"),
@@ -92,11 +92,12 @@ def decode_events(events: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "snapshot", F.col("_dataset")).alias("dataset_id"),
         F.when(F.col("_qs_kind") != "VOID", F.col("_qs")).alias("quick_settings"),
     )
-    # Copies of a revision carry the same body; keep the earliest decodable one.
-    fields = [c for c in typed.columns if c not in ("revision", "_row_received")]
-    one = (typed.groupBy("revision")
-           .agg(F.min_by(F.struct(*fields), F.col("_row_received")).alias("e"))
-           .select("revision", "e.*"))
+    # Copies of a revision carry the same body: collapse equal decoded rows
+    # with a hash aggregate, then keep the earliest received per revision.
+    fields = [c for c in typed.columns if c != "_row_received"]
+    distinct = typed.groupBy(*fields).agg(F.min("_row_received").alias("_first"))
+    w = Window.partitionBy("revision").orderBy(F.col("_first"), F.col("kind"))
+    one = distinct.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return (one.join(first_seen, "revision", "left")
             .select("revision", "kind", "event_ts", "received_at", "profile_id", "subscription_id",
                     "transaction_batch_id", "connection_id", "snapshot_id", "dataset_id", "quick_settings"))
@@ -108,5 +109,5 @@ def event_rejects(events: DataFrame) -> DataFrame:
     reason: ``malformed`` (body not a JSON object), ``unknown_type``
     (payload_type missing or unknown) or ``missing_field``.
     """
-    return (_classified(events).where(F.col("reason").isNotNull())
-            .select("revision", "received_at", "reason", "payload_type"))
+    rows = _classified(events)
+    return J.keep_where(rows, F.col("reason").isNotNull(), ["revision", "received_at", "reason", "payload_type"])
