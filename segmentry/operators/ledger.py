@@ -101,17 +101,25 @@ def latest_outcomes(queue_jobs: DataFrame) -> DataFrame:
         F.max_by("outcome", F.struct(F.col("finished_at"), F.col("id"))).alias("outcome"))
 
 
+def fold_outcomes(commands: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(event_revision, file, status) after folding (revision, file, outcome) rows.
+
+    Only files listed in a processing_files command change; outcomes for
+    unlisted files or revisions without such a command change nothing.
+    """
+    files = ledger_files(commands).select("event_revision", "file", F.col("status").alias("_stored"))
+    out = outcomes.select(F.col("revision").alias("_r"), F.col("file").alias("_f"), "outcome")
+    j = files.join(out, (files["event_revision"] == out["_r"]) & (files["file"] == out["_f"]), "left")
+    return j.select("event_revision", "file", F.coalesce(F.col("outcome"), F.col("_stored")).alias("status"))
+
+
 def apply_status_updates(commands: DataFrame, queue_jobs: DataFrame) -> DataFrame:
     """Per listed file of processing_files commands: its status after the fold.
 
-    Each file takes the outcome of its latest finished job; files with no
-    outcome keep the stored value. Outcomes for unlisted files or revisions
-    without such a command change nothing.
+    Each file takes the outcome of its latest finished job (ties: higher id);
+    files with no outcome keep the stored value. ``updated_at`` is not changed.
     """
-    files = ledger_files(commands).select("event_revision", "file", F.col("status").alias("_stored"))
-    out = latest_outcomes(queue_jobs)
-    j = files.join(out, (files["event_revision"] == out["revision"]) & (files["file"] == out["file"]), "left")
-    return j.select("event_revision", files["file"], F.coalesce(F.col("outcome"), F.col("_stored")).alias("status"))
+    return fold_outcomes(commands, latest_outcomes(queue_jobs))
 
 
 def status_rejects(commands: DataFrame) -> DataFrame:
@@ -120,10 +128,9 @@ def status_rejects(commands: DataFrame) -> DataFrame:
         .select("event_revision", "file", "status")
 
 
-def fold_ledger(commands: DataFrame, queue_jobs: DataFrame) -> DataFrame:
-    """The command table with folded file statuses written back into ``status``."""
-    updated = apply_status_updates(commands, queue_jobs)
-    maps = updated.groupBy("event_revision").agg(
+def write_back(commands: DataFrame, folded: DataFrame) -> DataFrame:
+    """The command table with folded file statuses written into ``status``."""
+    maps = folded.groupBy("event_revision").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("file", "status")))).alias("_files"))
     parsed = parse_status(commands)
     j = parsed.join(maps, "event_revision", "left")

@@ -20,7 +20,12 @@ from segmentry.operators import ledger as LG
 from segmentry.operators import monitoring as MON
 from segmentry.operators import planning as P
 from segmentry.operators import reports as R
+from segmentry.plans import delivery as D
+from segmentry.plans import intake as IN
 from segmentry.plans import members as M
+from segmentry.plans import operations as OPS
+from segmentry.session import local_path, new_run_dir
+from segmentry.sinks.destinations import FileDestination
 from segmentry.sources import events as EV
 from segmentry.sources import jsonl
 from segmentry.sources import parquet as PQ
@@ -397,3 +402,73 @@ def rank_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return AC.orphan_settings(t.audience_settings, t.ad_accounts)
+
+
+# ---------------------------------------------------------------- whole jobs
+
+
+def _uploads(spark: SparkSession) -> FileDestination:
+    """A destination writing payload files under a new shared run folder."""
+    return FileDestination(local_path(new_run_dir(spark, "uploads")))
+
+
+def subscription_file_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the subscription delivery job; return its upload batches.
+
+    Payloads go to a file destination under the checkpoint root; the run
+    folder also holds dropped-line counts, receipts and the next ledger.
+    """
+    t = Tables(spark, tables_dir)
+    return D.run_subscription_delivery(t.delivery_lines, t.commands, t.audience_settings, _uploads(spark))
+
+
+def snapshot_file_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the snapshot delivery job for the queued snapshot jobs; return its batches."""
+    t = Tables(spark, tables_dir)
+    jobs = LG.job_context(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles)
+    return D.run_snapshot_delivery(t.snapshot_rows, jobs, t.commands, _uploads(spark))
+
+
+def deliver_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send the subscription payloads; per file, batches, batches sent and outcome."""
+    t = Tables(spark, tables_dir)
+    spark_dir = new_run_dir(spark, "deliver")
+    payloads = M.subscription_payloads(t.delivery_lines).join(
+        R.revision_audiences(t.commands, t.audience_settings), "revision", "left")
+    payloads.write.mode("overwrite").parquet(f"{spark_dir}/payloads")
+    written = spark.read.parquet(f"{spark_dir}/payloads")
+    receipts = D.deliver_batches(written, _uploads(spark), f"{spark_dir}/receipts")
+    sent = receipts.where("ok").groupBy("revision", "file").agg(F.count_distinct("batch_no").alias("n_sent"))
+    per_file = written.groupBy("revision", "file").agg(F.count(F.lit(1)).alias("n_batches"))
+    outcome = D.file_outcomes(written, receipts)
+    return (per_file.join(sent, ["revision", "file"], "left").join(outcome, ["revision", "file"])
+            .select("revision", "file", "n_batches",
+                    F.coalesce(F.col("n_sent"), F.lit(0)).cast("bigint").alias("n_sent"), "outcome"))
+
+
+def event_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the intake job; return the planned jobs it appended to the queue."""
+    t = Tables(spark, tables_dir)
+    result = IN.run_event_intake(t.delivery_events, t.file_listings, t.connections, t.profiles,
+                                 t.audience_settings, t.ad_accounts, t.commands, ledger_time(spark, tables_dir))
+    return result.jobs
+
+
+def export_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the backlog gauges in requests of at most 1,000 points; return the points."""
+    t = Tables(spark, tables_dir)
+    return OPS.export_metrics(t.queue_jobs, t.commands, queue_snapshot_time(spark, tables_dir), DEFAULT_STAGE)
+
+
+def replay_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-enqueue every file the ledger marks failed, keeping snapshot ids."""
+    t = Tables(spark, tables_dir)
+    requests = OPS.replay_requests_for_failed(t.commands)
+    return OPS.replay_to_queue(t.commands, t.queue_jobs, requests)
+
+
+def retry_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redeliver files whose last failure is retryable, for up to five rounds."""
+    t = Tables(spark, tables_dir)
+    return OPS.retry_until_settled(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles,
+                                   t.delivery_lines, t.snapshot_rows, _uploads(spark))

@@ -81,3 +81,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI or plain path as a path Python can open."""
+    return path[len("file:"):] if path.startswith("file:") else path
