@@ -29,7 +29,9 @@ from segmentry.sinks.destinations import FileDestination
 from segmentry.sources import events as EV
 from segmentry.sources import jsonl
 from segmentry.sources import parquet as PQ
-from segmentry.sources.tables import Tables
+from segmentry.sources.tables import Tables, stream_path
+from segmentry.streaming import monitors as SM
+from segmentry.streaming import worker as SW
 
 LINE_KEY = ["revision", "file", "line_no"]
 
@@ -472,3 +474,43 @@ def retry_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return OPS.retry_until_settled(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles,
                                    t.delivery_lines, t.snapshot_rows, _uploads(spark))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def error_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log table through the error filter; return the sink's rows."""
+    run = new_run_dir(spark, "error-stream")
+    logs = SM.read_log_stream(spark, stream_path(tables_dir, "log_lines"))
+    SM.start_error_stream(logs, f"{run}/out", f"{run}/checkpoint")
+    return SM.read_error_stream_output(spark, f"{run}/out")
+
+
+def heartbeat_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log table through the heartbeat monitor; return the final hours."""
+    run = new_run_dir(spark, "heartbeat-stream")
+    logs = SM.read_log_stream(spark, stream_path(tables_dir, "log_lines"))
+    SM.start_heartbeat_stream(logs, f"{run}/out", f"{run}/checkpoint")
+    return SM.heartbeat_result(spark, f"{run}/out")
+
+
+def server_error_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log table through the 5xx monitor; return the final windows."""
+    run = new_run_dir(spark, "server-error-stream")
+    logs = SM.read_log_stream(spark, stream_path(tables_dir, "log_lines"))
+    SM.start_server_error_stream(logs, f"{run}/out", f"{run}/checkpoint")
+    return SM.server_error_result(spark, f"{run}/out")
+
+
+def delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming worker over the event log; return every planned job."""
+    t = Tables(spark, tables_dir)
+    run = new_run_dir(spark, "worker-stream")
+    tables = SW.WorkerTables(listings=t.file_listings, connections=t.connections, commands=t.commands,
+                             settings=t.audience_settings, profiles=t.profiles, ad_accounts=t.ad_accounts,
+                             delivery_lines=t.delivery_lines, snapshot_rows=t.snapshot_rows)
+    events = SW.read_event_stream(spark, stream_path(tables_dir, "delivery_events"))
+    SW.start_worker(events, tables, f"{run}/out", f"{run}/checkpoint", ledger_time(spark, tables_dir),
+                    destination=_uploads(spark))
+    return SW.planned_jobs(spark, f"{run}/out")

@@ -17,6 +17,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A file-stream path for a table.
+
+    A file source watches a folder; a table kept as one Parquet file is
+    matched with a one-file glob instead, which the source also accepts.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` (``<dir>/<name>.parquet``)."""
     ensure_conf(spark)
