@@ -33,6 +33,21 @@ def parse_strict(text: Column) -> Column:
     return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_parsed(df, text_col: str, out: str = "parsed"):
+    """``df`` plus variant column ``out``: ``text_col`` parsed strictly.
+
+    The parse runs in its own projection and the checks read its result, so
+    each text is parsed exactly once per row (an expression used several
+    times inside one conditional would otherwise be evaluated several times).
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(',"' + _END_MARK + '"]')))
+    staged = df.select("*", wrapped.alias("_wrapped"))
+    w = F.col("_wrapped")
+    ok = ((F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARK))
+          & F.variant_get(w, "$[2]", "variant").isNull())
+    return staged.select(*[F.col(c) for c in df.columns], F.when(ok, F.variant_get(w, "$[0]", "variant")).alias(out))
+
+
 def is_valid_json(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value (never null)."""
     return F.coalesce(parse_strict(text).isNotNull(), F.lit(False))

@@ -188,24 +188,25 @@ def backlog_alerts(series: DataFrame) -> DataFrame:
                       not_empty.alias("not_empty"), (growing | (not_empty & not_changing)).alias("out_of_control"))
 
 
-def classify_error_columns(error: Column) -> tuple[Column, Column]:
-    """(error_code, error_class) of a destination error text."""
-    v = J.parse_strict(error)
-    code = F.when(J.is_object(v), J.get_integer(v, "$.error.code"))
-    cls = (F.when(code.isin(*INVALID_TOKEN_CODES), F.lit("invalid_token"))
-           .when(code.isin(*RETRYABLE_CODES), F.lit("retryable"))
-           .otherwise(F.lit("fatal")))
-    return code, cls
+def error_class(code: Column) -> Column:
+    return (F.when(code.isin(*INVALID_TOKEN_CODES), F.lit("invalid_token"))
+            .when(code.isin(*RETRYABLE_CODES), F.lit("retryable"))
+            .otherwise(F.lit("fatal")))
+
+
+def with_error_class(df: DataFrame, error_col: str = "error") -> DataFrame:
+    """``df`` plus error_code (``$.error.code`` of a JSON object error) and error_class."""
+    parsed = J.with_parsed(df, error_col, "_err_v")
+    v = F.col("_err_v")
+    coded = parsed.select(*[F.col(c) for c in df.columns],
+                          F.when(J.is_object(v), J.get_integer(v, "$.error.code")).alias("error_code"))
+    return coded.withColumn("error_class", error_class(F.col("error_code")))
 
 
 def classify_errors(queue_jobs: DataFrame) -> DataFrame:
     """Each job with an error: its code and class (invalid_token, retryable, fatal)."""
-    staged = queue_jobs.where(F.col("error").isNotNull()).select(
-        "id", classify_error_columns(F.col("error"))[0].alias("error_code"))
-    cls = (F.when(F.col("error_code").isin(*INVALID_TOKEN_CODES), F.lit("invalid_token"))
-           .when(F.col("error_code").isin(*RETRYABLE_CODES), F.lit("retryable"))
-           .otherwise(F.lit("fatal")))
-    return staged.select("id", "error_code", cls.alias("error_class"))
+    failed = queue_jobs.where(F.col("error").isNotNull()).select("id", "error")
+    return with_error_class(failed).select("id", "error_code", "error_class")
 
 
 def job_wait_percentiles(queue_jobs: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -226,13 +227,11 @@ def job_wait_percentiles(queue_jobs: DataFrame, accuracy: int = 10_000) -> DataF
 
 def delivery_outcome_summary(queue_jobs: DataFrame) -> DataFrame:
     """Per finish day, outcome and error class: jobs and batches sent."""
-    done = queue_jobs.where(F.col("finished_at").isNotNull() & F.col("outcome").isNotNull())
-    staged = done.select("finished_at", "outcome", "batches_sent", "error",
-                         classify_error_columns(F.col("error"))[0].alias("_code"))
-    cls = (F.when((F.col("outcome") != "failed") | F.col("error").isNull(), F.lit(None).cast("string"))
-           .when(F.col("_code").isin(*INVALID_TOKEN_CODES), F.lit("invalid_token"))
-           .when(F.col("_code").isin(*RETRYABLE_CODES), F.lit("retryable"))
-           .otherwise(F.lit("fatal")))
+    done = queue_jobs.where(F.col("finished_at").isNotNull() & F.col("outcome").isNotNull()) \
+        .select("finished_at", "outcome", "batches_sent", "error")
+    staged = with_error_class(done)
+    cls = F.when((F.col("outcome") != "failed") | F.col("error").isNull(), F.lit(None).cast("string")) \
+        .otherwise(F.col("error_class"))
     return (staged.select(F.to_date("finished_at").alias("day"), "outcome", cls.alias("error_class"),
                           "batches_sent")
             .groupBy("day", "outcome", "error_class")

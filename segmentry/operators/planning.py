@@ -28,15 +28,18 @@ INVALID_QUICK_SETTINGS = "invalid_quick_settings"
 # ---------------------------------------------------------------- quick settings
 
 
-def quick_settings_columns(text: Column) -> list[Column]:
-    """audience_id, audience_name, historical_data_enabled, error from JSON text.
+def with_quick_settings(df: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
+    """``df`` plus audience_id, audience_name, historical_data_enabled, error.
 
-    Null text: no settings, history off. Otherwise the text must be a JSON
-    object whose ``audience_id`` / ``audience_name`` are strings and
+    Decoded from the JSON text in ``text_col``. Null text: no settings,
+    history off. Otherwise the text must be a JSON object whose
+    ``audience_id`` / ``audience_name`` are strings and
     ``historical_data_enabled`` a boolean when present and not null; other
-    keys are ignored. Anything else is ``invalid_quick_settings``.
+    keys are ignored. Anything else is ``invalid_quick_settings``. Output
+    names carry ``prefix``.
     """
-    v = J.parse_strict(text)
+    parsed = J.with_parsed(df, text_col, "_qs_v")
+    v = F.col("_qs_v")
 
     def typed_or_absent(path: str, want: str) -> Column:
         k = J.kind(v, path)
@@ -46,22 +49,23 @@ def quick_settings_columns(text: Column) -> list[Column]:
              & typed_or_absent("$.audience_id", "STRING")
              & typed_or_absent("$.audience_name", "STRING")
              & typed_or_absent("$.historical_data_enabled", "BOOLEAN"))
-    invalid = text.isNotNull() & ~F.coalesce(valid, F.lit(False))
-    return [
-        F.when(~invalid, J.get_string(v, "$.audience_id")).alias("audience_id"),
-        F.when(~invalid, J.get_string(v, "$.audience_name")).alias("audience_name"),
-        F.when(invalid, F.lit(False))
+    staged = parsed.select("*", (F.col(text_col).isNotNull() & ~F.coalesce(valid, F.lit(False))).alias("_qs_bad"))
+    bad = F.col("_qs_bad")
+    return staged.select(
+        *[F.col(c) for c in df.columns],
+        F.when(~bad, J.get_string(v, "$.audience_id")).alias(prefix + "audience_id"),
+        F.when(~bad, J.get_string(v, "$.audience_name")).alias(prefix + "audience_name"),
+        F.when(bad, F.lit(False))
          .otherwise(F.coalesce(J.get_boolean(v, "$.historical_data_enabled"), F.lit(False)))
-         .alias("historical_data_enabled"),
-        F.when(invalid, F.lit(INVALID_QUICK_SETTINGS)).alias("error"),
-    ]
+         .alias(prefix + ("history" if prefix else "historical_data_enabled")),
+        F.when(bad, F.lit(INVALID_QUICK_SETTINGS)).alias(prefix + "error"),
+    )
 
 
 def decode_quick_settings(df: DataFrame, text_col: str = "quick_settings",
                           keep: tuple[str, ...] = ("connection_id",)) -> DataFrame:
     """``keep`` columns plus the four decoded quick-settings columns."""
-    staged = df.select(*keep, F.col(text_col).alias("_qs_text"))
-    return staged.select(*keep, *quick_settings_columns(F.col("_qs_text")))
+    return with_quick_settings(df.select(*keep, text_col), text_col).drop(text_col)
 
 
 # ---------------------------------------------------------------- connections
@@ -112,14 +116,12 @@ def planned_events(events: DataFrame, connections: DataFrame) -> DataFrame:
         profile.alias("profile_id"),
         F.when(is_sub, F.col("dataset_id")).otherwise(F.col("_c_dataset")).alias("dataset_id"),
         F.when(is_sub, F.col("quick_settings")).otherwise(F.col("_c_qs")).alias("_qs_text"))
-    return staged.select(
+    keyed = staged.select(
         "revision", "kind", "event_ts", "profile_id", "subscription_id", "connection_id", "snapshot_id",
         "dataset_id",
         settings_key(F.col("profile_id"), F.col("kind"), F.col("subscription_id"),
-                     F.col("connection_id")).alias("settings_id"),
-        *[c.alias("qs_" + name) for c, name in zip(
-            quick_settings_columns(F.col("_qs_text")),
-            ["audience_id", "audience_name", "history", "error"])])
+                     F.col("connection_id")).alias("settings_id"), "_qs_text")
+    return with_quick_settings(keyed, "_qs_text", prefix="qs_").drop("_qs_text")
 
 
 # ---------------------------------------------------------------- audiences

@@ -76,9 +76,10 @@ def retryable_failures(jobs: DataFrame) -> DataFrame:
     parsed = parse_jobs(jobs).where(F.col("finished_at").isNotNull())
     latest = parsed.groupBy("revision", "file").agg(
         F.max_by(F.struct("outcome", "error", "snapshot_id"), F.struct("finished_at", "id")).alias("j"))
-    code, cls = BL.classify_error_columns(F.col("j.error"))
-    return (latest.where((F.col("j.outcome") == "failed") & (cls == "retryable"))
-            .select("revision", "file", F.col("j.snapshot_id").alias("snapshot_id")))
+    flat = latest.select("revision", "file", F.col("j.outcome").alias("outcome"), F.col("j.error").alias("error"),
+                         F.col("j.snapshot_id").alias("snapshot_id"))
+    return (BL.with_error_class(flat).where((F.col("outcome") == "failed") & (F.col("error_class") == "retryable"))
+            .select("revision", "file", "snapshot_id"))
 
 
 def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections: DataFrame,
@@ -126,9 +127,8 @@ def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections:
         path = f"{run_dir}/attempts-{k}"
         attempt.write.mode("overwrite").parquet(path)
         attempts_paths.append(path)
-        done = spark.read.parquet(path)
-        _, cls = BL.classify_error_columns(F.col("error"))
-        pending = done.where((F.col("outcome") == "failed") & (cls == "retryable")) \
+        done = BL.with_error_class(spark.read.parquet(path))
+        pending = done.where((F.col("outcome") == "failed") & (F.col("error_class") == "retryable")) \
             .select("revision", "file", "snapshot_id")
     if not attempts_paths:
         return spark.createDataFrame([], "revision bigint, file string, snapshot_id bigint, rounds int, "

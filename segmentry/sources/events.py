@@ -41,7 +41,7 @@ def lower_uuid(text: Column) -> Column:
 def _classified(events: DataFrame) -> DataFrame:
     ensure_conf(events.sparkSession)
     v = F.col("_v")
-    parsed = events.select("revision", "received_at", "body", J.parse_strict(F.col("body")).alias("_v"))
+    parsed = J.with_parsed(events.select("revision", "received_at", "body"), "body", "_v")
     ptype = J.get_string(v, "$.payload_type")
     kind = F.lit(None).cast("string")
     for text, name in EVENT_KINDS.items():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmentry.functions.json import parse_strict
+from segmentry.functions.json import with_parsed
 from segmentry.session import ensure_conf
 
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
@@ -21,7 +21,7 @@ LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add variant column ``parsed`` (null when the line is not one JSON value)."""
     ensure_conf(lines.sparkSession)
-    return lines.withColumn("parsed", parse_strict(F.col(line_col)))
+    return with_parsed(lines, line_col, "parsed")
 
 
 def scan_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -33,8 +33,8 @@ def scan_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     ensure_conf(lines.sparkSession)
     keep = [F.col(c) for c in lines.columns]
-    parsed = parse_strict(F.col(line_col))
-    return lines.select(*keep, F.explode(F.when(parsed.isNotNull(), F.array(parsed))).alias("parsed"))
+    parsed = with_parsed(lines, line_col, "_parsed")
+    return parsed.select(*keep, F.explode(F.when(F.col("_parsed").isNotNull(), F.array("_parsed"))).alias("parsed"))
 
 
 def scan_jsonl(lines: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def scan_jsonl(lines: DataFrame) -> DataFrame:
 
 def dropped_lines(lines: DataFrame, keys: tuple[str, ...] = ("revision", "file")) -> DataFrame:
     """Per file: lines read and lines dropped as not one JSON value."""
-    ok = F.when(parse_strict(F.col("line")).isNotNull(), 1).otherwise(0)
-    return (lines.groupBy(*keys)
+    ok = F.when(F.col("parsed").isNotNull(), 1).otherwise(0)
+    return (with_parsed(lines.select(*keys, "line"), "line", "parsed").groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(1 - ok).alias("n_dropped")))
 
 
