@@ -117,10 +117,43 @@ def integral_text_to_long(text: Column) -> Column:
 
 
 def compact(value: Column) -> Column:
-    """Compact JSON text of a variant (null stays null)."""
+    """Compact JSON text of a variant (null stays null). Object keys come out sorted."""
     return F.when(value.isNotNull(), F.to_json(value))
 
 
+_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+_TOKENS = _PAIR + r"|[^\\]+|\\."
+
+
+def _unescape_pairs(text: Column) -> Column:
+    """Write escaped surrogate pairs (such as ``\\uD835\\uDC9C``) as the character itself.
+
+    The JSON writer behind ``get_json_object`` escapes characters outside
+    the Basic Multilingual Plane. The text is split into tokens (a pair
+    escape, a run without backslashes, or one two-character escape) and each
+    pair token is decoded as a JSON string, so escaped backslashes are never
+    mistaken for escapes.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), 0)
+    decoded = F.transform(tokens, lambda t: F.when(
+        t.rlike("^" + _PAIR + "$"),
+        F.from_json(F.concat(F.lit('["'), t, F.lit('"]')), "array<string>")[0]).otherwise(t))
+    return F.when(text.rlike(_PAIR), F.array_join(decoded, "")).otherwise(text)
+
+
+def compact_at(text: Column, value: Column, path: str) -> Column:
+    """Compact JSON text of the value at ``path``, keeping object key order.
+
+    ``value`` is ``text`` already parsed. Objects and arrays are re-written
+    from the text (key order as given); scalars from the parsed value, so a
+    string keeps its quotes. Null when the path is absent.
+    """
+    k = kind(value, path)
+    nested = k.startswith("OBJECT") | k.startswith("ARRAY")
+    return F.when(nested, _unescape_pairs(F.get_json_object(text, path))) \
+        .when(k.isNotNull(), F.to_json(sub(value, path)))
+
+
 def field_text(json_text: Column, path: str) -> Column:
     """JSON string at ``path`` of a JSON text column, strictly typed."""
     return get_string(F.try_parse_json(json_text), path)

@@ -28,16 +28,16 @@ def _root(layout: str) -> str:
         raise ValueError(f"unknown layout {layout!r}; expected one of {sorted(LAYOUT_ROOTS)}") from None
 
 
-def unwrap_envelope(parsed: Column, layout: str = "legacy") -> Column:
+def unwrap_envelope(line: Column, parsed: Column, layout: str = "legacy") -> Column:
     """Compact JSON of the person record of a parsed line, by layout.
 
     Legacy: the object under top-level ``data`` (null for anything else).
-    Dataset: the line itself.
+    Dataset: the line itself. Key order is kept as written.
     """
-    if layout == "dataset":
-        return J.compact(parsed)
     root = _root(layout)
-    return F.when(J.is_object(parsed, root), F.to_json(J.sub(parsed, root)))
+    if layout == "dataset":
+        return J.compact_at(line, parsed, root)
+    return F.when(J.is_object(parsed, root), J.compact_at(line, parsed, root))
 
 
 class JsonRecord:

@@ -47,7 +47,7 @@ def scan_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept lines with the person record under ``data`` as compact JSON."""
     kept = jsonl.scan_lines(Tables(spark, tables_dir).delivery_lines)
-    return kept.select(*LINE_KEY, I.unwrap_envelope(F.col("parsed"), "legacy").alias("record"))
+    return kept.select(*LINE_KEY, I.unwrap_envelope(F.col("line"), F.col("parsed"), "legacy").alias("record"))
 
 
 def normalize_members(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def _classified(events: DataFrame) -> DataFrame:
         J.get_integer(v, "$.payload.dataset_id").alias("_dataset"),
         J.get_string(v, "$.metadata.timestamp").alias("_ts_text"),
         J.kind(v, "$.payload.quickSettings").alias("_qs_kind"),
-        J.compact(J.sub(v, "$.payload.quickSettings")).alias("_qs"),
+        J.compact_at(F.col("body"), v, "$.payload.quickSettings").alias("_qs"),
     )
     k = F.col("kind")
     has_fields = (

@@ -211,3 +211,35 @@ def test_payload_text_escapes(spark):
                                "schema array<string>, data array<array<string>>")
     text = df.select(B.payload_json(F.col("schema"), F.col("data")).alias("t")).collect()[0].t
     assert text == brute.payload_text(["A"], [["q\"b\\s\u0001\u001f\n\t\u007fé\\u001F"]])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_reports_match_brute_force(spark, data_root, scale):
+    tables = data_root / scale
+    pdf = pd.read_parquet(tables / "delivery_lines.parquet")
+    lines, kept, records, per_file = {}, set(), {}, {}
+    for rev, f, ln, line in pdf[["revision", "file", "line_no", "line"]].itertuples(index=False):
+        ok, value = brute.parse_line(line)
+        key = (rev, f)
+        n = per_file.setdefault(key, [0, 0, 0, 0, set()])
+        n[0] += 1
+        if not ok:
+            n[1] += 1
+            continue
+        kept.add((rev, f, ln))
+        m = brute.member(value)
+        n[2] += 1
+        n[3] += all(m[k] is None for k in brute.KEYS)
+        n[4].add(tuple(m[k] for k in brute.KEYS))
+        data = value.get("data") if isinstance(value, dict) else None
+        records[(rev, f, ln)] = (json.dumps(data, separators=(",", ":"), ensure_ascii=False)
+                                 if isinstance(data, dict) else None)
+    got = {(r.revision, r.file, r.line_no) for r in Q.scan_jsonl(spark, str(tables)).collect()}
+    assert got == kept
+    env = {(r.revision, r.file, r.line_no): r.record for r in Q.unwrap_envelope(spark, str(tables)).collect()}
+    assert env == records
+    report = {(r.revision, r.file): (r.n_lines, r.n_dropped, r.n_members, r.n_empty_members)
+              for r in Q.dropped_line_report(spark, str(tables)).collect()}
+    assert report == {k: (v[0], v[1], v[2], v[3]) for k, v in per_file.items()}
+    dup = {(r.revision, r.file): (r.n_members, r.n_distinct) for r in Q.duplicate_members(spark, str(tables)).collect()}
+    assert dup == {k: (v[2], len(v[4])) for k, v in per_file.items() if v[2]}
