@@ -62,13 +62,14 @@ def instant_to_utc_ntz(text: Column) -> Column:
     is_utc = text.endswith("Z") | text.endswith("z")
     zone = F.when(is_utc, F.lit("Z")).otherwise(F.substring(text, -6, 6))
     fraction = F.when(F.substring(text, 20, 1) == F.lit("."),
-                      F.substring(text, 21, 9))
+                      F.regexp_extract(text, r"^.{20}([0-9]+)", 1))
     end_of_day = (hour == 24) & (minute == 0) & (second == 0) & (~F.coalesce(fraction.rlike("[1-9]"), F.lit(False)))
     wall = F.try_make_timestamp_ntz(
         year, month, day,
         F.when(end_of_day, F.lit(0)).otherwise(hour),
         minute,
-        F.when(second == 60, F.lit(59)).otherwise(second).cast("decimal(16,6)"),
+        F.concat(F.when(second == 60, F.lit(59)).otherwise(second).cast("string"), F.lit("."),
+                 F.coalesce(F.substring(fraction, 1, 6), F.lit("0"))).cast("decimal(16,6)"),
     )
     wall = F.when(end_of_day, wall + F.expr("INTERVAL 1 DAY")).otherwise(wall)
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))

@@ -10,6 +10,184 @@ from __future__ import annotations
 
 from importlib import resources
 
+_UUID = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+_INSTANT = ("[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?([Zz]|[+-][0-9]{2}:[0-9]{2})")
+
+# Decoded events: one row per revision with a decodable row (earliest such row).
+DECODED_EVENTS_CTE = f"""
+ev_rows AS (
+  SELECT revision, received_at, CASE WHEN json_valid(body) THEN body END AS jb
+  FROM delivery_events
+), ev_obj AS (
+  SELECT revision, received_at, CASE WHEN json_type(jb) = 'OBJECT' THEN jb END AS body, json_type(jb) = 'OBJECT' AS is_obj
+  FROM ev_rows
+), ev_typed AS (
+  SELECT revision, received_at,
+    CASE WHEN is_obj AND json_type(body, '$.payload_type') = 'VARCHAR'
+         THEN json_extract_string(body, '$.payload_type') END AS ptype,
+    CASE WHEN is_obj AND json_type(body, '$.payload.profileId') = 'VARCHAR'
+         THEN json_extract_string(body, '$.payload.profileId') END AS p_profile,
+    CASE WHEN is_obj AND json_type(body, '$.payload.subscriptionId') = 'VARCHAR'
+         THEN json_extract_string(body, '$.payload.subscriptionId') END AS p_sub,
+    CASE WHEN is_obj AND json_type(body, '$.payload.transactionBatchId') = 'VARCHAR'
+         THEN json_extract_string(body, '$.payload.transactionBatchId') END AS p_batch,
+    CASE WHEN is_obj AND json_type(body, '$.payload.connection_id') = 'VARCHAR'
+         THEN json_extract_string(body, '$.payload.connection_id') END AS p_conn,
+    CASE WHEN is_obj AND json_type(body, '$.payload.snapshot_id') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(body, '$.payload.snapshot_id') AS BIGINT) END AS p_snap,
+    CASE WHEN is_obj AND json_type(body, '$.payload.dataset_id') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(body, '$.payload.dataset_id') AS BIGINT) END AS p_dataset,
+    CASE WHEN is_obj AND json_type(body, '$.metadata.timestamp') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(body, '$.metadata.timestamp'), '{_INSTANT}')
+         THEN TRY_CAST(json_extract_string(body, '$.metadata.timestamp') AS TIMESTAMPTZ) END AS event_ts,
+    CASE WHEN is_obj AND json_type(body, '$.payload.quickSettings') <> 'NULL'
+         THEN CAST(json_extract(body, '$.payload.quickSettings') AS VARCHAR) END AS qs
+  FROM ev_obj
+), ev_kind AS (
+  SELECT *, CASE ptype WHEN 'PerformDelivery' THEN 'subscription' WHEN 'snapshot-appended' THEN 'snapshot'
+                       WHEN 'connection-created' THEN 'connection' END AS kind
+  FROM ev_typed
+), ev_good AS (
+  SELECT *, row_number() OVER (PARTITION BY revision ORDER BY received_at, kind) AS n
+  FROM ev_kind
+  WHERE event_ts IS NOT NULL AND (
+        (kind = 'subscription' AND p_profile IS NOT NULL AND p_sub IS NOT NULL)
+     OR (kind = 'snapshot' AND p_conn IS NOT NULL AND p_snap IS NOT NULL)
+     OR (kind = 'connection' AND p_conn IS NOT NULL))
+), decoded AS (
+  SELECT g.revision, g.kind, g.event_ts, f.received_at,
+    CASE WHEN kind = 'subscription' THEN CASE WHEN regexp_full_match(p_profile, '{_UUID}') THEN lower(p_profile) ELSE p_profile END END AS profile_id,
+    CASE WHEN kind = 'subscription' THEN CASE WHEN regexp_full_match(p_sub, '{_UUID}') THEN lower(p_sub) ELSE p_sub END END AS subscription_id,
+    CASE WHEN kind = 'subscription' THEN CASE WHEN regexp_full_match(p_batch, '{_UUID}') THEN lower(p_batch) ELSE p_batch END END AS transaction_batch_id,
+    CASE WHEN kind <> 'subscription' THEN CASE WHEN regexp_full_match(p_conn, '{_UUID}') THEN lower(p_conn) ELSE p_conn END END AS connection_id,
+    CASE WHEN kind = 'snapshot' THEN p_snap END AS snapshot_id,
+    CASE WHEN kind = 'snapshot' THEN p_dataset END AS dataset_id,
+    qs AS quick_settings
+  FROM ev_good g JOIN (SELECT revision, min(received_at) AS received_at FROM delivery_events GROUP BY revision) f
+       USING (revision)
+  WHERE g.n = 1
+)"""
+
+# Connections with their quick settings decoded (valid flag and history switch).
+CONNECTIONS_CTE = """
+conn_json AS (
+  SELECT *, CASE WHEN json_valid(quick_settings) THEN quick_settings END AS qj FROM connections
+), conn AS (
+  SELECT lower(connection_id) AS cid, connection_id, profile_id, dataset_id, quick_settings,
+    quick_settings IS NULL OR coalesce(json_type(qj) = 'OBJECT'
+      AND coalesce(json_type(qj, '$.audience_id') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(qj, '$.audience_name') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(qj, '$.historical_data_enabled') IN ('BOOLEAN', 'NULL'), true), false)
+      AS qs_valid,
+    CASE WHEN json_type(qj, '$.historical_data_enabled') = 'BOOLEAN'
+         THEN CAST(json_extract(qj, '$.historical_data_enabled') AS BOOLEAN) ELSE false END AS qs_history,
+    qj
+  FROM conn_json
+)"""
+
+# Subscription events and connection events whose connection exists.
+PLANNED_CTE = """
+planned AS (
+  SELECT d.*, c.dataset_id AS c_dataset, c.qs_valid, c.qs_history
+  FROM decoded d LEFT JOIN conn c ON lower(d.connection_id) = c.cid
+  WHERE d.kind = 'subscription' OR c.cid IS NOT NULL
+)"""
+
+DECODE_EVENTS_SQL = f"""
+WITH {DECODED_EVENTS_CTE}
+SELECT * FROM decoded
+"""
+
+ATTACH_CONNECTIONS_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {CONNECTIONS_CTE}
+SELECT d.revision, d.kind, d.connection_id, c.cid IS NOT NULL AS matched, c.profile_id, c.dataset_id,
+       c.quick_settings
+FROM decoded d LEFT JOIN conn c ON lower(d.connection_id) = c.cid
+WHERE d.kind IN ('snapshot', 'connection')
+"""
+
+PLAN_FILE_JOBS_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {CONNECTIONS_CTE}, {PLANNED_CTE},
+jobs AS (
+  SELECT p.revision, p.kind, r.file, CAST(NULL AS BIGINT) AS snapshot_id
+  FROM planned p
+  JOIN (SELECT DISTINCT revision, file, size_bytes, listed_at FROM file_listings
+        WHERE listing_kind = 'revision') r USING (revision)
+  WHERE p.kind = 'subscription'
+  UNION ALL
+  SELECT p.revision, p.kind, s.file, s.snapshot_id
+  FROM planned p
+  JOIN (SELECT DISTINCT snapshot_id, file FROM file_listings WHERE listing_kind = 'dataset') s USING (snapshot_id)
+  WHERE p.kind = 'snapshot'
+)
+SELECT revision, kind, file, snapshot_id,
+       CAST(row_number() OVER (PARTITION BY revision, file ORDER BY snapshot_id) AS INTEGER) AS occurrence
+FROM jobs
+"""
+
+BACKFILL_CTE = """
+backfill AS (
+  SELECT DISTINCT p.revision, p.connection_id, p.c_dataset AS dataset_id, l.snapshot_id, l.file
+  FROM planned p
+  JOIN file_listings l ON l.listing_kind = 'dataset' AND l.dataset_id = p.c_dataset AND l.listed_at < p.event_ts
+  WHERE p.kind = 'connection' AND p.qs_valid AND p.qs_history
+)"""
+
+PLAN_BACKFILL_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {CONNECTIONS_CTE}, {PLANNED_CTE}, {BACKFILL_CTE}
+SELECT * FROM backfill
+"""
+
+BACKFILL_VOLUME_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {CONNECTIONS_CTE}, {PLANNED_CTE},
+files AS (
+  SELECT p.revision, p.connection_id, l.snapshot_id, l.file, max(l.size_bytes) AS size
+  FROM planned p
+  JOIN file_listings l ON l.listing_kind = 'dataset' AND l.dataset_id = p.c_dataset AND l.listed_at < p.event_ts
+  WHERE p.kind = 'connection' AND p.qs_valid AND p.qs_history
+  GROUP BY ALL
+)
+SELECT revision, connection_id, count(*) AS n_files, count(DISTINCT snapshot_id) AS n_snapshots,
+       sum(size) AS total_bytes
+FROM files GROUP BY ALL
+"""
+
+SUBSCRIPTION_DAILY_VOLUME_SQL = f"""
+WITH {DECODED_EVENTS_CTE},
+rev AS (
+  SELECT revision, count(*) AS n, sum(size_bytes) AS b
+  FROM (SELECT DISTINCT revision, file, size_bytes, listed_at FROM file_listings WHERE listing_kind = 'revision')
+  GROUP BY revision
+)
+SELECT d.subscription_id, CAST(timezone('UTC', d.event_ts) AS DATE) AS day, count(*) AS n_events,
+       coalesce(sum(r.n), 0) AS n_files, coalesce(sum(r.b), 0) AS total_bytes
+FROM decoded d LEFT JOIN rev r USING (revision)
+WHERE d.kind = 'subscription'
+GROUP BY ALL
+"""
+
+QUICK_SETTINGS_SQL = f"""
+WITH {CONNECTIONS_CTE}
+SELECT connection_id,
+       CASE WHEN qs_valid AND json_type(qj, '$.audience_id') = 'VARCHAR'
+            THEN json_extract_string(qj, '$.audience_id') END AS audience_id,
+       CASE WHEN qs_valid AND json_type(qj, '$.audience_name') = 'VARCHAR'
+            THEN json_extract_string(qj, '$.audience_name') END AS audience_name,
+       qs_valid AND qs_history AS historical_data_enabled,
+       CASE WHEN NOT qs_valid THEN 'invalid_quick_settings' END AS error
+FROM conn
+"""
+
+_COMPOSED = {
+    "decode_events": DECODE_EVENTS_SQL,
+    "attach_connections": ATTACH_CONNECTIONS_SQL,
+    "plan_file_jobs": PLAN_FILE_JOBS_SQL,
+    "plan_backfill": PLAN_BACKFILL_SQL,
+    "backfill_volume": BACKFILL_VOLUME_SQL,
+    "subscription_daily_volume": SUBSCRIPTION_DAILY_VOLUME_SQL,
+    "quick_settings": QUICK_SETTINGS_SQL,
+}
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> SQL text, for every statement shipped with the library."""
@@ -18,4 +196,5 @@ def all_sql() -> dict[str, str]:
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text()
-    return out
+    out.update(_COMPOSED)
+    return dict(sorted(out.items()))
