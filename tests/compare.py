@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -44,6 +45,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, bool):
         return v
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):

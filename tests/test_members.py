@@ -243,3 +243,15 @@ def test_line_reports_match_brute_force(spark, data_root, scale):
     assert report == {k: (v[0], v[1], v[2], v[3]) for k, v in per_file.items()}
     dup = {(r.revision, r.file): (r.n_members, r.n_distinct) for r in Q.duplicate_members(spark, str(tables)).collect()}
     assert dup == {k: (v[2], len(v[4])) for k, v in per_file.items() if v[2]}
+
+
+def test_rank_accounts_root_collation(spark):
+    from segmentry.operators.accounts import rank_accounts
+    # Made-up account listing for one user.
+    rows = [("u", str(i), name, "b" if i != 4 else None, {"custom_audience_tos": 1}, [])
+            for i, name in enumerate(["banana", "Apple", "éclair", "Zeta", "apple", "apple"])]
+    df = spark.createDataFrame(rows, "user_id string, account_id string, name string, business_id string, "
+                                     "user_tos_accepted map<string,int>, audiences array<struct<id:string,"
+                                     "account_id:string,name:string,description:string,time_created:bigint>>")
+    got = [r.account_id for r in rank_accounts(df).orderBy("rank").collect()]
+    assert got == ["5", "1", "0", "2", "3", "4"]
