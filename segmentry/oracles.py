@@ -178,7 +178,126 @@ SELECT connection_id,
 FROM conn
 """
 
+# Planned events with settings key and the quick settings that apply.
+KEYED_CTE = """
+keyed AS (
+  SELECT p.revision, p.kind, p.event_ts, p.subscription_id, p.connection_id,
+    CASE WHEN p.kind = 'subscription' THEN p.profile_id ELSE c.profile_id END AS profile_id,
+    CASE WHEN p.kind = 'subscription'
+         THEN 'profile_' || p.profile_id || ':subscription_' || p.subscription_id
+         ELSE 'profile_' || c.profile_id || ':connection_' || p.connection_id END AS settings_id,
+    CASE WHEN p.kind = 'subscription' THEN p.quick_settings ELSE c.quick_settings END AS qs_text
+  FROM planned p LEFT JOIN conn c ON lower(p.connection_id) = c.cid
+), keyed_qs AS (
+  SELECT *, CASE WHEN json_valid(qs_text) THEN qs_text END AS qj FROM keyed
+), keyed_dec AS (
+  SELECT *,
+    qs_text IS NULL OR coalesce(json_type(qj) = 'OBJECT'
+      AND coalesce(json_type(qj, '$.audience_id') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(qj, '$.audience_name') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(qj, '$.historical_data_enabled') IN ('BOOLEAN', 'NULL'), true), false) AS valid,
+    CASE WHEN json_type(qj, '$.audience_id') = 'VARCHAR' THEN json_extract_string(qj, '$.audience_id') END AS q_audience,
+    CASE WHEN json_type(qj, '$.audience_name') = 'VARCHAR' THEN json_extract_string(qj, '$.audience_name') END AS q_name
+  FROM keyed_qs
+)"""
+
+RESOLVE_AUDIENCES_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {CONNECTIONS_CTE}, {PLANNED_CTE}, {KEYED_CTE},
+first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY settings_id ORDER BY revision) AS n FROM keyed_dec)
+  WHERE n = 1
+), known AS (
+  SELECT DISTINCT a.id FROM (SELECT unnest(audiences) AS a FROM ad_accounts) WHERE a.id IS NOT NULL
+), decided AS (
+  SELECT f.settings_id, f.revision AS first_revision, f.profile_id,
+    CASE WHEN NOT f.valid THEN 'invalid_quick_settings' WHEN p.id IS NULL THEN 'missing_profile' END AS error,
+    CASE WHEN NOT f.valid OR p.id IS NULL THEN NULL
+         WHEN s.id IS NOT NULL THEN 'stored' WHEN p.audience_id IS NOT NULL THEN 'profile'
+         WHEN f.valid AND f.q_audience IS NOT NULL THEN 'quick_settings' ELSE 'create' END AS source,
+    s.audience_id AS s_audience, p.audience_id AS p_audience, f.q_audience, f.q_name, f.kind,
+    f.subscription_id, f.connection_id
+  FROM first f LEFT JOIN profiles p ON p.id = f.profile_id LEFT JOIN audience_settings s ON s.id = f.settings_id
+), chosen AS (
+  SELECT *, CASE source WHEN 'stored' THEN s_audience WHEN 'profile' THEN p_audience
+                        WHEN 'quick_settings' THEN q_audience END AS audience_id
+  FROM decided
+)
+SELECT settings_id, first_revision, profile_id, source, c.audience_id,
+       CASE WHEN source = 'create' THEN coalesce(q_name,
+            CASE WHEN kind = 'subscription' THEN 'Subscription ' || subscription_id || ' Audience'
+                 ELSE 'Connection ' || connection_id || ' Audience' END) END AS audience_name,
+       CASE WHEN error IS NOT NULL THEN error
+            WHEN c.audience_id IS NOT NULL AND k.id IS NULL THEN 'unknown_audience' ELSE 'ok' END AS status
+FROM chosen c LEFT JOIN known k ON k.id = c.audience_id
+"""
+
+COMMAND_MANIFEST_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {CONNECTIONS_CTE}, {PLANNED_CTE}, {BACKFILL_CTE}, {KEYED_CTE},
+jobs AS (
+  SELECT p.revision, r.file
+  FROM planned p
+  JOIN (SELECT DISTINCT revision, file, size_bytes, listed_at FROM file_listings
+        WHERE listing_kind = 'revision') r USING (revision)
+  WHERE p.kind = 'subscription'
+  UNION ALL
+  SELECT p.revision, s.file
+  FROM planned p
+  JOIN (SELECT DISTINCT snapshot_id, file FROM file_listings WHERE listing_kind = 'dataset') s USING (snapshot_id)
+  WHERE p.kind = 'snapshot'
+  UNION ALL
+  SELECT revision, file FROM backfill
+), per AS (
+  SELECT revision, count(*) AS n_jobs, list_sort(list(DISTINCT file)) AS files FROM jobs GROUP BY revision
+), ev AS (
+  SELECT k.revision, k.settings_id FROM keyed_dec k JOIN planned p USING (revision)
+  WHERE p.kind IN ('subscription', 'snapshot') OR (p.kind = 'connection' AND p.qs_valid AND p.qs_history)
+)
+SELECT ev.revision AS event_revision, ev.settings_id,
+       map_from_entries(list_transform(coalesce(per.files, []), lambda f: struct_pack(k := f, v := 'pending'))) AS files,
+       coalesce(per.n_jobs, 0) AS n_jobs
+FROM ev LEFT JOIN per USING (revision)
+"""
+
+JOB_CONTEXT_SQL = """
+WITH jobs AS (
+  SELECT id,
+         CASE WHEN json_type(payload, '$.event_revision') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(payload, '$.event_revision') AS BIGINT)
+              WHEN json_type(payload, '$.event_revision') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(payload, '$.event_revision'), '-?[0-9]+')
+              THEN TRY_CAST(json_extract_string(payload, '$.event_revision') AS BIGINT) END AS revision,
+         CASE WHEN json_type(payload, '$.file') = 'VARCHAR' THEN json_extract_string(payload, '$.file') END AS file,
+         CASE WHEN json_type(payload, '$.snapshot_id') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(payload, '$.snapshot_id') AS BIGINT) END AS snapshot_id
+  FROM queue_jobs
+), cmd AS (
+  SELECT event_revision, settings_id,
+         CASE WHEN json_type(payload, '$.payload_type') = 'VARCHAR' THEN json_extract_string(payload, '$.payload_type') END AS kind,
+         CASE WHEN json_type(payload, '$.payload.profileId') = 'VARCHAR' THEN json_extract_string(payload, '$.payload.profileId') END AS p_profile,
+         CASE WHEN json_type(payload, '$.payload.connection_id') = 'VARCHAR' THEN json_extract_string(payload, '$.payload.connection_id') END AS p_conn
+  FROM commands
+), j AS (
+  SELECT jobs.*, cmd.event_revision, cmd.settings_id, cmd.kind, c.connection_id AS cid, s.id AS sid,
+         s.audience_id,
+         CASE WHEN cmd.kind = 'PerformDelivery' THEN cmd.p_profile ELSE c.profile_id END AS profile
+  FROM jobs LEFT JOIN cmd ON cmd.event_revision = jobs.revision
+  LEFT JOIN connections c ON lower(c.connection_id) = lower(cmd.p_conn)
+  LEFT JOIN audience_settings s ON s.id = cmd.settings_id
+)
+SELECT j.id, j.revision, j.file, j.snapshot_id, j.kind, p.id AS profile_id, j.audience_id,
+  CASE WHEN j.event_revision IS NULL THEN 'no_command'
+       WHEN j.kind IN ('snapshot-appended', 'connection-created') AND j.cid IS NULL THEN 'no_connection'
+       WHEN j.sid IS NULL THEN 'no_settings'
+       WHEN p.id IS NULL THEN 'no_profile'
+       WHEN j.kind IN ('snapshot-appended', 'connection-created') AND j.snapshot_id IS NULL THEN 'no_snapshot_id'
+  END AS failure_reason
+FROM j LEFT JOIN profiles p ON p.id = j.profile
+"""
+
 _COMPOSED = {
+    "resolve_audiences": RESOLVE_AUDIENCES_SQL,
+    "command_manifest": COMMAND_MANIFEST_SQL,
+    "job_context": JOB_CONTEXT_SQL,
     "decode_events": DECODE_EVENTS_SQL,
     "attach_connections": ATTACH_CONNECTIONS_SQL,
     "plan_file_jobs": PLAN_FILE_JOBS_SQL,
