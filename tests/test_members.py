@@ -255,3 +255,32 @@ def test_rank_accounts_root_collation(spark):
                                      "account_id:string,name:string,description:string,time_created:bigint>>")
     got = [r.account_id for r in rank_accounts(df).orderBy("rank").collect()]
     assert got == ["5", "1", "0", "2", "3", "4"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audience_counts_match_brute_force(spark, data_root, scale):
+    tables = data_root / scale
+    pdf = pd.read_parquet(tables / "delivery_lines.parquet")
+    members = brute.members_of_lines(pdf[["revision", "file", "line_no", "line"]].itertuples(index=False))
+    commands = pd.read_parquet(tables / "commands.parquet")
+    settings = pd.read_parquet(tables / "audience_settings.parquet")
+    by_settings = dict(zip(settings["id"], settings["audience_id"]))
+    audience = {rev: by_settings.get(sid) for rev, sid in zip(commands["event_revision"], commands["settings_id"])}
+    want = {}
+    for m in members:
+        a = audience.get(m["revision"])
+        n, emails, maids = want.setdefault(a, [0, set(), set()])
+        want[a][0] += 1
+        if m["email"] is not None:
+            emails.add(m["email"])
+        if m["maid"] is not None:
+            maids.add(m["maid"])
+    exact = {r.audience_id: (r.n_members, r.n_emails, r.n_maids)
+             for r in Q.exact_distinct_counts(spark, str(tables)).collect()}
+    assert exact == {a: (v[0], len(v[1]), len(v[2])) for a, v in want.items()}
+    approx = {r.audience_id: r for r in Q.audience_reach_estimate(spark, str(tables)).collect()}
+    assert set(approx) == set(exact)
+    for a, (n, ne, nm) in exact.items():
+        assert approx[a].n_members == n
+        assert abs(approx[a].approx_emails - ne) <= 0.02 * ne
+        assert abs(approx[a].approx_maids - nm) <= 0.02 * nm
