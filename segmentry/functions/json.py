@@ -76,6 +76,19 @@ def get_string(value: Column, path: str) -> Column:
     return F.when(kind(value, path) == F.lit("STRING"), F.variant_get(value, path, "string"))
 
 
+def string_of(leaf: Column) -> Column:
+    """A variant leaf as text when it is a JSON string; null otherwise."""
+    return F.when(F.schema_of_variant(leaf) == F.lit("STRING"), F.variant_get(leaf, "$", "string"))
+
+
+def integral_of(leaf: Column) -> Column:
+    """A variant leaf as bigint when it is an integral number or integral text."""
+    k = F.schema_of_variant(leaf)
+    number = k.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
+    text = F.when(number | (k == F.lit("STRING")), F.variant_get(leaf, "$", "string"))
+    return integral_text_to_long(text)
+
+
 def get_boolean(value: Column, path: str) -> Column:
     """The JSON boolean at ``path``; null for any other type or when absent."""
     return F.when(kind(value, path) == F.lit("BOOLEAN"), F.variant_get(value, path, "boolean"))

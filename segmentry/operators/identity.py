@@ -133,12 +133,20 @@ def project_members(df: DataFrame, rec, lineage: tuple[str, ...]) -> DataFrame:
     """
     keep = [F.col(c) for c in lineage]
     instant = rec.instant("birthdate")
-    raw = df.select(
-        *keep,
-        *[rec.string(*path).alias(name) for name, path in _RAW_FIELDS],
-        rec.integral("birth_year").alias("_year"),
-        (instant if instant is not None else F.lit(None).cast("timestamp")).alias("_instant"),
-    )
+    if isinstance(rec, JsonRecord):
+        # Navigate to each leaf once, then type-check and convert the leaf.
+        leaves = df.select(*keep, *[J.sub(rec.v, rec._p(*path)).alias(name) for name, path in _RAW_FIELDS],
+                           J.sub(rec.v, rec._p("birth_year")).alias("_year"))
+        raw = leaves.select(*keep, *[J.string_of(F.col(name)).alias(name) for name, _ in _RAW_FIELDS],
+                            J.integral_of(F.col("_year")).alias("_year"),
+                            F.lit(None).cast("timestamp").alias("_instant"))
+    else:
+        raw = df.select(
+            *keep,
+            *[rec.string(*path).alias(name) for name, path in _RAW_FIELDS],
+            rec.integral("birth_year").alias("_year"),
+            (instant if instant is not None else F.lit(None).cast("timestamp")).alias("_instant"),
+        )
     utc = K.instant_to_utc_ntz(F.col("_birthdate"))
     if instant is not None:
         utc = F.coalesce(utc, F.col("_instant").cast("timestamp_ntz"))
