@@ -294,7 +294,66 @@ SELECT j.id, j.revision, j.file, j.snapshot_id, j.kind, p.id AS profile_id, j.au
 FROM j LEFT JOIN profiles p ON p.id = j.profile
 """
 
+LATE_EVENTS_SQL = f"""
+WITH {DECODED_EVENTS_CTE},
+ordered AS (
+  SELECT revision, event_ts, received_at,
+         min(received_at) OVER (ORDER BY revision DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later
+  FROM decoded
+)
+SELECT revision, event_ts, received_at, (epoch_us(received_at) - epoch_us(event_ts)) / 1e6 AS delay_s,
+       coalesce(later < received_at, false) AS out_of_order
+FROM ordered
+WHERE (epoch_us(received_at) - epoch_us(event_ts)) / 1e6 > 3600 OR coalesce(later < received_at, false)
+"""
+
+_QUEUE_T = "SELECT greatest(max(enqueued_at), max(started_at), max(finished_at)) AS t FROM queue_jobs"
+_QUEUED = f"""
+q AS (
+  SELECT CASE WHEN json_type(payload, '$.event_revision') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(payload, '$.event_revision') AS BIGINT)
+              WHEN json_type(payload, '$.event_revision') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(payload, '$.event_revision'), '-?[0-9]+')
+              THEN TRY_CAST(json_extract_string(payload, '$.event_revision') AS BIGINT) END AS revision
+  FROM queue_jobs, ({_QUEUE_T}) t
+  WHERE enqueued_at <= t.t AND (started_at IS NULL OR started_at > t.t)
+), c AS (
+  SELECT event_revision, json_extract_string(payload, '$.payload_type') AS ptype,
+         CASE WHEN json_type(payload, '$.payload.subscriptionId') = 'VARCHAR'
+              THEN json_extract_string(payload, '$.payload.subscriptionId') END AS sub,
+         CASE WHEN json_type(payload, '$.payload.connection_id') = 'VARCHAR'
+              THEN json_extract_string(payload, '$.payload.connection_id') END AS conn
+  FROM commands
+), points AS (
+  SELECT 'QueueSize' AS name, CAST(NULL AS VARCHAR) AS dimension_name, CAST(NULL AS VARCHAR) AS dimension_value,
+         CAST(count(*) AS DOUBLE) AS value FROM q
+  UNION ALL
+  SELECT 'LegacyDeliveryQueueSize', 'SubscriptionId', c.sub, CAST(count(*) AS DOUBLE)
+  FROM q JOIN c ON c.event_revision = q.revision WHERE c.ptype = 'PerformDelivery' GROUP BY c.sub
+  UNION ALL
+  SELECT 'DeliveryQueueSize', 'ConnectionId', c.conn, CAST(count(*) AS DOUBLE)
+  FROM q JOIN c ON c.event_revision = q.revision WHERE c.ptype = 'snapshot-appended' GROUP BY c.conn
+)"""
+
+BACKLOG_METRICS_SQL = f"""
+WITH {_QUEUED}
+SELECT name, 'production' AS stage, dimension_name, dimension_value, value, 'Count' AS unit,
+       ({_QUEUE_T}) AS ts
+FROM points
+"""
+
+EXPORT_METRICS_SQL = f"""
+WITH {_QUEUED}
+SELECT name, 'production' AS stage, dimension_name, dimension_value, value, 'Count' AS unit,
+       ({_QUEUE_T}) AS ts,
+       CAST((row_number() OVER (ORDER BY name, dimension_value NULLS FIRST) - 1) // 1000 AS INTEGER) AS chunk_no
+FROM points
+"""
+
 _COMPOSED = {
+    "late_events": LATE_EVENTS_SQL,
+    "backlog_metrics": BACKLOG_METRICS_SQL,
+    "export_metrics": EXPORT_METRICS_SQL,
     "resolve_audiences": RESOLVE_AUDIENCES_SQL,
     "command_manifest": COMMAND_MANIFEST_SQL,
     "job_context": JOB_CONTEXT_SQL,

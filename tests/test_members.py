@@ -284,3 +284,63 @@ def test_audience_counts_match_brute_force(spark, data_root, scale):
         assert approx[a].n_members == n
         assert abs(approx[a].approx_emails - ne) <= 0.02 * ne
         assert abs(approx[a].approx_maids - nm) <= 0.02 * nm
+
+
+def _snapshot_records(tables):
+    pdf = pd.read_parquet(tables / "snapshot_rows.parquet")
+    out = []
+    for row in pdf.to_dict("records"):
+        rec = {}
+        for k, v in row.items():
+            if k in ("dataset_id", "snapshot_id", "file", "row_index"):
+                continue
+            if isinstance(v, float) and v != v:
+                v = None
+            if v is not None and hasattr(v, "item"):
+                v = v.item()
+            if v is not None:
+                rec[k] = v
+        m = brute.member(rec, layout="dataset")
+        m.update(revision=row["snapshot_id"], file=row["file"], line_no=row["row_index"])
+        out.append(m)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_snapshot_payloads_match_brute_force(spark, data_root, scale):
+    from pyspark.sql import functions as F
+    tables = data_root / scale
+    expected = brute.payloads(_snapshot_records(tables))
+    rows = M.snapshot_payloads(spark.read.parquet(str(tables / "snapshot_rows.parquet")))
+    got = {(r.snapshot_id, r.file, r.batch_no): r for r in rows.select(
+        "snapshot_id", "file", "batch_no", "n_members", "schema",
+        B.payload_json(F.col("schema"), F.col("data")).alias("text")).collect()}
+    assert set(got) == set(expected)
+    for key, (n, schema, data) in expected.items():
+        assert got[key].n_members == n and got[key].schema == schema
+        assert got[key].text == brute.payload_text(schema, data)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_coverage_and_top_keys_match_brute_force(spark, data_root, scale):
+    from collections import Counter
+    tables = data_root / scale
+    pdf = pd.read_parquet(tables / "delivery_lines.parquet")
+    members = brute.members_of_lines(pdf[["revision", "file", "line_no", "line"]].itertuples(index=False))
+    cov = {}
+    for m in members:
+        per = cov.setdefault((m["revision"], m["file"]), [0] + [0] * 10)
+        per[0] += 1
+        for i, k in enumerate(brute.KEYS):
+            per[i + 1] += m[k] is not None
+    got = {(r.revision, r.file, r.header): (r.n_members, r.n_present, r.share)
+           for r in Q.member_field_coverage(spark, str(tables)).collect()}
+    want = {(rev, f, h): (v[0], v[i + 1], v[i + 1] / v[0])
+            for (rev, f), v in cov.items() for i, h in enumerate(brute.HEADERS)}
+    assert got == want
+    counts = Counter(m["email"] for m in members if m["email"] is not None)
+    top = [(r.email, r.n_members) for r in Q.top_email_keys(spark, str(tables)).collect()]
+    assert len(top) == min(100, len(counts))
+    assert all(counts[e] == n for e, n in top)
+    kth = sorted(counts.values(), reverse=True)[len(top) - 1]
+    assert all(n >= kth for _, n in top)
