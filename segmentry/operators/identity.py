@@ -64,11 +64,14 @@ class StructRecord:
     """Typed field reads from a DataFrame whose record fields are columns.
 
     A column that is absent, or present with another type, reads as missing.
-    A timestamp-typed birthdate is accepted as an instant.
+    A timestamp-typed birthdate is accepted as an instant (it carries a zone);
+    a date or zone-less timestamp is not, unless ``accept_dates`` is set, in
+    which case it is read as that UTC date or wall time.
     """
 
-    def __init__(self, schema: T.StructType):
+    def __init__(self, schema: T.StructType, accept_dates: bool = False):
         self.schema = schema
+        self.accept_dates = accept_dates
 
     def _find(self, names: tuple[str, ...]):
         dtype: T.DataType = self.schema
@@ -102,6 +105,8 @@ class StructRecord:
         dtype = self._find(names)
         if isinstance(dtype, T.TimestampType):
             return self._col(names)
+        if self.accept_dates and isinstance(dtype, (T.DateType, T.TimestampNTZType)):
+            return self._col(names).cast("timestamp_ntz")
         return None
 
 
@@ -185,9 +190,9 @@ def normalize_members(parsed_lines: DataFrame, layout: str = "legacy",
     return project_members(parsed_lines, JsonRecord(F.col(parsed_col), layout), lineage)
 
 
-def normalize_struct_members(rows: DataFrame, lineage: tuple[str, ...]) -> DataFrame:
+def normalize_struct_members(rows: DataFrame, lineage: tuple[str, ...], accept_dates: bool = False) -> DataFrame:
     """Members from rows whose record fields are top-level columns (Parquet)."""
-    return project_members(rows, StructRecord(rows.schema), lineage)
+    return project_members(rows, StructRecord(rows.schema, accept_dates), lineage)
 
 
 def members_all_null(prefix: str = "") -> Column:

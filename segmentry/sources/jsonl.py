@@ -8,7 +8,7 @@ bare number, ``null`` or ``[]``: it becomes an all-null member.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,18 +53,33 @@ def dropped_lines(lines: DataFrame, keys: tuple[str, ...] = ("revision", "file")
 def read_jsonl_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read raw JSON Lines files as (file, line_no, line), keeping file order.
 
-    The text is read with an explicit one-column schema (no inference). The
-    position of a line is (split start, row id within the split), which
-    follows file order across splits; ``line_no`` numbers lines 1, 2, ... per
-    file. The numbering is a window per file, so use it for files of bounded
-    size; the batch assignment downstream only needs the order key.
+    The text is read with an explicit one-column schema (no inference). Each
+    split of a file is read in order by one task, so (split start, row id in
+    the task) orders a file's lines; ``line_no`` numbers them 1, 2, ... per
+    file. The numbering counts lines per split and adds the counts of the
+    earlier splits, so a large file is never handled by a single task.
     """
     ensure_conf(spark)
     raw = (spark.read.schema(LINE_SCHEMA).text(paths)
-           .select(F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("row_id"),
+           .select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_row"),
                    F.col("value").alias("line")))
-    name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
-    order = F.struct("block", "row_id")
-    return raw.select(name.alias("file"), order.alias("position"), F.col("line"))
+    numbered = number_by_split(raw, "file", "_block", "_row")
+    return numbered.select("file", "line_no", "line")
+
+
+def number_by_split(df: DataFrame, key: str, split: str, row: str) -> DataFrame:
+    """``line_no`` = position of each row in its ``key`` group by (split, row).
+
+    Rows are numbered within each (key, split) group, and each split is
+    offset by the row count of the key's earlier splits.
+    """
+    parts = [key, split]
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*parts).orderBy(row)))
+    counts = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*parts, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, parts)
+            .withColumn("line_no", (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_local", "_offset", split, row))

@@ -344,3 +344,44 @@ def test_coverage_and_top_keys_match_brute_force(spark, data_root, scale):
     assert all(counts[e] == n for e, n in top)
     kth = sorted(counts.values(), reverse=True)[len(top) - 1]
     assert all(n >= kth for _, n in top)
+
+
+def test_jsonl_files_keep_line_order_across_splits(spark):
+    import os
+    import tempfile
+    from segmentry.sources import jsonl
+    folder = tempfile.mkdtemp(prefix="jsonl-test-")
+    # Made-up files: one long file and one short file, plus a blank line.
+    with open(os.path.join(folder, "a.jsonl"), "w") as fh:
+        for i in range(3000):
+            fh.write(json.dumps({"data": {"n": i}}) + "\n")
+    with open(os.path.join(folder, "b.jsonl"), "w") as fh:
+        fh.write('{"data": {"n": 0}}\n\n{"data": {"n": 2}}\n')
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = jsonl.read_jsonl_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file, []).append((r.line_no, r.line))
+    a = sorted(by_file["a.jsonl"])
+    assert [n for n, _ in a] == list(range(1, 3001))
+    assert all(json.loads(line)["data"]["n"] == n - 1 for n, line in a)
+    assert sorted(by_file["b.jsonl"]) == [(1, '{"data": {"n": 0}}'), (2, ""), (3, '{"data": {"n": 2}}')]
+
+
+def test_typed_parquet_birthdates(spark):
+    import datetime as dt
+    from segmentry.operators import identity as I
+    rows = [(1, dt.datetime(1980, 3, 10, 23, 30), dt.date(1980, 3, 10), 1975)]
+    df = spark.createDataFrame(rows, "row_index bigint, ts timestamp, d date, birth_year bigint")
+    as_ts = I.normalize_struct_members(df.withColumnRenamed("ts", "birthdate").drop("d"), ("row_index",))
+    r = as_ts.collect()[0]
+    assert (r.birth_day, r.birth_month, r.birth_year) == (H("10"), H("03"), H("1980"))
+    as_date = df.withColumnRenamed("d", "birthdate").drop("ts")
+    r = I.normalize_struct_members(as_date, ("row_index",)).collect()[0]
+    assert (r.birth_day, r.birth_year) == (None, H("1975"))
+    r = I.normalize_struct_members(as_date, ("row_index",), accept_dates=True).collect()[0]
+    assert (r.birth_day, r.birth_year) == (H("10"), H("1980"))
