@@ -25,7 +25,7 @@ from segmentry.plans import intake as IN
 from segmentry.plans import members as M
 from segmentry.plans import operations as OPS
 from segmentry.session import local_path, new_run_dir
-from segmentry.sinks.destinations import FileDestination
+from segmentry.sinks.destinations import AcceptingDestination, FileDestination
 from segmentry.sources import events as EV
 from segmentry.sources import jsonl
 from segmentry.sources import parquet as PQ
@@ -409,9 +409,17 @@ def orphan_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole jobs
 
 
-def _uploads(spark: SparkSession) -> FileDestination:
-    """A destination writing payload files under a new shared run folder."""
-    return FileDestination(local_path(new_run_dir(spark, "uploads")))
+def _uploads(spark: SparkSession):
+    """The destination of the registered delivery jobs.
+
+    With a checkpoint root on a local or mounted file system, payload files
+    are written under a new run folder there; otherwise the job's payload
+    table (partitioned by audience) is the upload and every batch is accepted.
+    """
+    root = new_run_dir(spark, "uploads")
+    if "://" in root and not root.startswith("file:"):
+        return AcceptingDestination()
+    return FileDestination(local_path(root))
 
 
 def subscription_file_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
