@@ -268,3 +268,23 @@ def command_manifest(planned: DataFrame, jobs: DataFrame) -> DataFrame:
 def skipped_connection_events(events: DataFrame, connections: DataFrame) -> DataFrame:
     """Connection-kind events whose connection is unknown (skipped, not failed)."""
     return attach_connections(events, connections).where(~F.col("matched"))
+
+
+DESCRIPTION_LIMIT = 100
+
+
+def audience_creation_plan(resolved: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Audiences to create: one request per settings key whose source is ``create``.
+
+    Each request names the ad account (``act_`` prefix, as the destination
+    expects), the audience name and a description. Created audiences carry no
+    description, which the destination receives as the empty string (any
+    description is cut to 100 characters). The key's first event asks.
+    """
+    todo = resolved.where((F.col("status") == "ok") & (F.col("source") == "create"))
+    prof = profiles.select(F.col("id").alias("_pid"), "ad_account_id")
+    j = todo.join(prof, todo["profile_id"] == prof["_pid"], "left")
+    account = F.concat(F.lit("act_"), F.regexp_replace("ad_account_id", r"^act_", ""))
+    description = F.substring(F.lit(""), 1, DESCRIPTION_LIMIT)
+    return j.select("settings_id", "first_revision", "profile_id", account.alias("ad_account"),
+                    F.col("audience_name").alias("name"), description.alias("description"))

@@ -522,3 +522,9 @@ def delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     SW.start_worker(events, tables, f"{run}/out", f"{run}/checkpoint", ledger_time(spark, tables_dir),
                     destination=_uploads(spark))
     return SW.planned_jobs(spark, f"{run}/out")
+
+
+def audience_creation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audience creation requests for settings keys that have no audience yet."""
+    t = Tables(spark, tables_dir)
+    return P.audience_creation_plan(resolve_audiences(spark, tables_dir), t.profiles)
