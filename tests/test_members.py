@@ -385,3 +385,42 @@ def test_typed_parquet_birthdates(spark):
     assert (r.birth_day, r.birth_year) == (None, H("1975"))
     r = I.normalize_struct_members(as_date, ("row_index",), accept_dates=True).collect()[0]
     assert (r.birth_day, r.birth_year) == (H("10"), H("1980"))
+
+
+SNAPSHOT_SCHEMA = ("birthdate string, birth_year bigint, iso_3166_1_country string, "
+                   "hl7_gender struct<gender: string>, "
+                   "person_name struct<given_name: string, family_name: string, full_name: string>, "
+                   "unique_id struct<type: string, value: string>, hashed_email struct<type: string, value: string>, "
+                   "sha256_hashed_email struct<value: string>, mobile_id_unique_identifier struct<value: string>, "
+                   "android_advertising_id struct<value: string>, apple_idfa struct<value: string>")
+
+
+def _fits_parquet(record) -> bool:
+    """Whether a record's values have the snapshot column types."""
+    for key, value in record.items():
+        if key == "birth_year":
+            if not (isinstance(value, int) and not isinstance(value, bool)):
+                return False
+        elif isinstance(value, dict):
+            if not all(v is None or isinstance(v, str) for v in value.values()):
+                return False
+        elif key != "unknown" and not isinstance(value, str):
+            return False
+    return True
+
+
+@pytest.mark.parametrize("record,expected", [(r, e) for r, e in GOLDEN if _fits_parquet(r)])
+def test_golden_member_from_parquet_rows(spark, record, expected):
+    from pyspark.sql import types as T
+    from segmentry.operators import identity as I
+    schema = T._parse_datatype_string(SNAPSHOT_SCHEMA)
+    values = []
+    for field in schema.fields:
+        v = record.get(field.name)
+        if isinstance(field.dataType, T.StructType) and v is not None:
+            v = tuple(v.get(f.name) for f in field.dataType.fields)
+        values.append(v)
+    df = spark.createDataFrame([tuple(values)], schema).selectExpr("0L AS row_index", "*")
+    got = I.normalize_struct_members(df, ("row_index",)).collect()[0].asDict()
+    for key in brute.KEYS:
+        assert got[key] == expected.get(key), key
