@@ -6,12 +6,15 @@ and reports share: kept lines, members, batched members and payloads.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators import batching as B
 from segmentry.operators import identity as I
 from segmentry.sources import jsonl
+from segmentry.sources.parquet import read_snapshot_files
 from segmentry.sources.tables import spread
 
 LINE_KEYS = ("revision", "file")
@@ -55,3 +58,19 @@ def file_member_counts(delivery_lines: DataFrame) -> DataFrame:
         F.count_if(~kept).alias("n_dropped"),
         F.count_if(kept).alias("n_members"),
         F.count_if(kept & I.members_all_null()).alias("n_empty_members")))
+
+
+def snapshot_members_from_files(spark, paths, dataset_id: int | None = None, snapshot_id: int | None = None,
+                                accept_dates: bool = False) -> DataFrame:
+    """Members of snapshot Parquet files whose columns may differ in type.
+
+    Each schema group is normalised on its own (a field of an unexpected type
+    reads as missing), then the members are unioned.
+    """
+    frames = []
+    for df in read_snapshot_files(spark, paths):
+        df = df.withColumn("dataset_id", F.lit(dataset_id).cast("bigint")) \
+            .withColumn("snapshot_id", F.lit(snapshot_id).cast("bigint"))
+        frames.append(I.normalize_struct_members(
+            df, ("dataset_id", "snapshot_id", "file", "row_index"), accept_dates))
+    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -47,14 +47,48 @@ def scan_parquet(rows: DataFrame) -> DataFrame:
     return rows.select(*out)
 
 
-def read_snapshot_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read snapshot Parquet files with their lineage.
+def _with_lineage(df: DataFrame) -> DataFrame:
+    return (df.withColumn("file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
+            .withColumn("row_index", F.col("_metadata.row_index")))
 
-    Files of one snapshot may disagree on columns; ``mergeSchema`` unions them
-    and a column absent from a file reads as null. ``row_index`` is the row's
-    0-based position in its file.
+
+def read_snapshot_files(spark: SparkSession, paths: list[str] | str) -> list[DataFrame]:
+    """Read snapshot Parquet files with their lineage, one frame per schema.
+
+    Files of a snapshot may disagree on columns. When their schemas merge
+    (missing columns, widening numbers), one scan reads them all. When a
+    column changes type between files, the files are grouped by their own
+    schema (footers read on the driver) and each group is one scan; callers
+    normalise each frame (see :func:`segmentry.operators.identity.normalize_struct_members`)
+    and union the results. Every frame carries ``file`` and ``row_index``
+    (the row's 0-based position in its file).
     """
-    df = (spark.read.option("mergeSchema", "true").parquet(*([paths] if isinstance(paths, str) else paths))
-          .withColumn("file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
-          .withColumn("row_index", F.col("_metadata.row_index")))
-    return df
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(*paths)
+        return [_with_lineage(merged)]
+    except Exception as exc:  # conflicting column types across files
+        if "merge" not in str(exc).lower() and "incompatible" not in str(exc).lower():
+            raise
+    files = _list_files(spark, paths)
+    groups: dict[str, list[str]] = {}
+    for f in files:
+        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
+    return [_with_lineage(spark.read.parquet(*group)) for group in groups.values()]
+
+
+def _list_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Parquet data files under the given files or folders."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            name = it.next().getPath()
+            base = name.getName()
+            if base.endswith(".parquet") and not base.startswith(("_", ".")):
+                out.append(name.toString())
+    return sorted(out)

@@ -424,3 +424,20 @@ def test_golden_member_from_parquet_rows(spark, record, expected):
     got = I.normalize_struct_members(df, ("row_index",)).collect()[0].asDict()
     for key in brute.KEYS:
         assert got[key] == expected.get(key), key
+
+
+def test_snapshot_files_with_retyped_columns(spark):
+    import os
+    import tempfile
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    folder = tempfile.mkdtemp(prefix="snapshot-test-")
+    # Made-up snapshot files: birth_year is a number in one and text in another;
+    # the second also lacks the country column.
+    pq.write_table(pa.table({"birth_year": pa.array([1999, None], pa.int64()),
+                             "iso_3166_1_country": ["US", "ca"]}), os.path.join(folder, "f1.parquet"))
+    pq.write_table(pa.table({"birth_year": ["1999", "x"]}), os.path.join(folder, "f2.parquet"))
+    members = M.snapshot_members_from_files(spark, folder, dataset_id=1, snapshot_id=2)
+    got = sorted((r.file, r.row_index, r.birth_year, r.country) for r in members.collect())
+    assert got == [("f1.parquet", 0, H("1999"), H("us")), ("f1.parquet", 1, None, H("ca")),
+                   ("f2.parquet", 0, H("1999"), None), ("f2.parquet", 1, None, None)]
