@@ -31,7 +31,7 @@ def export_metrics(queue_jobs: DataFrame, commands: DataFrame, as_of, stage: str
     run_dir = run_dir or new_run_dir(spark, "metrics")
     points = BL.chunk_metrics(BL.backlog_metrics(queue_jobs, commands, as_of, stage))
     path = f"{run_dir}/metrics"
-    points.repartition("chunk_no").write.mode("overwrite").partitionBy("chunk_no").parquet(path)
+    points.repartition("chunk_no").write.partitionBy("chunk_no").parquet(path)
     schema = ("name string, stage string, dimension_name string, dimension_value string, value double, "
               "unit string, ts timestamp, chunk_no int")
     return spark.read.schema(schema).parquet(path)
@@ -54,7 +54,7 @@ def replay_to_queue(commands: DataFrame, queue_jobs: DataFrame, requests: DataFr
     spark = commands.sparkSession
     run_dir = run_dir or new_run_dir(spark, "replay")
     jobs = LG.replay_jobs(commands, queue_jobs, requests)
-    jobs.write.mode("overwrite").parquet(f"{run_dir}/replayed")
+    jobs.write.parquet(f"{run_dir}/replayed")
     written = spark.read.parquet(f"{run_dir}/replayed")
     last_id = queue_jobs.agg(F.max("id").alias("m")).first()["m"] or 0
     payload = F.to_json(F.struct(F.lit("file").alias("type"), F.col("revision").alias("event_revision"),
@@ -98,7 +98,7 @@ def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections:
     context = LG.job_context(queue_jobs, commands, connections, settings, profiles) \
         .select("revision", "file", "audience_id", "failure_reason").distinct()
     pending = retryable_failures(queue_jobs)
-    pending.write.mode("overwrite").parquet(f"{run_dir}/round-0")
+    pending.write.parquet(f"{run_dir}/round-0")
     pending = spark.read.parquet(f"{run_dir}/round-0")
     attempts_paths = []
     for k in range(1, rounds + 1):
@@ -125,7 +125,7 @@ def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections:
                    .select("revision", "file", "snapshot_id", F.lit(k).alias("round"),
                            F.coalesce(F.col("outcome"), F.lit("failed")).alias("outcome"), "error"))
         path = f"{run_dir}/attempts-{k}"
-        attempt.write.mode("overwrite").parquet(path)
+        attempt.write.parquet(path)
         attempts_paths.append(path)
         done = BL.with_error_class(spark.read.parquet(path))
         pending = done.where((F.col("outcome") == "failed") & (F.col("error_class") == "retryable")) \

@@ -445,7 +445,7 @@ def deliver_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark_dir = new_run_dir(spark, "deliver")
     payloads = M.subscription_payloads(t.delivery_lines).join(
         R.revision_audiences(t.commands, t.audience_settings), "revision", "left")
-    payloads.write.mode("overwrite").parquet(f"{spark_dir}/payloads")
+    payloads.write.parquet(f"{spark_dir}/payloads")
     written = spark.read.parquet(f"{spark_dir}/payloads")
     receipts = D.deliver_batches(written, _uploads(spark), f"{spark_dir}/receipts")
     sent = receipts.where("ok").groupBy("revision", "file").agg(F.count_distinct("batch_no").alias("n_sent"))

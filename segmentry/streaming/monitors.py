@@ -15,6 +15,8 @@ restarted from it without losing or double-counting rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,9 +60,13 @@ def read_error_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _versioned_writer(out_dir: str):
-    """foreachBatch writer: the micro-batch's full result as version <batch id>."""
+    """foreachBatch writer: the micro-batch's full result as a new version.
+
+    The folder is named by the micro-batch id and an attempt id, so a re-run
+    of a micro-batch writes beside, never over, an earlier attempt.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{STATE_VERSION_PREFIX}{batch_id}")
+        batch.write.parquet(f"{out_dir}/{STATE_VERSION_PREFIX}{batch_id}.{uuid.uuid4().hex[:12]}")
     return write
 
 
@@ -75,14 +81,14 @@ def latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
             name = status.getPath().getName()
             if name.startswith(STATE_VERSION_PREFIX) and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[len(STATE_VERSION_PREFIX):]))
+                versions.append((int(name[len(STATE_VERSION_PREFIX):].split(".")[0]), status.getPath().toString()))
     if not versions:
         raise FileNotFoundError(f"no complete version under {out_dir}")
-    return spark.read.parquet(f"{out_dir}/{STATE_VERSION_PREFIX}{max(versions)}")
+    return spark.read.parquet(max(versions)[1])
 
 
 def start_heartbeat_stream(logs: DataFrame, out_dir: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
-    """Per hour: heartbeats so far, plus every hour's first and last line time."""
+    """Per hour with any log line: the heartbeats counted so far."""
     parsed = MON.parse_log(logs)
     hourly = (parsed.select(F.date_trunc("hour", "logged_at").alias("hour_start"),
                             MON.is_heartbeat(F.col("message")).alias("hb"))

@@ -7,9 +7,10 @@ The event log is read as a file stream in arrival order. Every micro-batch:
 2. plans jobs with the batch planner (file listings and connections are
    static tables joined to the stream);
 3. writes the jobs, the handled revisions, the next ledger and settings
-   versions, each into a folder named by the micro-batch id, so a
-   micro-batch re-run after a failure overwrites its own output and nothing
-   is committed twice;
+   versions, each into a new folder named by the micro-batch id and an
+   attempt id; readers take one finished folder per micro-batch, so a
+   micro-batch re-run after a failure is never counted twice and nothing
+   earlier is replaced;
 4. delivers the planned files through the destination (optional);
 5. exports backlog metric points for the micro-batch.
 
@@ -20,6 +21,7 @@ committed micro-batch.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,52 +62,51 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     return reader.parquet(path).select("revision", "received_at", "body")
 
 
-def _committed(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    """Union of ``folder/batch=<id>`` outputs with id < ``before`` (None if none)."""
+def _finished_batches(spark: SparkSession, folder: str, before: int) -> dict[int, str]:
+    """One finished output folder per micro-batch id below ``before``."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    paths = []
+    found: dict[int, str] = {}
     if fs.exists(root):
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith(BATCH_PREFIX) and int(name[len(BATCH_PREFIX):]) < before and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                paths.append(status.getPath().toString())
+            if not name.startswith(BATCH_PREFIX):
+                continue
+            bid = int(name[len(BATCH_PREFIX):].split(".")[0])
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            path = status.getPath().toString()
+            if bid < before and done and (bid not in found or path < found[bid]):
+                found[bid] = path
+    return found
+
+
+def _committed(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
+    """Union of the finished outputs of micro-batches with id < ``before``."""
+    paths = list(_finished_batches(spark, folder, before).values())
     return spark.read.parquet(*paths) if paths else None
 
 
 def _latest_before(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(BATCH_PREFIX):
-                bid = int(name[len(BATCH_PREFIX):])
-                if bid < before and (best is None or bid > best[0]) and fs.exists(
-                        jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    best = (bid, status.getPath().toString())
-    return spark.read.parquet(best[1]) if best else None
+    found = _finished_batches(spark, folder, before)
+    return spark.read.parquet(found[max(found)]) if found else None
 
 
 def micro_batch_handler(tables: WorkerTables, out_dir: str, now, stage: str = "production", destination=None):
     """The foreachBatch function of the worker stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tag = f"{BATCH_PREFIX}{batch_id}"
+        tag = f"{BATCH_PREFIX}{batch_id}.{uuid.uuid4().hex[:12]}"
         decoded = EV.decode_events(batch)
         seen = _committed(spark, f"{out_dir}/handled", batch_id)
         if seen is not None:
             decoded = decoded.join(seen.select("revision"), "revision", "left_anti")
-        decoded.select("revision").write.mode("overwrite").parquet(f"{out_dir}/handled/{tag}")
+        decoded.select("revision").write.parquet(f"{out_dir}/handled/{tag}")
         handled = spark.read.parquet(f"{out_dir}/handled/{tag}")
         decoded = decoded.join(handled, "revision", "left_semi")
         planned = P.planned_events(decoded, tables.connections)
         jobs = P.plan_jobs(planned, tables.listings).select(*JOB_COLUMNS)
-        jobs.write.mode("overwrite").parquet(f"{out_dir}/jobs/{tag}")
+        jobs.write.parquet(f"{out_dir}/jobs/{tag}")
         written = spark.read.parquet(f"{out_dir}/jobs/{tag}")
 
         commands = _latest_before(spark, f"{out_dir}/commands", batch_id) or tables.commands
@@ -119,11 +120,11 @@ def micro_batch_handler(tables: WorkerTables, out_dir: str, now, stage: str = "p
         next_commands = next_commands.drop("payload").join(
             commands.select("event_revision", "payload"), "event_revision", "left") \
             .select(*tables.commands.columns)
-        next_commands.write.mode("overwrite").parquet(f"{out_dir}/commands/{tag}")
+        next_commands.write.parquet(f"{out_dir}/commands/{tag}")
         resolved = P.resolve_audiences(planned, tables.profiles, settings, tables.ad_accounts)
         changes = (resolved.where((F.col("status") == "ok") & F.col("source").isin("profile", "quick_settings"))
                    .select(F.col("settings_id").alias("id"), "audience_id", "first_revision"))
-        LG.upsert_settings(settings, changes, now).write.mode("overwrite").parquet(f"{out_dir}/settings/{tag}")
+        LG.upsert_settings(settings, changes, now).write.parquet(f"{out_dir}/settings/{tag}")
         committed_commands = spark.read.parquet(f"{out_dir}/commands/{tag}")
         committed_settings = spark.read.parquet(f"{out_dir}/settings/{tag}")
 
@@ -151,7 +152,7 @@ def micro_batch_handler(tables: WorkerTables, out_dir: str, now, stage: str = "p
         (points(total, "QueueSize", None, None)
          .unionByName(points(by_sub, "LegacyDeliveryQueueSize", "SubscriptionId", "subscription_id"))
          .unionByName(points(by_conn, "DeliveryQueueSize", "ConnectionId", "connection_id"))
-         .write.mode("overwrite").parquet(f"{out_dir}/metrics/{tag}"))
+         .write.parquet(f"{out_dir}/metrics/{tag}"))
     return handle
 
 

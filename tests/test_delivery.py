@@ -70,7 +70,7 @@ def inputs(spark):
 
 
 def ledger(spark, run_dir):
-    cmds = spark.read.parquet(f"{run_dir}/commands")
+    cmds = spark.read.parquet(f"{D.latest_attempt(spark, run_dir)}/commands")
     return {(r.event_revision, r.file): r.status for r in LG.ledger_files(cmds).collect()}
 
 
