@@ -201,8 +201,8 @@ keyed AS (
   FROM keyed_qs
 )"""
 
-RESOLVE_AUDIENCES_SQL = f"""
-WITH {DECODED_EVENTS_CTE}, {CONNECTIONS_CTE}, {PLANNED_CTE}, {KEYED_CTE},
+RESOLVED_CTE = f"""
+{DECODED_EVENTS_CTE}, {CONNECTIONS_CTE}, {PLANNED_CTE}, {KEYED_CTE},
 first AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY settings_id ORDER BY revision) AS n FROM keyed_dec)
   WHERE n = 1
@@ -221,14 +221,41 @@ first AS (
   SELECT *, CASE source WHEN 'stored' THEN s_audience WHEN 'profile' THEN p_audience
                         WHEN 'quick_settings' THEN q_audience END AS audience_id
   FROM decided
+), resolved AS (
+  SELECT settings_id, first_revision, profile_id, source, c.audience_id,
+         CASE WHEN source = 'create' THEN coalesce(q_name,
+              CASE WHEN kind = 'subscription' THEN 'Subscription ' || subscription_id || ' Audience'
+                   ELSE 'Connection ' || connection_id || ' Audience' END) END AS audience_name,
+         CASE WHEN error IS NOT NULL THEN error
+              WHEN c.audience_id IS NOT NULL AND k.id IS NULL THEN 'unknown_audience' ELSE 'ok' END AS status
+  FROM chosen c LEFT JOIN known k ON k.id = c.audience_id
+)"""
+
+RESOLVE_AUDIENCES_SQL = f"""
+WITH {RESOLVED_CTE}
+SELECT * FROM resolved
+"""
+
+# The latest time any of the ledger, the event log or the settings records.
+LEDGER_NOW_CTE = """
+ledger_now AS (
+  SELECT greatest(
+    (SELECT greatest(max(created_at), max(updated_at)) FROM commands),
+    (SELECT max(received_at) FROM delivery_events),
+    (SELECT greatest(max(created_at), max(updated_at)) FROM audience_settings)) AS now
+)"""
+
+UPSERT_SETTINGS_SQL = f"""
+WITH {RESOLVED_CTE}, {LEDGER_NOW_CTE},
+ch AS (
+  SELECT settings_id AS id, audience_id FROM resolved
+  WHERE status = 'ok' AND source IN ('profile', 'quick_settings')
 )
-SELECT settings_id, first_revision, profile_id, source, c.audience_id,
-       CASE WHEN source = 'create' THEN coalesce(q_name,
-            CASE WHEN kind = 'subscription' THEN 'Subscription ' || subscription_id || ' Audience'
-                 ELSE 'Connection ' || connection_id || ' Audience' END) END AS audience_name,
-       CASE WHEN error IS NOT NULL THEN error
-            WHEN c.audience_id IS NOT NULL AND k.id IS NULL THEN 'unknown_audience' ELSE 'ok' END AS status
-FROM chosen c LEFT JOIN known k ON k.id = c.audience_id
+SELECT coalesce(s.id, ch.id) AS id,
+       CASE WHEN ch.id IS NOT NULL THEN ch.audience_id ELSE s.audience_id END AS audience_id,
+       CASE WHEN s.created_at IS NOT NULL THEN s.created_at ELSE (SELECT now FROM ledger_now) END AS created_at,
+       CASE WHEN ch.id IS NOT NULL THEN (SELECT now FROM ledger_now) ELSE s.updated_at END AS updated_at
+FROM audience_settings s FULL OUTER JOIN ch ON s.id = ch.id
 """
 
 COMMAND_MANIFEST_SQL = f"""
@@ -315,8 +342,8 @@ q AS (
               WHEN json_type(payload, '$.event_revision') = 'VARCHAR'
                    AND regexp_full_match(json_extract_string(payload, '$.event_revision'), '-?[0-9]+')
               THEN TRY_CAST(json_extract_string(payload, '$.event_revision') AS BIGINT) END AS revision
-  FROM queue_jobs, ({_QUEUE_T}) t
-  WHERE enqueued_at <= t.t AND (started_at IS NULL OR started_at > t.t)
+  FROM queue_jobs
+  WHERE enqueued_at <= ({_QUEUE_T}) AND (started_at IS NULL OR started_at > ({_QUEUE_T}))
 ), c AS (
   SELECT event_revision, json_extract_string(payload, '$.payload_type') AS ptype,
          CASE WHEN json_type(payload, '$.payload.subscriptionId') = 'VARCHAR'
@@ -351,6 +378,7 @@ FROM points
 """
 
 _COMPOSED = {
+    "upsert_settings": UPSERT_SETTINGS_SQL,
     "late_events": LATE_EVENTS_SQL,
     "backlog_metrics": BACKLOG_METRICS_SQL,
     "export_metrics": EXPORT_METRICS_SQL,

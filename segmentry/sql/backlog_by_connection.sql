@@ -7,8 +7,8 @@ WITH t AS (
               WHEN json_type(payload, '$.event_revision') = 'VARCHAR'
                    AND regexp_full_match(json_extract_string(payload, '$.event_revision'), '-?[0-9]+')
               THEN TRY_CAST(json_extract_string(payload, '$.event_revision') AS BIGINT) END AS revision
-  FROM queue_jobs, t
-  WHERE enqueued_at <= t.t AND (started_at IS NULL OR started_at > t.t)
+  FROM queue_jobs
+  WHERE enqueued_at <= (SELECT t FROM t) AND (started_at IS NULL OR started_at > (SELECT t FROM t))
 ), c AS (
   SELECT event_revision, json_extract_string(payload, '$.payload.connection_id') AS connection_id
   FROM commands

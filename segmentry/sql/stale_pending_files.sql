@@ -17,7 +17,7 @@ WITH t AS (
   FROM queue_jobs WHERE started_at IS NULL
 )
 SELECT f.event_revision, f.file, f.created_at, w.revision IS NOT NULL AS queued,
-       (epoch_us(t.t) - epoch_us(f.created_at)) / 3600e6 AS age_hours
-FROM files f CROSS JOIN t
+       (epoch_us((SELECT t FROM t)) - epoch_us(f.created_at)) / 3600e6 AS age_hours
+FROM files f
 LEFT JOIN waiting w ON w.revision = f.event_revision AND w.file = f.file
-WHERE f.status = 'pending' AND f.created_at <= t.t - INTERVAL 24 HOUR
+WHERE f.status = 'pending' AND f.created_at <= (SELECT t FROM t) - INTERVAL 24 HOUR
