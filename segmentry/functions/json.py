@@ -48,11 +48,6 @@ def with_parsed(df, text_col: str, out: str = "parsed"):
     return staged.select(*[F.col(c) for c in df.columns], F.when(ok, F.variant_get(w, "$[0]", "variant")).alias(out))
 
 
-def is_valid_json(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON value (never null)."""
-    return F.coalesce(parse_strict(text).isNotNull(), F.lit(False))
-
-
 def sub(value: Column, path: str) -> Column:
     """The variant at ``path`` (JSONPath such as ``$.data.person_name``)."""
     return F.variant_get(value, path, "variant")
@@ -167,11 +162,6 @@ def compact_at(text: Column, value: Column, path: str) -> Column:
         .when(k.isNotNull(), F.to_json(sub(value, path)))
 
 
-def field_text(json_text: Column, path: str) -> Column:
-    """JSON string at ``path`` of a JSON text column, strictly typed."""
-    return get_string(F.try_parse_json(json_text), path)
-
-
 def keep_where(df, condition: Column, columns: list[str] | None = None):
     """Rows of ``df`` where ``condition`` holds, without re-evaluating inputs.
 

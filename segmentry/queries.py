@@ -24,6 +24,7 @@ from segmentry.plans import delivery as D
 from segmentry.plans import intake as IN
 from segmentry.plans import members as M
 from segmentry.plans import operations as OPS
+from segmentry.plans import steps as ST
 from segmentry.session import local_path, new_run_dir
 from segmentry.sinks.destinations import AcceptingDestination, FileDestination
 from segmentry.sources import events as EV
@@ -40,8 +41,11 @@ LINE_KEY = ["revision", "file", "line_no"]
 
 
 def scan_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept subscription lines: (revision, file, line_no, record)."""
-    return jsonl.scan_jsonl(Tables(spark, tables_dir).delivery_lines)
+    """Kept subscription lines: (revision, file, line_no, record).
+
+    Also writes the lines dropped per file to a new run folder.
+    """
+    return ST.scan_with_drop_counts(Tables(spark, tables_dir).delivery_lines, new_run_dir(spark, "scan"))
 
 
 def unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,8 +155,8 @@ def _planned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed row per decodable event revision."""
-    return _decoded(spark, tables_dir)
+    """One typed row per decodable event revision; rejects go to a new run folder."""
+    return ST.decode_with_rejects(Tables(spark, tables_dir).delivery_events, new_run_dir(spark, "decode"))
 
 
 def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,8 +174,10 @@ def attach_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audience decisions per settings key; creations and errors go to a new run folder."""
     t = Tables(spark, tables_dir)
-    return P.resolve_audiences(_planned(spark, tables_dir), t.profiles, t.audience_settings, t.ad_accounts)
+    return ST.resolve_with_outputs(_planned(spark, tables_dir), t.profiles, t.audience_settings, t.ad_accounts,
+                                   new_run_dir(spark, "audiences"))
 
 
 def plan_file_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,8 +280,10 @@ def classify_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def job_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every queued job's context; jobs without a command go to a new run folder."""
     t = Tables(spark, tables_dir)
-    return LG.job_context(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles)
+    return ST.context_with_rejects(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles,
+                                   new_run_dir(spark, "job-context"))
 
 
 def jobs_without_command(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,24 +292,28 @@ def jobs_without_command(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold job outcomes into the ledger; writes the next ledger and status rejects."""
     t = Tables(spark, tables_dir)
-    return LG.apply_status_updates(t.commands, t.queue_jobs)
+    return ST.fold_ledger(t.commands, t.queue_jobs, new_run_dir(spark, "ledger-fold"))
 
 
 def upsert_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next ledger after merging the commands planned from the event log."""
     t = Tables(spark, tables_dir)
-    changes = command_manifest(spark, tables_dir)
-    return LG.upsert_commands(t.commands, changes, ledger_time(spark, tables_dir))
+    planned = _planned(spark, tables_dir)
+    changes = P.command_manifest(planned, P.plan_jobs(planned, t.file_listings))
+    return ST.upsert_commands_version(t.commands, changes, ledger_time(spark, tables_dir),
+                                      new_run_dir(spark, "ledger"))
 
 
 def upsert_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next settings table after merging resolved profile and quick-settings audiences."""
     t = Tables(spark, tables_dir)
-    resolved = resolve_audiences(spark, tables_dir)
+    resolved = P.resolve_audiences(_planned(spark, tables_dir), t.profiles, t.audience_settings, t.ad_accounts)
     changes = resolved.where((F.col("status") == "ok") & F.col("source").isin("profile", "quick_settings")) \
         .select(F.col("settings_id").alias("id"), "audience_id", "first_revision")
-    return LG.upsert_settings(t.audience_settings, changes, ledger_time(spark, tables_dir))
+    return ST.upsert_settings_version(t.audience_settings, changes, ledger_time(spark, tables_dir),
+                                      new_run_dir(spark, "settings"))
 
 
 def stale_pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,4 +539,5 @@ def delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audience_creation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audience creation requests for settings keys that have no audience yet."""
     t = Tables(spark, tables_dir)
-    return P.audience_creation_plan(resolve_audiences(spark, tables_dir), t.profiles)
+    resolved = P.resolve_audiences(_planned(spark, tables_dir), t.profiles, t.audience_settings, t.ad_accounts)
+    return P.audience_creation_plan(resolved, t.profiles)

@@ -43,13 +43,6 @@ def scan_jsonl(lines: DataFrame) -> DataFrame:
             .select("revision", "file", "line_no", F.col("line").alias("record")))
 
 
-def dropped_lines(lines: DataFrame, keys: tuple[str, ...] = ("revision", "file")) -> DataFrame:
-    """Per file: lines read and lines dropped as not one JSON value."""
-    ok = F.when(F.col("parsed").isNotNull(), 1).otherwise(0)
-    return (with_parsed(lines.select(*keys, "line"), "line", "parsed").groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(1 - ok).alias("n_dropped")))
-
-
 def read_jsonl_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read raw JSON Lines files as (file, line_no, line), keeping file order.
 
