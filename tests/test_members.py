@@ -441,3 +441,16 @@ def test_snapshot_files_with_retyped_columns(spark):
     got = sorted((r.file, r.row_index, r.birth_year, r.country) for r in members.collect())
     assert got == [("f1.parquet", 0, H("1999"), H("us")), ("f1.parquet", 1, None, H("ca")),
                    ("f2.parquet", 0, H("1999"), None), ("f2.parquet", 1, None, None)]
+
+
+def test_scan_writes_dropped_counts(spark, data_root):
+    import tempfile
+    from segmentry.plans import steps
+    tables = data_root / "sf0.01"
+    run = tempfile.mkdtemp(prefix="scan-test-")
+    lines = spark.read.parquet(str(tables / "delivery_lines.parquet"))
+    kept = steps.scan_with_drop_counts(lines, run).count()
+    dropped = spark.read.parquet(f"{run}/dropped")
+    totals = dropped.agg({"n_lines": "sum", "n_dropped": "sum"}).collect()[0]
+    assert totals["sum(n_lines)"] == lines.count()
+    assert totals["sum(n_lines)"] - totals["sum(n_dropped)"] == kept
