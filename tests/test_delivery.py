@@ -31,6 +31,7 @@ class RecordingDestination:
         os.makedirs(self.root, exist_ok=True)
         with open(os.path.join(self.root, f"{key}.{uuid.uuid4().hex}"), "w") as fh:
             fh.write(audience_id)
+        # Made-up destination error replies for the test.
         if key in self.fatal:
             return json.dumps({"error": {"code": 100, "message": "Invalid parameter"}})
         if key in self.flaky and key not in self.seen:
