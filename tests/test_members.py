@@ -78,7 +78,7 @@ GOLDEN = [
     ({"person_name": {"given_name": "Al"}}, {"first_name": H("al"), "first_initial": H("a")}),
     ({"person_name": {"family_name": "Bo"}}, {"last_name": H("bo")}),
     ({"person_name": {"full_name": "Al Bo"}}, {}),
-    # Rules the upstream tests leave open, stated from the field rules.
+    # Edge cases of the field rules: wrong types, empty and padded text, odd dates.
     ({"iso_3166_1_country": 12}, {}),
     ({"person_name": {"given_name": ""}}, {"first_name": H("")}),
     ({"person_name": {"given_name": " Al"}}, {"first_name": H(" al"), "first_initial": H(" ")}),
