@@ -114,21 +114,31 @@ def dropped_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.file_member_counts(Tables(spark, tables_dir).delivery_lines)
 
 
-def member_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file and header: members carrying that key and their share."""
-    members = normalize_members(spark, tables_dir)
-    per_file = members.groupBy("revision", "file").agg(
+def field_coverage(members, keys: tuple[str, ...]) -> DataFrame:
+    """Per file and header: members, members carrying that key, and the share."""
+    per_file = members.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_members"),
         *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(K.KEY_COLUMNS)])
     stacked = F.explode(F.array(*[
         F.struct(F.lit(h).alias("header"), F.col(f"_n{i}").alias("n_present"))
         for i, h in enumerate(K.HEADERS)]))
-    return (per_file.select("revision", "file", "n_members", stacked.alias("e"))
-            .select("revision", "file", F.col("e.header").alias("header"), "n_members",
+    return (per_file.select(*keys, "n_members", stacked.alias("e"))
+            .select(*keys, F.col("e.header").alias("header"), "n_members",
                     F.col("e.n_present").alias("n_present"),
                     (F.col("e.n_present") / F.col("n_members")).alias("share")))
 
 
+def member_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscription file and header: members carrying that key and their share."""
+    return field_coverage(normalize_members(spark, tables_dir), ("revision", "file"))
+
+
+def snapshot_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot file and header: members carrying that key and their share."""
+    members = M.snapshot_members(Tables(spark, tables_dir).snapshot_rows)
+    return field_coverage(members, ("snapshot_id", "file"))
+
+
 def duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: members, distinct key tuples (null equals null), repeats.
 

@@ -454,3 +454,17 @@ def test_scan_writes_dropped_counts(spark, data_root):
     totals = dropped.agg({"n_lines": "sum", "n_dropped": "sum"}).collect()[0]
     assert totals["sum(n_lines)"] == lines.count()
     assert totals["sum(n_lines)"] - totals["sum(n_dropped)"] == kept
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_snapshot_coverage_matches_brute_force(spark, data_root, scale):
+    tables = data_root / scale
+    cov = {}
+    for m in _snapshot_records(tables):
+        per = cov.setdefault((m["revision"], m["file"]), [0] * 11)
+        per[0] += 1
+        for i, k in enumerate(brute.KEYS):
+            per[i + 1] += m[k] is not None
+    got = {(r.snapshot_id, r.file, r.header): (r.n_members, r.n_present)
+           for r in Q.snapshot_field_coverage(spark, str(tables)).collect()}
+    assert got == {(s, f, h): (v[0], v[i + 1]) for (s, f), v in cov.items() for i, h in enumerate(brute.HEADERS)}
