@@ -8,6 +8,8 @@ which makes long corpora many times cheaper than encoding text by text.
 from __future__ import annotations
 
 import os
+from array import array
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import pyarrow as pa
 from segmentry.llm.text import split_words
 
 END_ID = 1
-KEPT_WORDS = 250_000
+KEPT_WORDS = 400_000
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -34,32 +36,42 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kept: dict[str, bytes] = {}
         self.marks = {m: self._ids([m])[0] for m in ".,"}
+        # merge rules see bytes as letters: printable Latin-1 as it is, the others from 256 on
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.letters = dict(zip((b for b in range(256) if b not in shown), range(256, 512)))
 
     def _ids(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian 32-bit integers."""
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids, owner = np.array(found.ids, "<u4"), np.array([-1 if w is None else w for w in found.word_ids], np.int64)
+        ids, owner = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
         bounds = np.searchsorted(owner, np.arange(len(words) + 1))
         return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
     def words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, most of them from those of the letters before a mark."""
         if len(self.kept) > KEPT_WORDS:
             self.kept.clear()
-        kept, tokenize, rest = self.kept, self.tokenizer.model.tokenize, []
+        kept, tokenize, out, rest = self.kept, self.tokenizer.model.tokenize, [], []
         for word in words:
-            if word in kept:
-                continue
-            core = word[:-1] if word[-1] in self.marks else word
-            if core.isascii() and core.isalpha():
-                # plain letters are one piece for the merge rules, and a mark after them another
-                ids = np.array([t.id for t in tokenize(core.lower())], "<u4").tobytes()
-                kept[word] = ids if core is word else ids + self.marks[word[-1]]
-            else:
-                rest.append(word)
+            mark = self.marks.get(word[-1], b"")
+            core = word[:-1] if mark else word
+            low = core.lower()
+            ids = kept.get(low)
+            if ids is None:
+                # letters alone are one piece for the merge rules, and a mark after them another
+                if low.isalpha() and is_normalized("NFC", core) and "Σ" not in core:
+                    raw = low if low.isascii() else low.encode().decode("latin-1").translate(self.letters)
+                    ids = kept[low] = array("I", [t.id for t in tokenize(raw)]).tobytes()
+                else:
+                    rest.append(len(out))
+                    out.append(b"")
+                    continue
+            out.append(ids + mark)
         for at in range(0, len(rest), 20_000):
             part = rest[at:at + 20_000]
-            kept.update(zip(part, self._ids(part), strict=True))
-        return [kept[word] for word in words]
+            for i, ids in zip(part, self._ids([words[i] for i in part]), strict=True):
+                out[i] = ids
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text ended by END_ID, and each text's start."""

@@ -17,7 +17,7 @@ from segmentry.session import new_run_dir
 
 # Texts made up for the test: odd white space, marks, accents and control characters.
 ODD = [None, "", " ", "the cat.", "It's  the\tCAT's, don't\r\n", "über Straße, ÉTÉ. İstanbul", "a\x1cb c d",
-       "x" * 3000, "word " * 6000, "12 34.5 ,.,. <|endoftext|> the<|endoftext|>", "été ́x", "日本語 text", "the cat."]
+       "x" * 3000, "word " * 6000, "12 34.5 ,.,. <|endoftext|> the<|endoftext|>", "été ́x", "日本語 text ΟΔΟΣ ÅÅ Straßenbahn, İ, ǅ ª Éèç.", "the cat."]
 
 
 @pytest.fixture(scope="module")
