@@ -133,9 +133,10 @@ def _compared(documents: DataFrame, groups: DataFrame, similarity: float) -> Dat
                             [np.frombuffer(r["held"], np.uint64) for r in right] if right is not left else None, similarity)
             weights = [np.array([r["weight"] for r in side]) for side in (left, right)]
             names = [np.array([r["copy"] for r in side]) for side in (left, right)]
-            out = [(names[0], near @ weights[1], _joined(near, names))]
+            label = _connected(near, *names)
+            out = [(names[0], near @ weights[1], label[0])]
             if right is not left:
-                out.append((names[1], near.T @ weights[0], np.where(near.any(axis=0), names[0][near.argmax(axis=0)], names[1])))
+                out.append((names[1], near.T @ weights[0], label[1]))
             for own, links, other in out:
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(links.astype(np.int64)), pa.array(other)], names=["copy", "links", "other"])
 
@@ -192,31 +193,28 @@ def _similar(left: list[np.ndarray], right: list[np.ndarray] | None, similarity:
     return near
 
 
-def _joined(near: np.ndarray, names: list[np.ndarray]) -> np.ndarray:
-    """For each set on the left, one that it is similar to (or itself).
-
-    Within one block it is the smallest name that it is connected to.
-    """
-    if names[0] is not names[1] and len(names[0]) != near.shape[1] or not np.array_equal(names[0], names[1]):
-        return np.where(near.any(axis=1), names[1][near.argmax(axis=1)], names[0])
-    label = names[0].copy()
+def _connected(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of two blocks, the smallest name that the links between them lead to."""
+    most = np.iinfo(np.int64).max
     while True:
-        best = np.minimum(label, np.where(near, label[None], np.iinfo(np.int64).max).min(axis=1))
-        if (best == label).all():
-            return label
-        label = best
+        left_best = np.minimum(left, np.where(near, right[None], most).min(axis=1))
+        right_best = np.minimum(right, np.where(near.T, left_best[None], most).min(axis=1))
+        if (left_best == left).all() and (right_best == right).all():
+            return left, right
+        left, right = left_best, right_best
 
 
 def near_duplicates(documents: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, row, class_id, n_links.
+    """One row per document: doc_id, row, class_id, n_links, group.
 
     ``class_id`` is the smallest doc_id among all documents that links connect, with
     links between any two whose sets of five-word shingles (lower case) have the
     similarity or more; ``n_links`` counts the documents linked to this one, its
     copies included. Texts under five words have one shingle. Null, empty and blank
     texts are copies of each other. A null id gives its class no name if another
-    has one. ``row`` tells rows of equal ids apart by their text. The new ``folder``
-    takes what is written on the way.
+    has one; ``group`` is the same number for all of a class, with ids or without.
+    ``row`` tells rows of equal ids apart by their text. The new ``folder`` takes what
+    is written on the way.
     """
     spark = documents.sparkSession
     sketches(documents).write.parquet(f"{folder}/sketches")
@@ -236,5 +234,18 @@ def near_duplicates(documents: DataFrame, folder: str, similarity: float = SIMIL
     named = (sets.select("copy", "least", "weight").join(linked, "copy", "left").join(labels.withColumnRenamed("node", "copy"), "copy", "left")
              .withColumn("label", F.coalesce("label", "copy")))
     classes = named.groupBy("label").agg(F.min("least").alias("class_id"))
-    told = named.join(classes, "label").select("copy", "class_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
-    return rows.select("doc_id", "row", "copy").join(told, "copy").select("doc_id", "row", "class_id", "n_links")
+    told = named.join(classes, "label").select("copy", "class_id", F.col("label").alias("group"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
+    return rows.select("doc_id", "row", "copy").join(told, "copy").select("doc_id", "row", "class_id", "n_links", "group")
+
+
+def keep_one(documents: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame:
+    """One document of each class of near duplicates, with all its columns.
+
+    It is the one with the smallest id; without ids, with the smallest hash of its text.
+    """
+    found = near_duplicates(documents, folder, similarity)
+    kept = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept")).select(
+        F.col("kept.doc_id").alias("of"), F.col("kept.row").alias("text_row"))
+    same = documents["doc_id"].cast("long").eqNullSafe(kept["of"]) & F.xxhash64(documents["text"]).eqNullSafe(kept["text_row"])
+    columns = [documents[c] for c in documents.columns]
+    return documents.join(kept, same).dropDuplicates(["of", "text_row"]).select(*columns)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm import huffman, packing, quality, secrets, warc
+from segmentry.llm import decontaminate, hamming, huffman, jaccard, linedup, maxent, packing, quality, secrets, warc
 from segmentry.session import new_run_dir
 
 
@@ -55,3 +55,34 @@ def capture_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.read_captures(spark, f"{folder}/archives").write.parquet(f"{folder}/runs")
     return warc.merge_index(spark.read.parquet(f"{folder}/runs")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "place")
+
+
+def nearest_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings by binary code, for every id divisible by 100."""
+    folder = new_run_dir(spark, "codes")
+    hamming.codes(_table(spark, tables_dir, "embeddings")).write.parquet(folder)
+    table = spark.read.parquet(folder)
+    return hamming.nearest(table, table.where("vec_id % 100 = 0"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that an earlier one has, up to one word."""
+    return linedup.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"), new_run_dir(spark, "lines"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items in documents, one row for each item in a document."""
+    found = decontaminate.find_leaks(_table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a model of nine tenths of them."""
+    documents, folder = _table(spark, tables_dir, "documents").select("doc_id", "text"), new_run_dir(spark, "model")
+    model = maxent.train(documents.where(~maxent.held_out()), f"{folder}/counts")
+    return maxent.score(documents, model, spark.read.parquet(f"{folder}/counts"), f"{folder}/scores")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and how many documents it is linked to."""
+    return jaccard.near_duplicates(_table(spark, tables_dir, "documents"), new_run_dir(spark, "near")).select("doc_id", "class_id", "n_links")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from segmentry.llm.components import components
 from segmentry.llm.jaccard import near_duplicates
 from segmentry.session import new_run_dir
@@ -37,7 +39,9 @@ def _corpus():
     return [(i, t, "clash", 5) for i, t in enumerate(rows)] + [(0, rows[1], "", 5), (None, rows[2], "", 5)]
 
 
-def test_classes_and_links_match_brute_force(spark):
+@pytest.mark.parametrize("block", [1_000, 7])
+def test_classes_and_links_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr("segmentry.llm.jaccard.BLOCK", block)
     rows = _corpus()
     held = []
     for _, text, *_ in rows:
