@@ -73,7 +73,7 @@ def _alike(a: str, b: str) -> Column:
 
 def _split(place: Column, key: Column) -> Column:
     """The bucket of a set at a place, within the bucket ``key``."""
-    return F.xxhash64(key, place, F.element_at("sketch", place + 1))
+    return F.struct(F.xxhash64(key, place, F.element_at("sketch", place + 1)).alias("key"), place.alias("place"))
 
 
 def candidate_links(sets: DataFrame, folder: str, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -86,7 +86,7 @@ def candidate_links(sets: DataFrame, folder: str, similarity: float = SIMILARITY
     spark, least = sets.sparkSession, similarity - MARGIN
     runs = ceil(log(1 - recall) / log(1 - similarity))
     places = [F.lit(i * 7 % PLACES) for i in range(ceil(runs / similarity))]
-    state = sets.select("copy", F.explode(F.array(*(_split(p, F.lit(0)) for p in places))).alias("key"))
+    state = sets.select("copy", F.explode(F.array(*(_split(p, F.lit(0)) for p in places))).alias("to")).select("copy", "to.*")
     links, depth = None, 0
     while True:
         sizes = state.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min_by("copy", F.xxhash64("key", "copy")).alias("leader")).where("n > 1")
@@ -104,9 +104,10 @@ def candidate_links(sets: DataFrame, folder: str, similarity: float = SIMILARITY
         links = found if links is None else links.unionAll(found)
         if large.isEmpty():
             return links
-        place, more = F.pmod(F.hash("key"), F.lit(PLACES)), F.pmod(F.hash("key", F.lit(1)), F.lit(PLACES))
-        second = F.when(F.pmod(F.hash("key", F.lit(2)), F.lit(4)) == 0, _split(more, F.col("key")))
-        state = judged.where("not near").select("copy", F.explode(F.array(_split(place, F.col("key")), second)).alias("key")).where("key is not null")
+        # odd steps lead through all places before one comes again
+        second = F.when(F.pmod(F.hash("key"), F.lit(4)) == 0, _split((F.col("place") + 29) % PLACES, F.col("key")))
+        state = judged.where("not near").select("copy", F.explode(F.array(_split((F.col("place") + 13) % PLACES, F.col("key")), second)).alias("to"))
+        state = state.where("to is not null").select("copy", "to.*")
         depth += 1
 
 

@@ -116,10 +116,9 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 def _summed(frame: DataFrame, shape: tuple[int, ...]) -> tuple[np.ndarray, float]:
     """Sum of the arrays (values) and numbers (weight) that tasks return, added up in a tree."""
     found = frame.rdd.map(lambda r: (np.frombuffer(r["values"], np.float32), r["weight"]))
-    if found.isEmpty():
-        return np.zeros(shape, np.float32), 0.0
-    total, weight = found.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
-    return total.reshape(shape), weight
+    add = lambda a, b: (a[0] + b[0], a[1] + b[1])
+    total, weight = found.treeAggregate((np.float32(0), 0.0), add, add)
+    return np.zeros(shape, np.float32) + np.reshape(total, shape if np.ndim(total) else ()), weight
 
 
 def classes(documents: DataFrame, known: Vocabulary) -> np.ndarray:
@@ -164,16 +163,17 @@ class Model:
     def features(self, unit: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Rows of the weights that the words before each token select."""
         place = np.arange(len(unit)) - np.repeat(starts[:-1], np.diff(starts))
-        back = [np.where(place >= d, np.concatenate((np.zeros(min(d, len(unit)), np.int64), unit[:-d])), UNITS + TAILS) for d in (1, 2, 3)]
-        wide = UNITS + TAILS + 1
-        keys = [back[0], back[1] + wide, back[2] + 2 * wide, (back[0] * wide + back[1]) + 3 * wide]
-        return np.stack([(mix(k.astype(np.uint64)) >> np.uint64(64 - 15)).astype(np.int64) for k in keys])
+        wide, rows = UNITS + TAILS + 1, np.empty((4, len(unit)), np.uint16)
+        back = lambda d: np.where(place >= d, np.concatenate((np.zeros(min(d, len(unit)), np.int64), unit[:-d])), wide - 1)
+        for i, key in enumerate((lambda: back(1), lambda: back(2), lambda: back(3), lambda: back(1) * wide + back(2))):
+            rows[i] = mix((key() * 4 + i).astype(np.uint64)) >> np.uint64(64 - 15)
+        return rows
 
     def chances(self, rows: np.ndarray) -> np.ndarray:
         """Probability of each class for each token."""
-        score = self.bias + self.weights[rows[0]]
+        score = self.bias + self.weights.take(rows[0], axis=0)
         for row in rows[1:]:
-            score += self.weights[row]
+            score += self.weights.take(row, axis=0)
         score -= score.max(axis=1, keepdims=True)
         np.exp(score, out=score)
         score /= score.sum(axis=1, keepdims=True)
@@ -187,9 +187,9 @@ class Model:
             error = -self.chances(part)
             error[np.arange(error.shape[0]), label[at:at + BATCH]] += 1
             for row in part:
-                order = np.argsort(row, kind="stable")
-                first = np.flatnonzero(np.diff(row[order], prepend=-1))
-                step, own = np.add.reduceat(error[order], first, axis=0), row[order][first]
+                own, at_own = np.unique(row, return_inverse=True)
+                cells = (at_own[:, None] * CLASSES + np.arange(CLASSES)).ravel()
+                step = np.bincount(cells, error.ravel(), len(own) * CLASSES).reshape(-1, CLASSES).astype(np.float32)
                 seen[own] += step * step
                 self.weights[own] += STEP * step / np.sqrt(seen[own] + 1)
 
@@ -245,7 +245,7 @@ def score(documents: DataFrame, model: Model, counts: DataFrame, folder: str) ->
             # words that are not units share theirs; the join adds this term for rare ones
             own = np.where(count >= 0, np.log10(np.maximum(count, 0) + 0.1), 0.0)
             inside = model.within[unit] + np.where(unit >= UNITS, own - rest[unit], 0.0)
-            unit, rows = unit[found.codes], None
+            unit = unit[found.codes]
             chance = np.empty(len(unit))
             rows = model.features(unit, found.starts)
             for at in range(0, len(unit), BATCH):
