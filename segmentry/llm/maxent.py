@@ -36,6 +36,7 @@ ROUNDS = 4
 STEP = 0.3
 BATCH = 1 << 14
 CONTEXTS = 32
+SLICE = 4 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 DOCS = ("id long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>")
 
@@ -88,7 +89,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     """Counts of all tokens (word, tail, n), words given by their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             found = Tokens.of(batch.column("text"))
             n = np.bincount(found.codes, minlength=len(found.words))
             yield pa.RecordBatch.from_arrays([pa.array(found.words.view(np.int64)), pa.array(found.tails), pa.array(n)], names=["word", "tail", "n"])
@@ -127,7 +128,7 @@ def classes(documents: DataFrame, known: Vocabulary) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((UNITS + TAILS) * CONTEXTS, np.float32)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             found = Tokens.of(batch.column("text"))
             unit = sent.value.look_up(found.words, found.tails)[1][found.codes]
             place = np.arange(len(unit)) - np.repeat(found.starts[:-1], np.diff(found.starts))
@@ -212,7 +213,7 @@ def _learned(documents: DataFrame, sent) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = sent.value
         own, seen, tokens = Model(start.known, start.label, start.weights.copy()), np.zeros_like(start.weights), 0
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             found = Tokens.of(batch.column("text"))
             own.learn(own.known.look_up(found.words, found.tails)[1][found.codes], found.starts, seen)
             tokens += len(found.codes)
@@ -239,7 +240,7 @@ def score(documents: DataFrame, model: Model, counts: DataFrame, folder: str) ->
         known = model.known
         rest = np.log10(known.mass + 0.1 * (known.spread + 1))
         every = np.log10(known.tokens + 0.1 * (known.distinct + 1))
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             found = Tokens.of(batch.column("text"))
             count, unit = known.look_up(found.words, found.tails)
             # words that are not units share theirs; the join adds this term for rare ones

@@ -23,6 +23,7 @@ from segmentry.llm.text import mix, slices, split_words, word_hashes
 
 WIDTH = 1 << 18
 SAMPLE = 8_000
+SLICE = 3 << 20
 _SHAPES = ((r"\p{Ll}+", "x"), (r"\p{Lu}+", "X"), (r"\p{Nd}+", "9"))
 
 
@@ -116,7 +117,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mode
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             found, starts = indicators(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("quality"),
@@ -154,7 +155,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             scores = sent.value.scores(*indicators(batch.column("text")))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*columns, "score"])
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from segmentry.llm.text import split_words
 
 END_ID = 1
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 _encoders: dict[str, "WordEncoder"] = {}
 
 
