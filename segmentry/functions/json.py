@@ -29,10 +29,19 @@ def parse_strict(text: Column) -> Column:
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END_MARK + '"]')))
     ok = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-          & F.variant_get(wrapped, "$[2]", "variant").isNull())
+          & F.variant_get(wrapped, "$[2]", "variant").isNull() & _stays_inside(text))
     return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def _stays_inside(text: Column) -> Column:
+    """False for a text that closes the array around it by itself, such as ``1,"eol"] x``.
+
+    Such a text cannot close an object as well, so it breaks one.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"' + _END_MARK + '":1}')))
+    return ~text.contains("]") | F.coalesce(F.try_variant_get(inside, f"$.{_END_MARK}", "int") == 1, F.lit(False))
+
+
 def with_parsed(df, text_col: str, out: str = "parsed"):
     """``df`` plus variant column ``out``: ``text_col`` parsed strictly.
 
@@ -44,7 +53,7 @@ def with_parsed(df, text_col: str, out: str = "parsed"):
     staged = df.select("*", wrapped.alias("_wrapped"))
     w = F.col("_wrapped")
     ok = ((F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARK))
-          & F.variant_get(w, "$[2]", "variant").isNull())
+          & F.variant_get(w, "$[2]", "variant").isNull() & _stays_inside(F.col(text_col)))
     return staged.select(*[F.col(c) for c in df.columns], F.when(ok, F.variant_get(w, "$[0]", "variant")).alias(out))
 
 

@@ -15,7 +15,6 @@ from segmentry.operators import batching as B
 from segmentry.operators import identity as I
 from segmentry.sources import jsonl
 from segmentry.sources.parquet import read_snapshot_files
-from segmentry.sources.tables import spread
 
 LINE_KEYS = ("revision", "file")
 SNAPSHOT_KEYS = ("snapshot_id", "file")
@@ -23,7 +22,7 @@ SNAPSHOT_KEYS = ("snapshot_id", "file")
 
 def subscription_members(delivery_lines: DataFrame) -> DataFrame:
     """(revision, file, line_no, ten keys) for every kept line, legacy layout."""
-    kept = jsonl.scan_lines(spread(delivery_lines.select("revision", "file", "line_no", "line")))
+    kept = jsonl.scan_lines(delivery_lines.select("revision", "file", "line_no", "line"))
     return I.normalize_members(kept, layout="legacy")
 
 
@@ -38,7 +37,7 @@ def subscription_payloads(delivery_lines: DataFrame, size: int = B.BATCH_SIZE) -
 
 def snapshot_members(snapshot_rows: DataFrame) -> DataFrame:
     """(dataset_id, snapshot_id, file, row_index, ten keys), dataset layout."""
-    return I.normalize_struct_members(spread(snapshot_rows), ("dataset_id", "snapshot_id", "file", "row_index"))
+    return I.normalize_struct_members(snapshot_rows, ("dataset_id", "snapshot_id", "file", "row_index"))
 
 
 def snapshot_payloads(snapshot_rows: DataFrame, size: int = B.BATCH_SIZE) -> DataFrame:
@@ -50,7 +49,7 @@ def snapshot_payloads(snapshot_rows: DataFrame, size: int = B.BATCH_SIZE) -> Dat
 
 def file_member_counts(delivery_lines: DataFrame) -> DataFrame:
     """Per (revision, file) present: n_lines, n_dropped, n_members, n_empty_members."""
-    parsed = jsonl.parse_lines(spread(delivery_lines.select("revision", "file", "line_no", "line")))
+    parsed = jsonl.parse_lines(delivery_lines.select("revision", "file", "line_no", "line"))
     members = I.normalize_members(parsed, layout="legacy", lineage=("revision", "file", "parsed"))
     kept = F.col("parsed").isNotNull()
     return (members.groupBy(*LINE_KEYS).agg(

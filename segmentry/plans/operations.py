@@ -90,13 +90,15 @@ def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections:
 
     Round k sends the files still failing retryably after round k-1; it stops
     when none remain or after ``rounds`` rounds. Each round's attempts are
-    written as a table (which cuts the lineage between rounds). Returns one
+    written as a table (which cuts the lineage between rounds). A file whose jobs
+    all have a failure reason has no audience and is not sent. Returns one
     row per retried file: revision, file, snapshot_id, rounds, outcome.
     """
     spark = queue_jobs.sparkSession
     run_dir = run_dir or new_run_dir(spark, "retry")
     context = LG.job_context(queue_jobs, commands, connections, settings, profiles) \
-        .select("revision", "file", "audience_id", "failure_reason").distinct()
+        .groupBy("revision", "file").agg(
+            F.max(F.when(F.col("failure_reason").isNull(), F.col("audience_id"))).alias("audience_id"))
     pending = retryable_failures(queue_jobs)
     pending.write.parquet(f"{run_dir}/round-0")
     pending = spark.read.parquet(f"{run_dir}/round-0")
@@ -119,7 +121,7 @@ def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections:
         receipts = D.deliver_batches(payloads, destination, f"{run_dir}/receipts-{k}")
         outcome = D.file_outcomes(payloads, receipts)
         errors = (receipts.where(~F.col("ok")).groupBy("revision", "file")
-                  .agg(F.min("error").alias("error")))
+                  .agg(F.min_by("error", "batch_no").alias("error")))
         attempt = (pending.join(outcome, ["revision", "file"], "left")
                    .join(errors, ["revision", "file"], "left")
                    .select("revision", "file", "snapshot_id", F.lit(k).alias("round"),

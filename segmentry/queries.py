@@ -25,8 +25,8 @@ from segmentry.plans import intake as IN
 from segmentry.plans import members as M
 from segmentry.plans import operations as OPS
 from segmentry.plans import steps as ST
-from segmentry.session import local_path, new_run_dir
-from segmentry.sinks.destinations import AcceptingDestination, FileDestination
+from segmentry.session import new_run_dir
+from segmentry.sinks.destinations import AcceptingDestination
 from segmentry.sources import events as EV
 from segmentry.sources import jsonl
 from segmentry.sources import parquet as PQ
@@ -431,34 +431,29 @@ def orphan_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole jobs
 
 
-def _uploads(spark: SparkSession):
+def _uploads() -> AcceptingDestination:
     """The destination of the registered delivery jobs.
 
-    With a checkpoint root on a local or mounted file system, payload files
-    are written under a new run folder there; otherwise the job's payload
-    table (partitioned by audience) is the upload and every batch is accepted.
+    The payload table that a job writes to shared storage, partitioned by
+    audience, is the upload; every batch is accepted and has its receipt.
     """
-    root = new_run_dir(spark, "uploads")
-    if "://" in root and not root.startswith("file:"):
-        return AcceptingDestination()
-    return FileDestination(local_path(root))
+    return AcceptingDestination()
 
 
 def subscription_file_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the subscription delivery job; return its upload batches.
 
-    Payloads go to a file destination under the checkpoint root; the run
-    folder also holds dropped-line counts, receipts and the next ledger.
+    The run folder under the checkpoint root holds the payloads, dropped-line counts, receipts and the next ledger.
     """
     t = Tables(spark, tables_dir)
-    return D.run_subscription_delivery(t.delivery_lines, t.commands, t.audience_settings, _uploads(spark))
+    return D.run_subscription_delivery(t.delivery_lines, t.commands, t.audience_settings, _uploads())
 
 
 def snapshot_file_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the snapshot delivery job for the queued snapshot jobs; return its batches."""
     t = Tables(spark, tables_dir)
     jobs = LG.job_context(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles)
-    return D.run_snapshot_delivery(t.snapshot_rows, jobs, t.commands, _uploads(spark))
+    return D.run_snapshot_delivery(t.snapshot_rows, jobs, t.commands, _uploads())
 
 
 def deliver_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,7 +464,7 @@ def deliver_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         R.revision_audiences(t.commands, t.audience_settings), "revision", "left")
     payloads.write.parquet(f"{spark_dir}/payloads")
     written = spark.read.parquet(f"{spark_dir}/payloads")
-    receipts = D.deliver_batches(written, _uploads(spark), f"{spark_dir}/receipts")
+    receipts = D.deliver_batches(written, _uploads(), f"{spark_dir}/receipts")
     sent = receipts.where("ok").groupBy("revision", "file").agg(F.count_distinct("batch_no").alias("n_sent"))
     per_file = written.groupBy("revision", "file").agg(F.count(F.lit(1)).alias("n_batches"))
     outcome = D.file_outcomes(written, receipts)
@@ -503,7 +498,7 @@ def retry_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redeliver files whose last failure is retryable, for up to five rounds."""
     t = Tables(spark, tables_dir)
     return OPS.retry_until_settled(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles,
-                                   t.delivery_lines, t.snapshot_rows, _uploads(spark))
+                                   t.delivery_lines, t.snapshot_rows, _uploads())
 
 
 # ---------------------------------------------------------------- streams
@@ -542,7 +537,7 @@ def delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                              delivery_lines=t.delivery_lines, snapshot_rows=t.snapshot_rows)
     events = SW.read_event_stream(spark, stream_path(tables_dir, "delivery_events"))
     SW.start_worker(events, tables, f"{run}/out", f"{run}/checkpoint", ledger_time(spark, tables_dir),
-                    destination=_uploads(spark))
+                    destination=_uploads())
     return SW.planned_jobs(spark, f"{run}/out")
 
 

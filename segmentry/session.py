@@ -77,8 +77,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new path under the checkpoint root; whoever writes there creates the folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """A ``file:`` URI or plain path as a path Python can open."""
-    return path[len("file:"):] if path.startswith("file:") else path

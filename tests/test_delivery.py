@@ -53,12 +53,12 @@ def inputs(spark):
     # revision 2 has one file but no stored audience setting.
     lines = ([(1, "big.jsonl", i, '{"data": {"hl7_gender": {"gender": "male"}}}') for i in range(1, 25001)]
              + [(1, "small.jsonl", i, '{"data": {"iso_3166_1_country": "US"}}') for i in range(1, 4)]
-             + [(2, "other.jsonl", 1, "{}")])
+             + [(2, "other.jsonl", 1, "{}"), (1, "junk.jsonl", 1, "not a record")])
     lines_df = spark.createDataFrame(lines, "revision bigint, file string, line_no bigint, line string")
     status = lambda files: json.dumps({"type": "processing_files", "files": {f: "pending" for f in files}})
     now = "2026-03-02 00:00:00"
     commands = spark.createDataFrame(
-        [(1, "{}", "profile_p:subscription_s1", status(["big.jsonl", "small.jsonl", "unlisted.jsonl"]), now, now),
+        [(1, "{}", "profile_p:subscription_s1", status(["big.jsonl", "small.jsonl", "unlisted.jsonl", "junk.jsonl"]), now, now),
          (2, "{}", "profile_p:subscription_s2", status(["other.jsonl"]), now, now)],
         "event_revision bigint, payload string, settings_id string, status string, created_at string, "
         "updated_at string").withColumn("created_at", F.col("created_at").cast("timestamp")) \
@@ -85,10 +85,12 @@ def test_outcomes_retries_and_resume(spark):
         (1, "big.jsonl", 0, 10000), (1, "big.jsonl", 1, 10000), (1, "big.jsonl", 2, 5000),
         (1, "small.jsonl", 0, 3), (2, "other.jsonl", 0, 1)]
     assert ledger(spark, run_dir) == {(1, "big.jsonl"): "failed", (1, "small.jsonl"): "delivered",
+                                      (1, "junk.jsonl"): "delivered",
                                       (1, "unlisted.jsonl"): "pending", (2, "other.jsonl"): "failed"}
     made = calls(f"{scratch}/calls")
     assert made["1-small.jsonl-0"] == 2            # one retry after a retryable error
     assert made["1-big.jsonl-1"] == 1              # fatal: no retry
+    assert made["1-big.jsonl-2"] == 1              # a failure keeps no later batch back
     assert "2-other.jsonl-0" not in made           # no audience: never sent
 
     # Resume the same run with a healthy destination: only the failed batch goes again.
