@@ -47,10 +47,10 @@ def bit_sums(words: np.ndarray) -> np.ndarray:
 
 
 def window_size(words: int) -> int:
-    """The largest of a series of sizes (each a quarter larger) below the item's own."""
+    """The largest of a series of sizes (each half as large again) below the item's own."""
     size = 1
-    while max(size + 1, size * 5 // 4) < max(words, 2):
-        size = max(size + 1, size * 5 // 4)
+    while max(size + 1, size * 3 // 2) < max(words, 2):
+        size = max(size + 1, size * 3 // 2)
     return size
 
 
