@@ -4,6 +4,7 @@ The code lengths come from the id counts of the whole corpus, limited to 16 bits
 by package-merge, so that one table of 65,536 entries decodes any code in one
 look-up. The files are a folder in shared storage:
 
+* ``ids``: the ids of each document as they come from the tokenizer;
 * ``codes``: token id and code length; canonical order gives the codes back;
 * ``blocks``: rows of ``part`` and ``block`` (their order is the corpus order),
   ``start`` (ids before the block within its part), ``doc_ids``,
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,18 +81,22 @@ class Code:
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """Checkpoints (unsigned 64-bit bit offsets) and the bits."""
-        offsets, kept, bits, carried = [], [], np.zeros(0, np.uint8), 0
+        offsets, kept, first, written = [], [], 0.0, 0
         for at in range(0, len(ids), 1 << 16):
-            part = ids[at:at + (1 << 16)].astype(np.int64)
+            part = ids[at:at + (1 << 16)]
             length = self.length_of[part]
-            ends = np.cumsum(length)
-            offsets.append((carried + ends - length)[::EVERY])
-            shift = np.repeat(ends, length) - np.arange(ends[-1]) - 1
-            bits = np.concatenate((bits, (np.repeat(self.code_of[part], length) >> shift & 1).astype(np.uint8)))
-            whole = len(bits) & ~7
-            kept.append(np.packbits(bits[:whole]).tobytes())
-            bits, carried = bits[whole:], carried + int(ends[-1])
-        kept.append(np.packbits(bits).tobytes())
+            ends = (written & 7) + np.cumsum(length)
+            begins = ends - length
+            offsets.append((written - (written & 7) + begins)[::EVERY])
+            # a code touches three bytes at most; codes share no bit, so sums put them together
+            byte, bits = begins >> 3, self.code_of[part] << (24 - (begins & 7) - length)
+            size = int(ends[-1] + 7 >> 3)
+            out = sum(np.bincount(byte + k, bits >> (16 - 8 * k) & 255, size)[:size] for k in range(3))
+            out[0] += first
+            written += int(ends[-1]) - (written & 7)
+            whole = size if at + (1 << 16) >= len(ids) or not written & 7 else size - 1
+            first = out[-1] if whole < size else 0.0
+            kept.append(out[:whole].astype(np.uint8).tobytes())
         return np.concatenate(offsets or [np.zeros(0)]).astype("<u8").tobytes(), b"".join(kept)
 
     def decode(self, checkpoints: bytes, bits: bytes, count: int) -> np.ndarray:
@@ -106,31 +112,58 @@ class Code:
         return out.T.reshape(-1)[:count]
 
 
-def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """How often each token id occurs in all texts, end ids included (id, n)."""
+def id_type(tokenizer: str) -> np.dtype:
+    """The smallest little-endian integer type for all ids of a tokenizer."""
+    return np.dtype("<u2" if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+
+
+def write_ids(documents: DataFrame, tokenizer: str, kind: np.dtype, folder: str) -> None:
+    """Write doc_id and ids (integers of ``kind``, end id included) of all texts to the new ``folder``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in slices(batches):
-            found = np.bincount(encoder(tokenizer).encode(batch.column("text"))[0])
+            ids, starts = encoder(tokenizer).encode(batch.column("text"))
+            places = pa.py_buffer((starts * kind.itemsize).astype(np.int64))
+            texts = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, places, pa.py_buffer(ids.astype(kind).tobytes())])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts.cast(pa.binary())], names=["doc_id", "ids"])
+
+    documents.mapInArrow(run, "doc_id long, ids binary").write.option("compression", "zstd").parquet(folder)
+
+
+def token_counts(ids: DataFrame, kind: np.dtype) -> DataFrame:
+    """How often each token id occurs in all documents (id, n)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in slices(batches, "ids"):
+            found = np.bincount(_flat(batch.column("ids"), kind)[0])
             size = max(len(total), len(found))
             total = np.pad(total, (0, size - len(total))) + np.pad(found, (0, size - len(found)))
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
-    return documents.select("text").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return ids.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def _flat(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column in a row, and where each document's start."""
+    sizes = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // kind.itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), kind), np.concatenate(([0], np.cumsum(sizes)))
 
 
 def write_corpus(documents: DataFrame, tokenizer: str, folder: str) -> None:
     """Write the ids of all ``documents`` to the new ``folder``, ascending by doc_id.
 
-    Rows with equal ids follow each other by text, null ids come first; a null
-    text counts as empty and has its end id only. Other columns are ignored.
+    Texts are tokenized once, into the table ``ids`` of the folder; the counts and
+    the coded blocks are made from it. Rows with equal doc_id follow each other by
+    their ids, null doc_id comes first; a null text counts as empty and has its end
+    id only. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    documents = documents.selectExpr("cast(doc_id as long) as doc_id", "text")
+    spark, kind = documents.sparkSession, id_type(tokenizer)
+    write_ids(documents.selectExpr("cast(doc_id as long) as doc_id", "text"), tokenizer, kind, f"{folder}/ids")
+    found = spark.read.parquet(f"{folder}/ids")
     # one row for each id of the vocabulary, whatever the size of the corpus
-    counts = np.array([tuple(r) for r in token_counts(documents, tokenizer).collect()], np.int64).reshape(-1, 2)
+    counts = np.array([tuple(r) for r in token_counts(found, kind).collect()], np.int64).reshape(-1, 2)
     counts = counts[np.argsort(counts[:, 0])]
     lengths = code_lengths(counts[:, 1])
     spark.createDataFrame([(int(i), int(n)) for i, n in zip(counts[:, 0], lengths, strict=True)],
@@ -138,8 +171,8 @@ def write_corpus(documents: DataFrame, tokenizer: str, folder: str) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part, block, before = Code(counts[:, 0], lengths), TaskContext.get().partitionId(), 0, 0
-        for batch in slices(batches):
-            ids, starts = encoder(tokenizer).encode(batch.column("text"))
+        for batch in slices(batches, "ids"):
+            ids, starts = _flat(batch.column("ids"), kind)
             names, first = batch.column("doc_id"), 0
             while first < batch.num_rows:
                 last = max(first + 1, int(np.searchsorted(starts, starts[first] + BLOCK_TOKENS, side="right")) - 1)
@@ -149,7 +182,7 @@ def write_corpus(documents: DataFrame, tokenizer: str, folder: str) -> None:
                 yield pa.RecordBatch.from_pylist([row], schema=_BLOCKS)
                 before, block, first = before + int(starts[last] - starts[first]), block + 1, last
 
-    ordered = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = found.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     ordered.mapInArrow(run, BLOCKS).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
