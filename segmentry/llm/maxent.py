@@ -59,7 +59,8 @@ class Tokens:
     def of(cls, texts: pa.Array) -> "Tokens":
         found = split_words(texts, "ascii")
         n, count = len(found.starts) - 1, len(found.vocabulary)
-        tails = word_hashes(pc.utf8_slice_codeunits(found.vocabulary, -2)) % np.uint64(TAILS)
+        ends = pc.utf8_slice_codeunits(found.vocabulary, -2).dictionary_encode()
+        tails = word_hashes(ends.dictionary)[ends.indices.to_numpy(zero_copy_only=False)] % np.uint64(TAILS)
         codes = np.full(len(found.codes) + n, count, np.int64)
         codes[np.arange(len(found.codes)) + found.owners()] = found.codes
         return cls(np.append(word_hashes(found.vocabulary), END), np.append(tails, np.uint64(0)).astype(np.int64), codes, found.starts + np.arange(n + 1))
@@ -187,12 +188,16 @@ class Model:
             part = rows[:, at:at + BATCH]
             error = -self.chances(part)
             error[np.arange(error.shape[0]), label[at:at + BATCH]] += 1
+            summed, across = error.ravel().astype(np.float64), np.arange(CLASSES)
             for row in part:
-                own, at_own = np.unique(row, return_inverse=True)
-                cells = (at_own[:, None] * CLASSES + np.arange(CLASSES)).ravel()
-                step = np.bincount(cells, error.ravel(), len(own) * CLASSES).reshape(-1, CLASSES).astype(np.float32)
-                seen[own] += step * step
-                self.weights[own] += STEP * step / np.sqrt(seen[own] + 1)
+                order = np.argsort(row, kind="stable")
+                new = np.diff(row[order], prepend=row[order[0]] ^ 1) != 0
+                own, cell = row[order[new]], np.empty(len(row), np.int64)
+                cell[order] = (np.cumsum(new) - 1) * CLASSES
+                step = np.bincount((cell[:, None] + across).ravel(), summed, len(own) * CLASSES).astype(np.float32).reshape(-1, CLASSES)
+                total = seen[own] + step * step
+                seen[own] = total
+                self.weights[own] += STEP * step / np.sqrt(total + 1)
 
 
 def train(documents: DataFrame, folder: str) -> Model:

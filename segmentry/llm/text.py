@@ -76,8 +76,12 @@ def split_words(texts: pa.Array, lower: str = "") -> Words:
 
 def word_hashes(vocabulary: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w) for w in vocabulary.cast(pa.binary()).to_pylist()), np.uint64, len(vocabulary))
+    if not len(vocabulary):
+        return np.zeros(0, np.uint64)
+    words, digest = vocabulary.cast(pa.binary()), xxhash.xxh3_64_intdigest
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].tolist()
+    data = (words.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    return np.fromiter((digest(data[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)), np.uint64, len(words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
