@@ -72,6 +72,36 @@ def upsert_commands(commands: DataFrame, changes: DataFrame, now) -> DataFrame:
         F.when(changed, t).otherwise(F.col("_c_updated")).alias("updated_at"))
 
 
+def merge_commands(commands: DataFrame, changes: DataFrame, now) -> DataFrame:
+    """The next ledger in the columns of the ledger table, by the rules of :func:`upsert_commands`.
+
+    ``changes`` also has the event text as ``payload``; a stored one stays.
+    """
+    t = F.lit(now).cast("timestamp")
+    new = changes.select("event_revision", F.col("settings_id").alias("_settings"), F.col("payload").alias("_payload"),
+                         status_json(F.lit(PROCESSING_FILES), F.col("files")).alias("_status"))
+    return commands.join(new, "event_revision", "full_outer").select(
+        "event_revision", F.coalesce("payload", "_payload").alias("payload"),
+        F.coalesce("settings_id", "_settings").alias("settings_id"), F.coalesce("_status", "status").alias("status"),
+        F.coalesce("created_at", t).alias("created_at"),
+        F.when(F.col("_status").isNotNull(), t).otherwise(F.col("updated_at")).alias("updated_at"))
+
+
+def queue_rows(jobs: DataFrame, after_id: int = 0, replay: bool = False) -> DataFrame:
+    """Waiting jobs in the columns of the queue table, with ids above ``after_id``.
+
+    ``jobs`` (revision, file, snapshot_id) should be a written table, so that a
+    task that runs again gives the same ids. No task sees more than its own rows.
+    """
+    kind = [F.lit("file").alias("type")] if replay else []
+    return jobs.select(
+        (F.lit(after_id + 1) + F.monotonically_increasing_id()).alias("id"),
+        F.to_json(F.struct(*kind, F.col("revision").alias("event_revision"), "file", "snapshot_id")).alias("payload"),
+        F.current_timestamp().alias("enqueued_at"), F.lit(None).cast("timestamp").alias("started_at"),
+        F.lit(None).cast("timestamp").alias("finished_at"), F.lit(None).cast("string").alias("outcome"),
+        F.lit(None).cast("string").alias("error"), F.lit(None).cast("int").alias("batches_sent"))
+
+
 def upsert_settings(settings: DataFrame, changes: DataFrame, now) -> DataFrame:
     """Next settings table: insert by id; on conflict replace audience_id, updated_at.
 

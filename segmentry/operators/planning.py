@@ -103,13 +103,14 @@ def planned_events(events: DataFrame, connections: DataFrame) -> DataFrame:
     connection kinds), settings_id and the decoded quick settings that apply
     (the event's for subscriptions, the connection's otherwise).
     """
-    attached = attach_connections(events, connections).where("matched")
-    conn_part = attached.select("revision", F.col("profile_id").alias("_c_profile"),
-                                F.col("dataset_id").alias("_c_dataset"), F.col("quick_settings").alias("_c_qs"))
+    conn = connections.select(F.lower("connection_id").alias("_cid"), F.col("profile_id").alias("_c_profile"),
+                              F.col("dataset_id").alias("_c_dataset"), F.col("quick_settings").alias("_c_qs"))
     ev = events.where(F.col("kind").isin("subscription", "snapshot", "connection"))
-    joined = ev.join(conn_part, "revision", "left")
+    # events without a connection get keys of their own, so that they do not meet in one task
+    key = F.coalesce(F.lower("connection_id"), F.concat(F.lit("revision "), F.col("revision").cast("string")))
+    joined = ev.withColumn("_key", key).join(conn, F.col("_key") == F.col("_cid"), "left")
     is_sub = F.col("kind") == "subscription"
-    kept = joined.where(is_sub | F.col("_c_profile").isNotNull())
+    kept = joined.where(is_sub | F.col("_cid").isNotNull())
     profile = F.when(is_sub, F.col("profile_id")).otherwise(F.col("_c_profile"))
     staged = kept.select(
         "revision", "kind", "event_ts", "subscription_id", "connection_id", "snapshot_id",

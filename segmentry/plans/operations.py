@@ -6,7 +6,7 @@ what it wrote, read back, so later steps never recompute its inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators import backlog as BL
@@ -57,16 +57,7 @@ def replay_to_queue(commands: DataFrame, queue_jobs: DataFrame, requests: DataFr
     jobs.write.parquet(f"{run_dir}/replayed")
     written = spark.read.parquet(f"{run_dir}/replayed")
     last_id = queue_jobs.agg(F.max("id").alias("m")).first()["m"] or 0
-    payload = F.to_json(F.struct(F.lit("file").alias("type"), F.col("revision").alias("event_revision"),
-                                 "file", "snapshot_id"))
-    # Replays are operator-sized request lists, so one ordered numbering is fine.
-    order = Window.orderBy("revision", "file")
-    appended = written.select(
-        (F.lit(last_id) + F.row_number().over(order)).cast("bigint").alias("id"),
-        payload.alias("payload"), F.current_timestamp().alias("enqueued_at"),
-        F.lit(None).cast("timestamp").alias("started_at"), F.lit(None).cast("timestamp").alias("finished_at"),
-        F.lit(None).cast("string").alias("outcome"), F.lit(None).cast("string").alias("error"),
-        F.lit(None).cast("int").alias("batches_sent"))
+    appended = LG.queue_rows(written, last_id, replay=True)
     appended.write.mode("append").parquet(f"{run_dir}/queue_append")
     return written.select("revision", "file", "snapshot_id")
 
@@ -115,9 +106,9 @@ def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections:
         snap_rows = snapshot_rows.join(snap.select("snapshot_id", "file").distinct(), ["snapshot_id", "file"],
                                        "left_semi")
         snap_pay = M.snapshot_payloads(snap_rows).join(
-            snap.select("revision", "snapshot_id", "file", "audience_id"), ["snapshot_id", "file"]).drop("snapshot_id")
-        payloads = sub_pay.select("revision", "file", "batch_no", "audience_id", "schema", "data") \
-            .unionByName(snap_pay.select("revision", "file", "batch_no", "audience_id", "schema", "data"))
+            snap.select("revision", "snapshot_id", "file", "audience_id"), ["snapshot_id", "file"])
+        payloads = sub_pay.select("revision", F.lit(None).cast("bigint").alias("snapshot_id"), "file", "batch_no", "audience_id", "schema", "data") \
+            .unionByName(snap_pay.select("revision", "snapshot_id", "file", "batch_no", "audience_id", "schema", "data"))
         receipts = D.deliver_batches(payloads, destination, f"{run_dir}/receipts-{k}")
         outcome = D.file_outcomes(payloads, receipts)
         errors = (receipts.where(~F.col("ok")).groupBy("revision", "file")

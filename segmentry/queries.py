@@ -351,6 +351,24 @@ def exact_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.exact_distinct_counts(M.subscription_members(t.delivery_lines), t.commands, t.audience_settings)
 
 
+def audience_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people of each delivery are new to its audience."""
+    t = Tables(spark, tables_dir)
+    return R.audience_growth(M.subscription_members(t.delivery_lines), t.commands, t.audience_settings)
+
+
+def delivery_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every announced file from its event to its upload."""
+    t, planned = Tables(spark, tables_dir), _planned(spark, tables_dir)
+    return R.delivery_trace(planned, P.plan_jobs(planned, t.file_listings), t.commands, t.queue_jobs)
+
+
+def rebuild_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild ledger and queue from the event log; the backlog per subscription and connection."""
+    t = Tables(spark, tables_dir)
+    return IN.rebuild_backlog(t.delivery_events, t.file_listings, t.connections)
+
+
 def audience_reach_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return R.audience_reach_estimate(M.subscription_members(t.delivery_lines), t.commands, t.audience_settings)
@@ -477,7 +495,8 @@ def event_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the intake job; return the planned jobs it appended to the queue."""
     t = Tables(spark, tables_dir)
     result = IN.run_event_intake(t.delivery_events, t.file_listings, t.connections, t.profiles,
-                                 t.audience_settings, t.ad_accounts, t.commands, ledger_time(spark, tables_dir))
+                                 t.audience_settings, t.ad_accounts, t.commands, ledger_time(spark, tables_dir),
+                                 queue_jobs=t.queue_jobs)
     return result.jobs
 
 

@@ -16,7 +16,7 @@ row per revision with its earliest receipt time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions import json as J
@@ -71,19 +71,22 @@ def _classified(events: DataFrame) -> DataFrame:
     return staged.select("*", event_ts.alias("event_ts"), reason.alias("reason"))
 
 
-def decode_events(events: DataFrame) -> DataFrame:
-    """One typed row per revision that has at least one decodable row.
+EVENT_COLUMNS = ["revision", "kind", "event_ts", "received_at", "profile_id", "subscription_id", "transaction_batch_id",
+                 "connection_id", "snapshot_id", "dataset_id", "quick_settings"]
 
-    Columns: revision, kind, event_ts, received_at (earliest receipt of the
-    revision), profile_id, subscription_id, transaction_batch_id,
-    connection_id, snapshot_id, dataset_id, quick_settings (compact JSON).
+
+def events_with_payload(events: DataFrame) -> DataFrame:
+    """Decoded events with ``payload``, the event text as the ledger stores it (ids in lower case).
+
+    Of differing decodable bodies of a revision the one received first counts,
+    of those received together the least text.
     """
-    rows = _classified(events)
-    first_seen = events.groupBy("revision").agg(F.min("received_at").alias("received_at"))
-    good = J.keep_where(rows, F.col("reason").isNull())
     is_sub = F.col("kind") == "subscription"
-    typed = good.select(
-        "revision", "kind", "event_ts", F.col("received_at").alias("_row_received"),
+    payload = F.col("body")
+    for name in ("_profile", "_subscription", "_batch", "_connection"):
+        payload = F.replace(payload, F.coalesce(F.col(name), F.lit("")), F.coalesce(lower_uuid(F.col(name)), F.lit("")))
+    event = F.struct(
+        "kind", "event_ts",
         F.when(is_sub, lower_uuid(F.col("_profile"))).alias("profile_id"),
         F.when(is_sub, lower_uuid(F.col("_subscription"))).alias("subscription_id"),
         F.when(is_sub, lower_uuid(F.col("_batch"))).alias("transaction_batch_id"),
@@ -91,16 +94,23 @@ def decode_events(events: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "snapshot", F.col("_snapshot")).alias("snapshot_id"),
         F.when(F.col("kind") == "snapshot", F.col("_dataset")).alias("dataset_id"),
         F.when(F.col("_qs_kind") != "VOID", F.col("_qs")).alias("quick_settings"),
-    )
-    # Copies of a revision carry the same body: collapse equal decoded rows
-    # with a hash aggregate, then keep the earliest received per revision.
-    fields = [c for c in typed.columns if c != "_row_received"]
-    distinct = typed.groupBy(*fields).agg(F.min("_row_received").alias("_first"))
-    w = Window.partitionBy("revision").orderBy(F.col("_first"), F.col("kind"))
-    one = distinct.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-    return (one.join(first_seen, "revision", "left")
-            .select("revision", "kind", "event_ts", "received_at", "profile_id", "subscription_id",
-                    "transaction_batch_id", "connection_id", "snapshot_id", "dataset_id", "quick_settings"))
+        payload.alias("payload"))
+    rows = _classified(events).select("revision", "received_at", event.alias("_event"),
+                                      F.when(F.col("reason").isNull(), F.struct("received_at", "body")).alias("_order"))
+    first = rows.groupBy("revision").agg(F.min("received_at").alias("received_at"),
+                                         F.min_by("_event", "_order").alias("_event"))
+    return first.where(F.col("_event").isNotNull()).select("revision", "received_at", "_event.*") \
+        .select(*EVENT_COLUMNS, "payload")
+
+
+def decode_events(events: DataFrame) -> DataFrame:
+    """One typed row per revision that has at least one decodable row.
+
+    Columns: revision, kind, event_ts, received_at (earliest receipt of the
+    revision), profile_id, subscription_id, transaction_batch_id,
+    connection_id, snapshot_id, dataset_id, quick_settings (compact JSON).
+    """
+    return events_with_payload(events).select(*EVENT_COLUMNS)
 
 
 def event_rejects(events: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from segmentry.operators import planning as P
 from segmentry.operators.reports import revision_audiences
 from segmentry.plans import delivery as D
 from segmentry.plans import members as M
-from segmentry.plans.intake import JOB_COLUMNS
+from segmentry.plans.intake import JOB_COLUMNS, commands_of
 from segmentry.session import ensure_conf
 from segmentry.sources import events as EV
 
@@ -97,13 +97,12 @@ def micro_batch_handler(tables: WorkerTables, out_dir: str, now, stage: str = "p
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"{BATCH_PREFIX}{batch_id}.{uuid.uuid4().hex[:12]}"
-        decoded = EV.decode_events(batch)
+        decoded = EV.events_with_payload(batch)
         seen = _committed(spark, f"{out_dir}/handled", batch_id)
         if seen is not None:
             decoded = decoded.join(seen.select("revision"), "revision", "left_anti")
-        decoded.select("revision").write.parquet(f"{out_dir}/handled/{tag}")
-        handled = spark.read.parquet(f"{out_dir}/handled/{tag}")
-        decoded = decoded.join(handled, "revision", "left_semi")
+        decoded.write.parquet(f"{out_dir}/handled/{tag}")
+        decoded = spark.read.parquet(f"{out_dir}/handled/{tag}")
         planned = P.planned_events(decoded, tables.connections)
         jobs = P.plan_jobs(planned, tables.listings).select(*JOB_COLUMNS)
         jobs.write.parquet(f"{out_dir}/jobs/{tag}")
@@ -112,15 +111,8 @@ def micro_batch_handler(tables: WorkerTables, out_dir: str, now, stage: str = "p
         commands = _latest_before(spark, f"{out_dir}/commands", batch_id) or tables.commands
         commands = commands.select(*tables.commands.columns)
         settings = _latest_before(spark, f"{out_dir}/settings", batch_id) or tables.settings
-        manifest = P.command_manifest(planned, written)
-        next_commands = LG.upsert_commands(commands, manifest, now).select(
-            "event_revision", F.lit(None).cast("string").alias("payload"), "settings_id",
-            LG.status_json(F.col("status_type"), F.col("files")).alias("status"), "created_at", "updated_at")
-        # Keep stored payloads for commands that existed before.
-        next_commands = next_commands.drop("payload").join(
-            commands.select("event_revision", "payload"), "event_revision", "left") \
-            .select(*tables.commands.columns)
-        next_commands.write.parquet(f"{out_dir}/commands/{tag}")
+        LG.merge_commands(commands, commands_of(planned, written, decoded), now) \
+            .select(*tables.commands.columns).write.parquet(f"{out_dir}/commands/{tag}")
         resolved = P.resolve_audiences(planned, tables.profiles, settings, tables.ad_accounts)
         changes = (resolved.where((F.col("status") == "ok") & F.col("source").isin("profile", "quick_settings"))
                    .select(F.col("settings_id").alias("id"), "audience_id", "first_revision"))
