@@ -56,13 +56,15 @@ def split_words(texts: pa.Array, lower: str = "") -> Words:
     ``lower`` is "ascii" (A-Z only), "full" (all letters) or "" (as written).
     """
     texts = pc.fill_null(texts, "")
+    if lower == "ascii":
+        texts = pc.ascii_lower(texts)
     parts = pc.ascii_split_whitespace(texts)
     lengths = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
     encoded = parts.flatten().dictionary_encode()
     codes, vocabulary = encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary
     starts = np.concatenate(([0], np.cumsum(lengths)))
-    if lower:
-        lowered = (pc.ascii_lower if lower == "ascii" else pc.utf8_lower)(vocabulary).dictionary_encode()
+    if lower == "full":
+        lowered = pc.utf8_lower(vocabulary).dictionary_encode()
         codes, vocabulary = lowered.indices.to_numpy(zero_copy_only=False)[codes], lowered.dictionary
     blank = pc.index(vocabulary, pa.scalar("", vocabulary.type)).as_py() if len(vocabulary) else -1
     if blank >= 0:
