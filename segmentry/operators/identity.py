@@ -32,12 +32,16 @@ def unwrap_envelope(line: Column, parsed: Column, layout: str = "legacy") -> Col
     """Compact JSON of the person record of a parsed line, by layout.
 
     Legacy: the object under top-level ``data`` (null for anything else).
-    Dataset: the line itself. Key order is kept as written.
+    Dataset: the line itself. Key order is kept as written, but for records
+    whose text form would change a value.
     """
     root = _root(layout)
     if layout == "dataset":
         return J.compact_at(line, parsed, root)
-    return F.when(J.is_object(parsed, root), J.compact_at(line, parsed, root))
+    written, value = J.compact_at(line, parsed, root), F.to_json(J.sub(parsed, root))
+    # the text form takes the first of repeated keys and shortens long numbers; the parsed value is right
+    same = F.to_json(F.try_parse_json(written)) == value
+    return F.when(J.is_object(parsed, root), F.when(same, written).otherwise(value))
 
 
 class JsonRecord:

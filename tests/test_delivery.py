@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from segmentry.operators import ledger as LG
 from segmentry.plans import delivery as D
+from segmentry.plans import operations as OPS
 
 
 class RecordingDestination:
@@ -126,3 +127,34 @@ def test_upserts_are_idempotent(spark):
     kept = {r.id: r for r in s1.collect()}
     assert kept["profile_p:subscription_s1"].audience_id == "aud9"
     assert str(kept["profile_p:subscription_s1"].created_at).startswith("2026-03-02")
+
+
+class BusyDestination:
+    """Refuses every batch with a retryable error, or none."""
+
+    def __init__(self, busy: bool):
+        self.busy = busy
+
+    def send(self, audience_id: str, payload: str, key: str = "") -> str | None:
+        # Made-up destination error reply for the test.
+        return json.dumps({"error": {"code": 17, "message": "User request limit reached"}}) if self.busy else None
+
+
+def test_retries_take_the_same_rounds_at_every_file_size(spark):
+    lines, commands, settings = inputs(spark)
+    event = json.dumps({"payload_type": "PerformDelivery", "payload": {"profileId": "p", "subscriptionId": "s1"}})
+    error = BusyDestination(True).send("", "")
+    jobs = spark.createDataFrame(
+        [(i, json.dumps({"event_revision": 1, "file": f}), "2026-03-02", "2026-03-02", "2026-03-02", "failed", error, 0)
+         for i, f in enumerate(["big.jsonl", "small.jsonl"])],
+        "id bigint, payload string, enqueued_at string, started_at string, finished_at string, outcome string, error string, batches_sent int")
+    for name in ("enqueued_at", "started_at", "finished_at"):
+        jobs = jobs.withColumn(name, F.to_timestamp(name))
+    connections = spark.createDataFrame([], "connection_id string, profile_id string, dataset_id bigint, quick_settings string")
+    snapshots = spark.createDataFrame([], "dataset_id bigint, snapshot_id bigint, file string, row_index bigint, email string")
+    profiles = spark.createDataFrame([("p",)], "id string")
+    for busy, rounds, outcome in ((True, 5, "failed"), (False, 1, "delivered")):
+        found = OPS.retry_until_settled(jobs, commands.withColumn("payload", F.lit(event)), connections, settings, profiles,
+                                        lines, snapshots, BusyDestination(busy))
+        assert {(r.file, r.rounds, r.outcome) for r in found.collect()} == {
+            ("big.jsonl", rounds, outcome), ("small.jsonl", rounds, outcome)}

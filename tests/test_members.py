@@ -10,9 +10,12 @@ import pandas as pd
 import pytest
 
 import brute
+from pyspark.sql import functions as F
 from segmentry.operators import batching as B
+from segmentry.operators import identity as I
 from segmentry.plans import members as M
 from segmentry import queries as Q
+from segmentry.sources import jsonl
 
 E1 = "a" * 64
 E2 = "b" * 64
@@ -435,3 +438,11 @@ def test_snapshot_coverage_matches_brute_force(spark, data_root, scale):
     got = {(r.snapshot_id, r.file, r.header): (r.n_members, r.n_present)
            for r in Q.snapshot_field_coverage(spark, str(tables)).collect()}
     assert got == {(s, f, h): (v[0], v[i + 1]) for (s, f), v in cov.items() for i, h in enumerate(brute.HEADERS)}
+
+
+def test_envelope_keeps_last_record_and_long_numbers(spark):
+    # Made-up lines: the data key twice, and a number that a double cannot hold.
+    lines = ['{"data": {"a": 1}, "data": {"a": 2}}', '{"data": {"n": 12345678901234567890.123}}', '{"data": {"b": 1, "a": "x"}}']
+    frame = spark.createDataFrame([(1, "f", i, t) for i, t in enumerate(lines)], "revision bigint, file string, line_no bigint, line string")
+    kept = jsonl.scan_lines(frame).select("line_no", I.unwrap_envelope(F.col("line"), F.col("parsed")).alias("record"))
+    assert dict(map(tuple, kept.collect())) == {0: '{"a":2}', 1: '{"n":12345678901234567890.123}', 2: '{"b":1,"a":"x"}'}
