@@ -114,14 +114,24 @@ def backlog_metrics(queue_jobs: DataFrame, commands: DataFrame, as_of, stage: st
                                 "DeliveryQueueSize", "ConnectionId", "connection_id")))
 
 
+#: Columns that put metric points in order.
+METRIC_ORDER = ("name", "dimension_value")
+
+
 def chunk_metrics(points: DataFrame, per_chunk: int = METRICS_PER_REQUEST) -> DataFrame:
     """Number points by (name, dimension_value nulls first); chunk_no = n div size.
 
-    The point count is bounded by the number of subscriptions and connections,
-    a dimension size, so one ordered window over the points is acceptable.
+    ``points`` is a written table in ranges of that order, numbered by
+    ``range_no``. Points are numbered within their range, after the points of
+    all earlier ones, so that no task sees more than a range.
     """
-    w = Window.orderBy(F.col("name"), F.col("dimension_value").asc_nulls_first())
-    return points.withColumn("chunk_no", F.floor((F.row_number().over(w) - 1) / per_chunk).cast("int"))
+    before = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    starts = points.groupBy("range_no").agg(F.count(F.lit(1)).alias("_n")).select(
+        "range_no", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("range_no").orderBy(*METRIC_ORDER)) - 1
+    return (points.withColumn("_place", place).join(starts, "range_no")
+            .withColumn("chunk_no", F.floor((F.col("_start") + F.col("_place")) / per_chunk).cast("int"))
+            .drop("range_no", "_place", "_start"))
 
 
 def oldest_jobs(queue_jobs: DataFrame, n: int = 10) -> DataFrame:

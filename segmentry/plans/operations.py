@@ -13,7 +13,6 @@ from segmentry.operators import backlog as BL
 from segmentry.operators import ledger as LG
 from segmentry.operators.backlog import parse_jobs
 from segmentry.plans import delivery as D
-from segmentry.plans import members as M
 from segmentry.session import new_run_dir
 
 RETRY_ROUNDS = 5
@@ -29,7 +28,9 @@ def export_metrics(queue_jobs: DataFrame, commands: DataFrame, as_of, stage: str
     """
     spark = queue_jobs.sparkSession
     run_dir = run_dir or new_run_dir(spark, "metrics")
-    points = BL.chunk_metrics(BL.backlog_metrics(queue_jobs, commands, as_of, stage))
+    in_ranges = BL.backlog_metrics(queue_jobs, commands, as_of, stage).repartitionByRange(*BL.METRIC_ORDER)
+    in_ranges.withColumn("range_no", F.spark_partition_id()).write.parquet(f"{run_dir}/points")
+    points = BL.chunk_metrics(spark.read.parquet(f"{run_dir}/points"))
     path = f"{run_dir}/metrics"
     points.repartition("chunk_no").write.partitionBy("chunk_no").parquet(path)
     schema = ("name string, stage string, dimension_name string, dimension_value string, value double, "
@@ -93,22 +94,14 @@ def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections:
     pending = retryable_failures(queue_jobs)
     pending.write.parquet(f"{run_dir}/round-0")
     pending = spark.read.parquet(f"{run_dir}/round-0")
+    D.job_payloads(pending.join(context, ["revision", "file"], "left"), delivery_lines, snapshot_rows) \
+        .write.parquet(f"{run_dir}/payloads")
+    built = spark.read.parquet(f"{run_dir}/payloads")
     attempts_paths = []
     for k in range(1, rounds + 1):
         if pending.isEmpty():
             break
-        targets = pending.join(context, ["revision", "file"], "left")
-        sub = targets.where(F.col("snapshot_id").isNull())
-        snap = targets.where(F.col("snapshot_id").isNotNull())
-        sub_lines = delivery_lines.join(sub.select("revision", "file").distinct(), ["revision", "file"], "left_semi")
-        sub_pay = M.subscription_payloads(sub_lines).join(
-            sub.select("revision", "file", "audience_id"), ["revision", "file"])
-        snap_rows = snapshot_rows.join(snap.select("snapshot_id", "file").distinct(), ["snapshot_id", "file"],
-                                       "left_semi")
-        snap_pay = M.snapshot_payloads(snap_rows).join(
-            snap.select("revision", "snapshot_id", "file", "audience_id"), ["snapshot_id", "file"])
-        payloads = sub_pay.select("revision", F.lit(None).cast("bigint").alias("snapshot_id"), "file", "batch_no", "audience_id", "schema", "data") \
-            .unionByName(snap_pay.select("revision", "snapshot_id", "file", "batch_no", "audience_id", "schema", "data"))
+        payloads = built.join(pending, ["revision", "file"], "left_semi")
         receipts = D.deliver_batches(payloads, destination, f"{run_dir}/receipts-{k}")
         outcome = D.file_outcomes(payloads, receipts)
         errors = (receipts.where(~F.col("ok")).groupBy("revision", "file")

@@ -553,7 +553,8 @@ def delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "worker-stream")
     tables = SW.WorkerTables(listings=t.file_listings, connections=t.connections, commands=t.commands,
                              settings=t.audience_settings, profiles=t.profiles, ad_accounts=t.ad_accounts,
-                             delivery_lines=t.delivery_lines, snapshot_rows=t.snapshot_rows)
+                             delivery_lines=t.delivery_lines, snapshot_rows=t.snapshot_rows,
+                             queue_jobs=t.queue_jobs)
     events = SW.read_event_stream(spark, stream_path(tables_dir, "delivery_events"))
     SW.start_worker(events, tables, f"{run}/out", f"{run}/checkpoint", ledger_time(spark, tables_dir),
                     destination=_uploads())

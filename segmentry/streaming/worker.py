@@ -6,13 +6,16 @@ The event log is read as a file stream in arrival order. Every micro-batch:
    micro-batch (a redelivered event adds no second set of jobs);
 2. plans jobs with the batch planner (file listings and connections are
    static tables joined to the stream);
-3. writes the jobs, the handled revisions, the next ledger and settings
-   versions, each into a new folder named by the micro-batch id and an
-   attempt id; readers take one finished folder per micro-batch, so a
-   micro-batch re-run after a failure is never counted twice and nothing
-   earlier is replaced;
-4. delivers the planned files through the destination (optional);
-5. exports backlog metric points for the micro-batch.
+3. with a destination: has missing audiences created, sends the files of all
+   waiting jobs (subscription, snapshot and backfill) and marks them delivered
+   or failed in the ledger;
+4. writes the next ledger, settings and queue of waiting jobs, and the backlog
+   metric points of that queue.
+
+Every table goes into a new folder named by the micro-batch id and an attempt
+id; readers take one finished folder per micro-batch, so a micro-batch re-run
+after a failure is never counted twice and nothing earlier is replaced. Receipts
+and created audiences are shared by all attempts: what went is not sent again.
 
 Late events are planned like any other: nothing is dropped for lateness.
 Progress lives in the checkpoint folder; a restart continues after the last
@@ -28,11 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from segmentry.operators import backlog as BL
 from segmentry.operators import ledger as LG
 from segmentry.operators import planning as P
-from segmentry.operators.reports import revision_audiences
 from segmentry.plans import delivery as D
-from segmentry.plans import members as M
+from segmentry.plans.audiences import next_settings
 from segmentry.plans.intake import JOB_COLUMNS, commands_of
 from segmentry.session import ensure_conf
 from segmentry.sources import events as EV
@@ -42,7 +45,11 @@ BATCH_PREFIX = "batch="
 
 @dataclass
 class WorkerTables:
-    """Static inputs of the worker (dimension tables and file contents)."""
+    """Static inputs of the worker.
+
+    A destination needs the file contents, ``delivery_lines`` and
+    ``snapshot_rows``. Jobs that wait in ``queue_jobs`` at the start go first.
+    """
     listings: DataFrame
     connections: DataFrame
     commands: DataFrame
@@ -51,6 +58,7 @@ class WorkerTables:
     ad_accounts: DataFrame
     delivery_lines: DataFrame | None = None
     snapshot_rows: DataFrame | None = None
+    queue_jobs: DataFrame | None = None
 
 
 def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -97,54 +105,47 @@ def micro_batch_handler(tables: WorkerTables, out_dir: str, now, stage: str = "p
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"{BATCH_PREFIX}{batch_id}.{uuid.uuid4().hex[:12]}"
+
+        def save(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(f"{out_dir}/{name}/{tag}")
+            return spark.read.parquet(f"{out_dir}/{name}/{tag}")
+
+        def version(name: str, first: DataFrame | None) -> DataFrame | None:
+            latest = _latest_before(spark, f"{out_dir}/{name}", batch_id)
+            return first if latest is None else latest
+
         decoded = EV.events_with_payload(batch)
         seen = _committed(spark, f"{out_dir}/handled", batch_id)
         if seen is not None:
             decoded = decoded.join(seen.select("revision"), "revision", "left_anti")
-        decoded.write.parquet(f"{out_dir}/handled/{tag}")
-        decoded = spark.read.parquet(f"{out_dir}/handled/{tag}")
+        decoded = save(decoded, "handled")
         planned = P.planned_events(decoded, tables.connections)
-        jobs = P.plan_jobs(planned, tables.listings).select(*JOB_COLUMNS)
-        jobs.write.parquet(f"{out_dir}/jobs/{tag}")
-        written = spark.read.parquet(f"{out_dir}/jobs/{tag}")
-
-        commands = _latest_before(spark, f"{out_dir}/commands", batch_id) or tables.commands
-        commands = commands.select(*tables.commands.columns)
-        settings = _latest_before(spark, f"{out_dir}/settings", batch_id) or tables.settings
-        LG.merge_commands(commands, commands_of(planned, written, decoded), now) \
-            .select(*tables.commands.columns).write.parquet(f"{out_dir}/commands/{tag}")
-        resolved = P.resolve_audiences(planned, tables.profiles, settings, tables.ad_accounts)
-        changes = (resolved.where((F.col("status") == "ok") & F.col("source").isin("profile", "quick_settings"))
-                   .select(F.col("settings_id").alias("id"), "audience_id", "first_revision"))
-        LG.upsert_settings(settings, changes, now).write.parquet(f"{out_dir}/settings/{tag}")
-        committed_commands = spark.read.parquet(f"{out_dir}/commands/{tag}")
-        committed_settings = spark.read.parquet(f"{out_dir}/settings/{tag}")
-
-        if destination is not None and tables.delivery_lines is not None:
-            sub_jobs = written.where(F.col("snapshot_id").isNull()).select("revision", "file").distinct()
-            lines = tables.delivery_lines.join(sub_jobs, ["revision", "file"], "left_semi")
-            payloads = M.subscription_payloads(lines).join(
-                revision_audiences(committed_commands, committed_settings), "revision", "left")
-            D.deliver_batches(payloads, destination, f"{out_dir}/receipts/{tag}")
-
-        counts = written.join(planned.select("revision", "subscription_id", "connection_id"), "revision", "left")
-        total = counts.agg(F.count(F.lit(1)).alias("n"))
-        by_sub = counts.where(F.col("kind") == "subscription").groupBy("subscription_id").agg(
-            F.count(F.lit(1)).alias("n"))
-        by_conn = counts.where(F.col("kind") == "snapshot").groupBy("connection_id").agg(
-            F.count(F.lit(1)).alias("n"))
-
-        def points(df, name, dim_name, dim_col):
-            return df.select(F.lit(name).alias("name"), F.lit(stage).alias("stage"),
-                             F.lit(dim_name).cast("string").alias("dimension_name"),
-                             (F.col(dim_col) if dim_col else F.lit(None)).cast("string").alias("dimension_value"),
-                             F.col("n").cast("double").alias("value"), F.lit("Count").alias("unit"),
-                             F.current_timestamp().alias("ts"))
-
-        (points(total, "QueueSize", None, None)
-         .unionByName(points(by_sub, "LegacyDeliveryQueueSize", "SubscriptionId", "subscription_id"))
-         .unionByName(points(by_conn, "DeliveryQueueSize", "ConnectionId", "connection_id"))
-         .write.parquet(f"{out_dir}/metrics/{tag}"))
+        jobs = save(P.plan_jobs(planned, tables.listings).select(*JOB_COLUMNS), "jobs")
+        commands = save(LG.merge_commands(version("commands", tables.commands), commands_of(planned, jobs, decoded), now),
+                        "planned")
+        settings = version("settings", tables.settings)
+        resolved = save(P.resolve_audiences(planned, tables.profiles, settings, tables.ad_accounts), "audiences")
+        # what the destination has done is kept by micro-batch, so that another attempt goes on from there
+        settings = save(next_settings(resolved, tables.profiles, settings, now, destination,
+                                      f"{out_dir}/created/{batch_id}"), "settings")
+
+        waiting = version("queue", tables.queue_jobs)
+        if waiting is None:
+            queue = LG.queue_rows(jobs)
+        else:
+            waiting = waiting.where(F.col("started_at").isNull())
+            queue = waiting.unionByName(LG.queue_rows(jobs, waiting.agg(F.max("id")).first()[0] or 0))
+        queue = save(queue, "queued")
+        if destination is not None:
+            context = save(LG.job_context(queue, commands, tables.connections, settings, tables.profiles), "context")
+            settled = save(D.deliver_jobs(context, tables.delivery_lines, tables.snapshot_rows, destination,
+                                          f"{out_dir}/payloads/{tag}", f"{out_dir}/receipts/{batch_id}"), "settled")
+            outcomes = settled.groupBy("revision", "file").agg(F.max("outcome").alias("outcome"))
+            commands = LG.write_back(commands, LG.fold_outcomes(commands, outcomes))
+            queue = queue.join(settled, "id", "left_anti")
+        commands = save(commands, "commands")
+        queue = save(queue, "queue")
+        save(BL.backlog_metrics(queue, commands, F.current_timestamp(), stage), "metrics")
     return handle
 
 
@@ -160,6 +161,11 @@ def start_worker(events: DataFrame, tables: WorkerTables, out_dir: str, checkpoi
     return query
 
 
+def latest_version(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """A table as the last micro-batch left it: commands, settings, queue or metrics."""
+    return _latest_before(spark, f"{out_dir}/{name}", 1 << 62)
+
+
 def planned_jobs(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every job the worker has committed so far."""
     jobs = _committed(spark, f"{out_dir}/jobs", 1 << 62)

@@ -40,6 +40,10 @@ class RecordingDestination:
             return json.dumps({"error": {"code": 17, "message": "User request limit reached"}})
         return None
 
+    def create_audience(self, ad_account: str, name: str, description: str, key: str) -> str:
+        self.send(name, "", f"create {key}")
+        return f"made for {key}"
+
 
 def calls(root: str) -> dict[str, int]:
     out: dict[str, int] = {}
@@ -158,3 +162,17 @@ def test_retries_take_the_same_rounds_at_every_file_size(spark):
                                         lines, snapshots, BusyDestination(busy))
         assert {(r.file, r.rounds, r.outcome) for r in found.collect()} == {
             ("big.jsonl", rounds, outcome), ("small.jsonl", rounds, outcome)}
+
+
+def test_metric_points_are_numbered_over_all_ranges(spark):
+    # Made-up queue: one waiting job for each of 2,500 subscriptions.
+    ids = spark.range(2500)
+    event = F.to_json(F.struct(F.lit("PerformDelivery").alias("payload_type"),
+                               F.struct(F.sha1(F.col("id").cast("string")).alias("subscriptionId")).alias("payload")))
+    commands = ids.select(F.col("id").alias("event_revision"), event.alias("payload"), F.lit("{}").alias("status"))
+    jobs = LG.queue_rows(ids.select(F.col("id").alias("revision"), F.lit("a").alias("file"),
+                                    F.lit(None).cast("bigint").alias("snapshot_id")))
+    points = OPS.export_metrics(jobs, commands, F.current_timestamp(), "test").collect()
+    ordered = sorted(points, key=lambda p: (p.name, p.dimension_value or ""))
+    assert len(points) == 2501
+    assert [p.chunk_no for p in ordered] == [i // 1000 for i in range(2501)]

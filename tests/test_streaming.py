@@ -6,9 +6,12 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
+from test_delivery import RecordingDestination, calls
 from segmentry import queries as Q
+from segmentry.operators import ledger as LG
 from segmentry.sources.tables import Tables
 from segmentry.streaming import monitors as SM
 from segmentry.streaming import worker as SW
@@ -84,3 +87,37 @@ def test_worker_stream_equals_intake(spark, data_root, scratch):
         .unionByName(Q.plan_backfill(spark, tables_dir).selectExpr(
             "revision", "'connection' AS kind", "file", "snapshot_id", "1 AS occurrence"))
     assert_same(got, want.toPandas())
+
+
+def test_worker_settles_every_planned_file_once(spark, data_root, scratch):
+    tables_dir = str(data_root / "sf0.001")
+    t = Tables(spark, tables_dir)
+    none = t.audience_settings.limit(0)
+    # Made-up setting: every new connection asks for the earlier files of its dataset.
+    connections = t.connections.withColumn("quick_settings", F.lit('{"historical_data_enabled": true}'))
+    tables = SW.WorkerTables(listings=t.file_listings, connections=connections, commands=t.commands.limit(0),
+                             settings=none, profiles=t.profiles, ad_accounts=t.ad_accounts,
+                             delivery_lines=t.delivery_lines, snapshot_rows=t.snapshot_rows)
+    destination = RecordingDestination(f"{scratch}/calls")
+    handle = SW.micro_batch_handler(tables, f"{scratch}/out", "2026-04-01 00:00:00", destination=destination)
+    middle = t.delivery_events.agg({"revision": "avg"}).first()[0]
+    older, newer = (t.delivery_events.where(f"revision {sign} {middle}") for sign in ("<=", ">"))
+    for batch_id, events in ((0, older), (0, older), (1, newer)):   # the first one runs again after a failure
+        handle(events, batch_id)
+    sent = calls(f"{scratch}/calls")
+    assert sent and set(sent.values()) == {1}
+
+    jobs = {(r.revision, r.file): r.kind for r in SW.planned_jobs(spark, f"{scratch}/out").collect()}
+    assert set(jobs.values()) == {"subscription", "snapshot", "connection"}
+    ledger = {(r.event_revision, r.file): r.status
+              for r in LG.ledger_files(SW.latest_version(spark, f"{scratch}/out", "commands")).collect()}
+    assert set(ledger) == set(jobs)
+    settings = {r.id: r.audience_id for r in SW.latest_version(spark, f"{scratch}/out", "settings").collect()}
+    made = {key.removeprefix("create ") for key in sent if key.startswith("create ")}
+    assert made and all(settings[key] == f"made for {key}" for key in made)
+    keys = {r.event_revision: r.settings_id for r in SW.latest_version(spark, f"{scratch}/out", "commands").collect()}
+    assert all(status == ("delivered" if settings.get(keys[revision]) else "failed")
+               for (revision, _), status in ledger.items())
+    assert SW.latest_version(spark, f"{scratch}/out", "queue").isEmpty()
+    sizes = SW.latest_version(spark, f"{scratch}/out", "metrics").collect()
+    assert [(p.name, p.value) for p in sizes] == [("QueueSize", 0.0)]
