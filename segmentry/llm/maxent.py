@@ -30,6 +30,7 @@ UNITS = 30_000
 #: Counts that every task has at hand; those of rarer words come by a join.
 KNOWN = 1 << 18
 TAILS = 1_024
+#: A power of two.
 CLASSES = 32
 ROWS = 1 << 15
 ROUNDS = 4
@@ -151,6 +152,21 @@ def classes(documents: DataFrame, known: Vocabulary) -> np.ndarray:
     return label
 
 
+def _sum_rows(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, in order, and the sum of the rows of ``values`` that have each."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    sizes = np.diff(starts, append=len(keys))
+    sums = values.take(order[starts], axis=0)
+    # most keys stand alone, and their row is the sum
+    several = np.flatnonzero(sizes > 1)
+    if len(several):
+        many = sizes[several]
+        sums[several] = np.add.reduceat(values.take(order[np.repeat(sizes > 1, sizes)], axis=0), np.cumsum(many) - many, axis=0)
+    return ordered[starts], sums
+
+
 @dataclass
 class Model:
     known: Vocabulary
@@ -176,9 +192,13 @@ class Model:
         score = self.bias + self.weights.take(rows[0], axis=0)
         for row in rows[1:]:
             score += self.weights.take(row, axis=0)
-        score -= score.max(axis=1, keepdims=True)
+        greatest = score
+        while greatest.shape[1] > 1:   # by halves, which numpy does much faster than along short rows
+            half = greatest.shape[1] // 2
+            greatest = np.maximum(greatest[:, :half], greatest[:, half:])
+        score -= greatest
         np.exp(score, out=score)
-        score /= score.sum(axis=1, keepdims=True)
+        score /= (score @ np.ones(CLASSES, np.float32))[:, None]
         return score
 
     def learn(self, unit: np.ndarray, starts: np.ndarray, seen: np.ndarray) -> None:
@@ -188,16 +208,16 @@ class Model:
             part = rows[:, at:at + BATCH]
             error = -self.chances(part)
             error[np.arange(error.shape[0]), label[at:at + BATCH]] += 1
-            summed, across = error.ravel().astype(np.float64), np.arange(CLASSES)
             for row in part:
-                order = np.argsort(row, kind="stable")
-                new = np.diff(row[order], prepend=row[order[0]] ^ 1) != 0
-                own, cell = row[order[new]], np.empty(len(row), np.int64)
-                cell[order] = (np.cumsum(new) - 1) * CLASSES
-                step = np.bincount((cell[:, None] + across).ravel(), summed, len(own) * CLASSES).astype(np.float32).reshape(-1, CLASSES)
-                total = seen[own] + step * step
+                own, step = _sum_rows(row, error)
+                total = seen.take(own, axis=0)
+                total += step * step
                 seen[own] = total
-                self.weights[own] += STEP * step / np.sqrt(total + 1)
+                total += 1
+                step *= STEP
+                step /= np.sqrt(total, out=total)
+                step += self.weights.take(own, axis=0)
+                self.weights[own] = step
 
 
 def train(documents: DataFrame, folder: str) -> Model:
