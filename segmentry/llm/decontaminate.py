@@ -1,18 +1,17 @@
 """Benchmark items inside documents.
 
-A document is read through windows of the items' own sizes. The SimHash of each
-window (one 64-bit fingerprint over its words) is compared with those of the
-first and the last words of every item. Fingerprints are cut into four blocks of
-16 bits: two that differ in at most seven bits differ in at most one bit in some
-block, so look-ups of all values one bit away find every pair in that radius.
-Whatever is found is verified by the weighted similarity of its five-word
-shingles with the item's; shingles that many items share weigh less.
+A passage contains an item if their sets of five-word shingles are similar enough,
+where shingles that many items share weigh less. Each item is marked by its
+heaviest shingles, as many as together weigh more than a similar passage may lack:
+so every such passage has at least one of the marks, wherever its words were
+changed, added or left out. Around each mark that a document has, the most similar
+passage is sought among all that begin with a shingle of the item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,124 +19,104 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segmentry.llm.text import shingles, slices, split_words, word_hashes
+from segmentry.llm.text import shingles, slices, split_words
 
-RADIUS = 7
 SIMILARITY = 0.8
 ITEM_BLOCK = 20_000
-CHUNK = 1 << 16
+#: Passages that are compared at once.
+STARTS = 256
 LEAKS = "array<struct<item_id: long, similarity: double, start: long, n_words: long>>"
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("start", pa.int64()), ("n_words", pa.int64())]))
-_NEAR = np.array([0, *(1 << b for b in range(16))], np.uint16)
-
-
-def fingerprints(words: np.ndarray, size: int, sums: np.ndarray | None = None) -> np.ndarray:
-    """SimHash of every run of ``size`` words, given the words' hashes."""
-    sums = bit_sums(words) if sums is None else sums
-    ones = sums[size:] - sums[:-size]
-    return np.packbits(ones > size // 2, axis=1).view(np.uint64)[:, 0]
-
-
-def bit_sums(words: np.ndarray) -> np.ndarray:
-    """For each bit, how many of the words before each place have it set (modulo 2**16)."""
-    bits = np.unpackbits(words.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1)
-    out = np.zeros((len(words) + 1, 64), np.int16)
-    np.cumsum(bits, axis=0, dtype=np.int16, out=out[1:])
-    return out
-
-
-def window_size(words: int) -> int:
-    """The largest of a series of sizes (each half as large again) below the item's own."""
-    size = 1
-    while max(size + 1, size * 3 // 2) < max(words, 2):
-        size = max(size + 1, size * 3 // 2)
-    return size
+_FILTER = np.uint64(64 - 22)
 
 
 @dataclass
 class Items:
-    """Benchmark items by window size, ready for look-ups."""
+    """Benchmark items with their shingles (sorted) and weights, and the marks to look up."""
 
-    ids: list[int] = field(default_factory=list)
-    sizes: list[int] = field(default_factory=list)
-    runs: list[dict[int, float]] = field(default_factory=list)
-    unknown: float = 1.0
-    classes: dict[int, tuple] = field(default_factory=dict)
+    ids: list[int]
+    held: list[np.ndarray]
+    weights: list[np.ndarray]
+    unknown: float
+    marks: np.ndarray
+    owners: np.ndarray
+    passes: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> "Items":
-        words = split_words(pa.array([t for _, t in rows], pa.string()), "full")
-        hashed = word_hashes(words.vocabulary)[words.codes] if len(words.codes) else np.zeros(0, np.uint64)
-        runs, starts = shingles(words)
-        out, marks = cls(), {}
+        runs, starts = shingles(split_words(pa.array([t for _, t in rows], pa.string()), "full"))
         held = [np.unique(runs[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
         known, count = np.unique(np.concatenate(held or [runs]), return_counts=True)
-        weight = dict(zip(known.tolist(), np.log1p(len(rows) / count).tolist(), strict=True))
-        out.unknown = float(np.log1p(len(rows)))
-        for i, (item, _) in enumerate(rows):
-            own = hashed[words.starts[i]:words.starts[i + 1]]
-            out.ids.append(item)
-            out.sizes.append(len(own))
-            out.runs.append({s: weight[s] for s in held[i].tolist()})
-            if len(own):
-                size = window_size(len(own))
-                marks.setdefault(size, []).extend((fingerprints(part, size)[0], i, before)
-                                                  for part, before in ((own[:size], 0), (own[-size:], len(own) - size)))
-        for size, found in marks.items():
-            prints = np.array([m[0] for m in found], np.uint64)
-            tables = []
-            for block in range(4):
-                value = (prints >> np.uint64(16 * block)).astype(np.uint16)
-                near, owner = (value[:, None] ^ _NEAR).ravel(), np.repeat(np.arange(len(prints)), len(_NEAR))
-                order = np.argsort(near, kind="stable")
-                tables.append((np.searchsorted(near[order], np.arange((1 << 16) + 1)), owner[order]))
-            out.classes[size] = prints, np.array([m[1] for m in found]), np.array([m[2] for m in found]), tables
-        return out
-
-    def candidates(self, hashed: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Item numbers and the places where they may start, for the words of several texts."""
-        most = max(self.classes, default=1)
-        for at in range(0, len(hashed), CHUNK):
-            sums = bit_sums(hashed[at:at + CHUNK + most - 1])
-            for size, (prints, items, before, tables) in self.classes.items():
-                if len(sums) <= size:
-                    continue
-                seen = fingerprints(hashed, size, sums)[:CHUNK]
-                for block, (first, owner) in enumerate(tables):
-                    value = (seen >> np.uint64(16 * block)).astype(np.uint16).astype(np.int64)
-                    count = first[value + 1] - first[value]
-                    hit = np.flatnonzero(count)
-                    count = count[hit]
-                    ends = np.cumsum(count)
-                    mark = owner[np.repeat(first[value[hit]] - (ends - count), count) + np.arange(ends[-1] if len(ends) else 0)]
-                    place = np.repeat(hit, count)
-                    good = np.bitwise_count(seen[place] ^ prints[mark]) <= RADIUS
-                    yield from zip(items[mark[good]].tolist(), (at + place[good] - before[mark[good]]).tolist(), strict=True)
+        weights = [np.log1p(len(rows) / count[np.searchsorted(known, own)]) for own in held]
+        marks = [own[_heaviest(weight)] for own, weight in zip(held, weights, strict=True)]
+        every, owners = np.concatenate(marks or [runs]), np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+        order = np.argsort(every, kind="stable")
+        passes = np.zeros(1 << 22, bool)
+        passes[every >> _FILTER] = True
+        return cls([item for item, _ in rows], held, weights, float(np.log1p(len(rows))), every[order], owners[order], passes)
+
+    def met(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of marks in ``runs`` and the items that they stand for."""
+        place = np.flatnonzero(self.passes[runs >> _FILTER])
+        first, last = (np.searchsorted(self.marks, runs[place], side=side) for side in ("left", "right"))
+        count = last - first
+        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(place, count), self.owners[np.repeat(first, count) + at]
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the items in it with their best similarity and place."""
         words = split_words(texts, "full")
+        runs, starts = shingles(words)
         found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        if len(words.codes):
-            hashed = word_hashes(words.vocabulary)[words.codes]
-            runs, starts = shingles(words)
-            for item, place in sorted(set(self.candidates(hashed))):
-                size = self.sizes[item]
-                middle = min(max(place + size // 2, 0), len(hashed) - 1)
-                text = int(np.searchsorted(words.starts, middle, side="right")) - 1
-                low, high = int(words.starts[text]), int(words.starts[text + 1])
-                first = max(place, low)
-                last = min(place + size, high)
-                a = int(starts[text]) + first - low
-                b = min(a + max(last - first - 4, 1), int(starts[text + 1]))
-                there, own = set(runs[a:b].tolist()), self.runs[item]
-                both = sum(own[s] for s in there if s in own)
-                every = sum(own.values()) + self.unknown * sum(s not in own for s in there)
-                like = both / every
-                if like >= SIMILARITY and like > found[text].get(item, {"similarity": 0})["similarity"]:
-                    found[text][item] = {"item_id": self.ids[item], "similarity": like, "start": first - low, "n_words": last - first}
+        place, item = self.met(runs)
+        text = np.searchsorted(starts, place, side="right") - 1
+        order = np.lexsort((place, item, text))
+        done = (-1, -1, 0)
+        for t, i, p in zip(text[order].tolist(), item[order].tolist(), place[order].tolist(), strict=True):
+            longest = len(self.held[i]) * 5 // 4 + 1
+            if done[:2] == (t, i) and p < done[2]:
+                continue
+            # all passages with this mark, and those that begin up to the next one's reach
+            low, high = max(p - longest + 1, int(starts[t])), min(p + 2 * longest, int(starts[t + 1]))
+            done = t, i, p + longest
+            like, first, size = self.best(i, runs[low:high], longest)
+            if like >= SIMILARITY and like > found[t].get(i, {"similarity": 0})["similarity"]:
+                start = low + first - int(starts[t])
+                n_words = min(size + 4, int(words.starts[t + 1] - words.starts[t]) - start)
+                found[t][i] = {"item_id": self.ids[i], "similarity": like, "start": start, "n_words": n_words}
         return [sorted(f.values(), key=lambda x: (x["start"], x["item_id"])) for f in found]
 
+    def best(self, item: int, runs: np.ndarray, longest: int) -> tuple[float, int, int]:
+        """Similarity, start and size of the passage most similar to an item."""
+        held, weights = self.held[item], self.weights[item]
+        at = np.minimum(np.searchsorted(held, runs), len(held) - 1)
+        own = np.where(held[at] == runs, weights[at], 0.0)
+        begins, total, out = np.flatnonzero(own), weights.sum(), (0.0, 0, 0)
+        if weights[np.unique(at[begins])].sum() < SIMILARITY * total - 1e-9:
+            return out
+        order = np.argsort(runs, kind="stable")
+        before = np.full(len(runs), -1)
+        again = runs[order[1:]] == runs[order[:-1]]
+        before[order[1:][again]] = order[:-1][again]
+        for a in range(0, len(begins), STARTS):
+            start = begins[a:a + STARTS, None]
+            reach = start + np.arange(min(longest, len(runs)))
+            place = np.minimum(reach, len(runs) - 1)
+            new = (before[place] < start) & (reach < len(runs))
+            both = np.cumsum(np.where(new, own[place], 0.0), axis=1)
+            like = both / (total + self.unknown * np.cumsum(new & (own[place] == 0), axis=1))
+            # of equal ones the shortest of the first; sums differ in their last digits
+            row, size = divmod(int(np.argmax(like > like.max() - 1e-9)), like.shape[1])
+            if like[row, size] > out[0] + 1e-9:
+                out = round(float(like[row, size]), 9), int(start[row, 0]), size + 1
+        return out
+
+
+def _heaviest(weights: np.ndarray) -> np.ndarray:
+    """Places of the fewest weights that sum to more than a similar passage may lack."""
+    order = np.argsort(-weights, kind="stable")
+    return order[:int(np.searchsorted(np.cumsum(weights[order]), (1 - SIMILARITY) * weights.sum() + 1e-9, side="right")) + 1]
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All columns of ``documents`` and ``leaks``: the benchmark items in each text.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from segmentry.llm.decontaminate import find_leaks
 from segmentry.llm.hamming import MultiIndex, codes, nearest
@@ -64,3 +65,34 @@ def test_leaks(spark):
     assert (place.start, place.n_words, round(place.similarity, 6)) == (70_000, 59, 1.0)
     assert find_leaks(frame, spark.createDataFrame([], "item_id long, text string")).where("size(leaks) > 0").count() == 0
     assert find_leaks(frame.limit(0), spark.createDataFrame(benchmark, "item_id long, text string, x string")).count() == 0
+
+
+@pytest.mark.parametrize("size", [50, 59, 90, 200, 300])
+def test_edited_copies_are_found(spark, size):
+    draw = random.Random(size)
+    text = lambda n: ["".join(draw.choices("abcdefghij", k=5)) for _ in range(n)]
+    runs = lambda words: {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    items, documents, expected = [text(size) for _ in range(60)], [], set()
+    for i, item in enumerate(items):
+        copy, kind, at = list(item), i % 4, draw.randrange(5, size - size // 6 - 5)
+        if kind == 0:  # a run of words replaced
+            n = draw.randrange(1, size // 9)
+            copy[at:at + n] = text(n)
+        elif kind == 1:  # words added
+            copy[at:at] = text(draw.randrange(1, size // 6))
+        elif kind == 2:  # words left out
+            del copy[at:at + draw.randrange(1, size // 6)]
+        else:  # single words changed in several places
+            for k in draw.sample(range(size), max(1, size // 45)):
+                copy[k] = "changed"
+        if len(runs(copy) & runs(item)) >= 0.8 * len(runs(copy) | runs(item)):
+            expected.add((i, i))
+        documents.append((i, " ".join(text(draw.randrange(200)) + copy + text(draw.randrange(200)))))
+    assert len(expected) > 20
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"),
+                       spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    leaks = [(r.doc_id, r.text.split(), x) for r in found.collect() for x in r.leaks]
+    assert expected <= {(doc, x.item_id) for doc, _, x in leaks}
+    for _, words, x in leaks:
+        passage, item = runs(words[x.start:x.start + x.n_words]), runs(items[x.item_id])
+        assert abs(len(passage & item) / len(passage | item) - x.similarity) < 1e-6 and x.similarity >= 0.8
