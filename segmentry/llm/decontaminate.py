@@ -43,17 +43,17 @@ class Items:
     passes: np.ndarray
 
     @classmethod
-    def of(cls, rows: list[tuple[int, str]]) -> "Items":
+    def of(cls, rows: list[tuple[int, str]], shared: dict[int, int], total: int) -> "Items":
+        """Items (id, text) of a benchmark of ``total``, with the counts of shingles that several of them have."""
         runs, starts = shingles(split_words(pa.array([t for _, t in rows], pa.string()), "full"))
         held = [np.unique(runs[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-        known, count = np.unique(np.concatenate(held or [runs]), return_counts=True)
-        weights = [np.log1p(len(rows) / count[np.searchsorted(known, own)]) for own in held]
+        weights = [np.log1p(total / np.array([shared.get(run, 1) for run in own.tolist()], np.float64)) for own in held]
         marks = [own[_heaviest(weight)] for own, weight in zip(held, weights, strict=True)]
         every, owners = np.concatenate(marks or [runs]), np.repeat(np.arange(len(marks)), [len(m) for m in marks])
         order = np.argsort(every, kind="stable")
         passes = np.zeros(1 << 22, bool)
         passes[every >> _FILTER] = True
-        return cls([item for item, _ in rows], held, weights, float(np.log1p(len(rows))), every[order], owners[order], passes)
+        return cls([item for item, _ in rows], held, weights, float(np.log1p(total)), every[order], owners[order], passes)
 
     def met(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of marks in ``runs`` and the items that they stand for."""
@@ -126,17 +126,36 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     have no part in any leak; an item id that repeats is looked for in each of its
     texts, and one of under five words only in texts of just these. A column named
     ``leaks`` is replaced. The benchmark is sent to the tasks
-    in blocks of at most about ITEM_BLOCK items, each with a pass over the documents.
+    in blocks of at most about ITEM_BLOCK items, each with a pass over the documents;
+    shingles weigh by their counts in the whole benchmark.
     """
     items = benchmark.where("item_id is not null and text is not null").selectExpr("cast(item_id as long) item_id", "text").distinct()
-    blocks = items.count() // ITEM_BLOCK + 1
+    total = items.count()
+    blocks = total // ITEM_BLOCK + 1
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int"))
+    shared = _runs_of(items).groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.collect_set("block").alias("blocks")).where("n > 1")
     out = documents.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        out = _with_leaks(out, documents.sparkSession.sparkContext.broadcast(Items.of(sorted(map(tuple, rows)))))
+        rows = items.where(F.col("block") == block).select("item_id", "text").collect()
+        counts = shared.where(F.array_contains("blocks", block)).select("run", "n").toArrow()
+        known = dict(zip(counts.column("run").to_numpy().view(np.uint64).tolist(), counts.column("n").to_pylist(), strict=True))
+        out = _with_leaks(out, documents.sparkSession.sparkContext.broadcast(Items.of(sorted(map(tuple, rows)), known, total)))
     return out
 
 
+def _runs_of(items: DataFrame) -> DataFrame:
+    """The distinct shingles of each item (block, run)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=4 << 20):
+            found, starts = shingles(split_words(batch.column("text"), "full"))
+            held = [np.unique(found[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            block = batch.column("block").take(pa.array(np.repeat(np.arange(len(held)), [len(h) for h in held])))
+            yield pa.RecordBatch.from_arrays([block, pa.array(np.concatenate(held).view(np.int64))], names=["block", "run"])
+
+    return items.select("block", "text").mapInArrow(run, "block int, run long")
+
+
 def _with_leaks(documents: DataFrame, sent) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=4 << 20):

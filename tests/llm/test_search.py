@@ -96,3 +96,16 @@ def test_edited_copies_are_found(spark, size):
     for _, words, x in leaks:
         passage, item = runs(words[x.start:x.start + x.n_words]), runs(items[x.item_id])
         assert abs(len(passage & item) / len(passage | item) - x.similarity) < 1e-6 and x.similarity >= 0.8
+
+
+def test_weights_do_not_depend_on_blocks(spark, monkeypatch):
+    draw = random.Random(4)
+    text = lambda n: ["".join(draw.choices("abcdefghij", k=5)) for _ in range(n)]
+    common = text(30)  # in all items
+    items = [common + text(40) for _ in range(40)]
+    documents = spark.createDataFrame([(i, " ".join(text(20) + t[:66 - i % 9] + text(20))) for i, t in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = lambda: sorted((r.doc_id, x.item_id, x.similarity) for r in find_leaks(documents, benchmark).collect() for x in r.leaks)
+    whole = found()
+    monkeypatch.setattr("segmentry.llm.decontaminate.ITEM_BLOCK", 15)
+    assert whole and found() == whole
