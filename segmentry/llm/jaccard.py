@@ -6,7 +6,9 @@ values at a few sampled places, in several independent runs; sets that share a
 bucket share a token there. Small buckets are compared pair by pair. In a large
 one every set is compared with a leader drawn at random: those close to it are
 linked, the others are split further at the next sampled place. So one text that
-a large part of the corpus resembles costs one comparison for each copy.
+a large part of the corpus resembles costs one comparison for each copy. Each split
+may part a similar pair, so sets from large buckets go through more runs, as many
+as the number of splits takes.
 
 Links by estimate, with a margin, give groups that contain every pair sought. In
 each group all pairs are then compared by their true shingle sets, in blocks.
@@ -15,7 +17,8 @@ each group all pairs are then compared by their true shingle sets, in blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
+from functools import cache
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,8 @@ RECALL = 0.999
 PLACES = 64
 #: Three standard deviations of an estimate from 64 places.
 MARGIN = 0.15
-SMALL = 24
+#: Buckets of up to so many sets are compared pair by pair.
+SMALL = 1_000
 BLOCK = 1_000
 
 
@@ -76,39 +80,96 @@ def _split(place: Column, key: Column) -> Column:
     return F.struct(F.xxhash64(key, place, F.element_at("sketch", place + 1)).alias("key"), place.alias("place"))
 
 
+@cache
+def runs_needed(splits: int, similarity: float, recall: float) -> int:
+    """Runs that leave a pair of this similarity a common bucket after so many splits.
+
+    Of all places a pair agrees at a binomial number, which holds for all runs.
+    """
+    odds = []
+    for same in range(PLACES + 1):
+        share, kept = same / PLACES, 1.0
+        for _ in range(splits):
+            kept = 1 - (1 - share * kept) * (1 - share * kept / 4)
+        odds.append((comb(PLACES, same) * similarity**same * (1 - similarity) ** (PLACES - same), 1 - share * kept))
+    runs = 1
+    while sum(chance * lost**runs for chance, lost in odds) > 1 - recall:
+        runs += 1
+    return runs
+
+
+def _linked(buckets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that connect all sets of a bucket whose estimated similarity is ``least`` or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, sketch in _whole_buckets(batches):
+            if len(names) <= 32:
+                same = (sketch[:, None] == sketch[None]).sum(axis=2)
+            else:
+                same = np.zeros((len(names), len(names)), np.uint8)
+                for place in np.ascontiguousarray(sketch.T):
+                    same += place[:, None] == place[None]
+            near = same >= least * PLACES
+            if near.sum() > len(names):
+                label = _connected(near, names, names)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(label[label != names]), pa.array(names[label != names])], names=["a", "b"])
+
+    return buckets.select("key", "copy", "sketch").repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Names and sketches of each key, whose rows follow each other."""
+    keys, names, sketch = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, PLACES), np.int32)
+    for batch in batches:
+        keys = np.append(keys, batch.column("key").to_numpy())
+        names = np.append(names, batch.column("copy").to_numpy())
+        sketch = np.concatenate((sketch, batch.column("sketch").flatten().to_numpy().reshape(-1, PLACES)))
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            yield names[a:b], sketch[a:b]
+        keys, names, sketch = keys[cuts[-1]:], names[cuts[-1]:], sketch[cuts[-1]:]
+    if len(keys):
+        yield names, sketch
+
+
 def candidate_links(sets: DataFrame, folder: str, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Pairs (a, b) that connect all sets (copy, sketch) of about the similarity or more.
 
-    A run samples one place and, one time in four, a second one, so that a pair
-    just similar enough is expected to share one bucket. There are as many runs as
-    the target recall takes.
+    A split samples one place and, one time in four, a second one, so that a pair
+    just similar enough is expected to share one bucket. Sets that were in a large
+    bucket are sent through more runs until there are as many as the target recall
+    takes at the number of splits reached.
     """
     spark, least = sets.sparkSession, similarity - MARGIN
-    runs = ceil(log(1 - recall) / log(1 - similarity))
-    places = [F.lit(i * 7 % PLACES) for i in range(ceil(runs / similarity))]
-    state = sets.select("copy", F.explode(F.array(*(_split(p, F.lit(0)) for p in places))).alias("to")).select("copy", "to.*")
-    links, depth = None, 0
-    while True:
-        sizes = state.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min_by("copy", F.xxhash64("key", "copy")).alias("leader")).where("n > 1")
-        state.join(sizes, "key").join(sets, "copy").write.parquet(f"{folder}/buckets-{depth}")
-        buckets = spark.read.parquet(f"{folder}/buckets-{depth}")
-        small, large = buckets.where(F.col("n") <= SMALL), buckets.where(F.col("n") > SMALL)
-        found = (small.select("key", F.col("copy").alias("a"), F.col("sketch").alias("x"))
-                 .join(small.select("key", F.col("copy").alias("b"), F.col("sketch").alias("y")), "key")
-                 .where((F.col("a") < F.col("b")) & (_alike("x", "y") >= least)).select("a", "b"))
-        leaders = large.where("copy = leader").select("key", F.col("sketch").alias("led"))
-        judged = large.join(leaders, "key").withColumn("near", _alike("sketch", "led") >= least)
-        found = found.unionAll(judged.where("near and copy <> leader").select(F.col("leader").alias("a"), F.col("copy").alias("b")))
-        found.distinct().write.parquet(f"{folder}/found-{depth}")
-        found = spark.read.parquet(f"{folder}/found-{depth}")
-        links = found if links is None else links.unionAll(found)
-        if large.isEmpty():
-            return links
-        # odd steps lead through all places before one comes again
-        second = F.when(F.pmod(F.hash("key"), F.lit(4)) == 0, _split((F.col("place") + 29) % PLACES, F.col("key")))
-        state = judged.where("not near").select("copy", F.explode(F.array(_split((F.col("place") + 13) % PLACES, F.col("key")), second)).alias("to"))
-        state = state.where("to is not null").select("copy", "to.*")
-        depth += 1
+    crowded, done, splits, found = sets.select("copy"), 0, 1, []
+    while (runs := runs_needed(splits, similarity, recall)) > done:
+        # each run has its own order of the places
+        roots = [F.struct(_split(F.lit(i * 7 % PLACES), F.lit(i)).alias("to"), F.lit(i * 22 % PLACES + 1).alias("step")) for i in range(done, runs)]
+        state = crowded.join(sets, "copy").select("copy", F.explode(F.array(*roots)).alias("root")).select("copy", "root.to.*", "root.step")
+        depth = 0
+        while True:
+            at = f"{done}-{depth}"
+            sizes = state.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min_by("copy", F.xxhash64("key", "copy")).alias("leader")).where("n > 1")
+            state.join(sizes, "key").join(sets, "copy").write.parquet(f"{folder}/buckets-{at}")
+            buckets = spark.read.parquet(f"{folder}/buckets-{at}")
+            small, large = buckets.where(F.col("n") <= SMALL), buckets.where(F.col("n") > SMALL)
+            leaders = large.where("copy = leader").select("key", F.col("sketch").alias("led"))
+            judged = large.join(leaders, "key").withColumn("near", _alike("sketch", "led") >= least)
+            links = _linked(small, least).unionAll(judged.where("near and copy <> leader").select(F.col("leader").alias("a"), F.col("copy").alias("b")))
+            links.distinct().write.parquet(f"{folder}/found-{at}")
+            found.append(f"{folder}/found-{at}")
+            if large.isEmpty():
+                break
+            if not depth:
+                crowded = large.select("copy").distinct()
+            # odd steps lead through all places before one comes again
+            after = lambda steps: _split((F.col("place") + steps * F.col("step")) % PLACES, F.col("key"))
+            second = F.when(F.pmod(F.hash("key"), F.lit(4)) == 0, after(17))
+            state = judged.where("not near").select("copy", "step", F.explode(F.array(after(1), second)).alias("to"))
+            state = state.where("to is not null").select("copy", "to.*", "step")
+            depth += 1
+        done, splits = runs, max(splits, depth)
+    return spark.read.parquet(*found)
 
 
 def _compared(documents: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:

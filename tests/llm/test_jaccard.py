@@ -62,5 +62,22 @@ def test_classes_and_links_match_brute_force(spark, monkeypatch, block):
     assert sorted(str((r.doc_id, r.class_id, r.n_links)) for r in got) == expected
 
 
+@pytest.mark.parametrize("small", [1_000, 150])
+def test_pairs_among_texts_with_a_common_passage(spark, monkeypatch, small):
+    monkeypatch.setattr("segmentry.llm.jaccard.SMALL", small)
+    draw = random.Random(6)
+    text = lambda n: [f"w{draw.randrange(100_000)}" for _ in range(n)]
+    shared, rows = text(60), []
+    for i in range(3_000):
+        own = text(40)
+        rows.append((i, " ".join(shared + own)))
+        if i < 300:  # a run of six words differs: similarity 0.81
+            rows.append((10_000 + i, " ".join(shared + own[:15] + text(6) + own[21:])))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.class_id for r in near_duplicates(frame, new_run_dir(spark, "near")).collect()}
+    assert all(got[i] == i for i in range(3_000))
+    assert sum(got[10_000 + i] != i for i in range(300)) <= 1
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string"), new_run_dir(spark, "near")).count() == 0
