@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm import decontaminate, hamming, huffman, jaccard, linedup, maxent, packing, quality, secrets, warc
+from segmentry.llm import decontaminate, hamming, huffman, jaccard, linedup, maxent, packing, quality, secrets, urlfilter, warc
 from segmentry.session import new_run_dir
 
 
@@ -86,3 +86,15 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates of every document, and how many documents it is linked to."""
     return jaccard.near_duplicates(_table(spark, tables_dir, "documents"), new_run_dir(spark, "near")).select("doc_id", "class_id", "n_links")
+
+
+#: Sites to block or to allow whatever else they contain.
+SITES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Words by which gambling, sham medicine, adult, advertising and spam sites name themselves.
+JUNK = {f"^{word}^": "block" for word in (
+    "casino", "poker", "betting", "bets", "jackpot", "slots", "pills", "viagra", "porn", "xxx", "adult", "ads", "adserver", "spam")}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to block and which to allow by their address."""
+    return urlfilter.judge(_table(spark, tables_dir, "pages"), SITES, JUNK)
