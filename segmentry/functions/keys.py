@@ -50,7 +50,8 @@ def instant_to_utc_ntz(text: Column) -> Column:
 
     Requires the ``T`` separator, seconds and a zone (``Z`` or an offset);
     date-only, zone-less or day-first text gives null. ``24:00:00`` is the next
-    midnight; second ``60`` reads as 59. Calendar fields are validated.
+    midnight; a leap second, ``23:59:60`` before the offset, reads as second 59.
+    Calendar fields are validated.
     """
     matches = F.coalesce(text.rlike(_INSTANT), F.lit(False))
     # The pattern fixes every position but the fraction, so plain substrings
@@ -68,7 +69,7 @@ def instant_to_utc_ntz(text: Column) -> Column:
         year, month, day,
         F.when(end_of_day, F.lit(0)).otherwise(hour),
         minute,
-        F.concat(F.when(second == 60, F.lit(59)).otherwise(second).cast("string"), F.lit("."),
+        F.concat(F.when(second < 60, second).when((hour == 23) & (minute == 59) & (second == 60), F.lit(59)).cast("string"), F.lit("."),
                  F.coalesce(F.substring(fraction, 1, 6), F.lit("0"))).cast("decimal(16,6)"),
     )
     wall = F.when(end_of_day, wall + F.expr("INTERVAL 1 DAY")).otherwise(wall)

@@ -9,7 +9,7 @@ a new folder, so a table being read is never overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,12 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
+def empty_ledger(spark: SparkSession) -> DataFrame:
+    """A ledger without commands."""
+    return spark.createDataFrame([], "event_revision bigint, payload string, settings_id string, status string, "
+                                     "created_at timestamp, updated_at timestamp")
+
+
 def parse_status(commands: DataFrame) -> DataFrame:
     """Commands with ``status_type`` and ``files`` (null when absent)."""
     s = F.from_json(F.col("status"), STATUS_SCHEMA)

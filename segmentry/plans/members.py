@@ -27,7 +27,9 @@ def subscription_members(delivery_lines: DataFrame) -> DataFrame:
 
 
 def subscription_batched(delivery_lines: DataFrame, size: int = B.BATCH_SIZE) -> DataFrame:
-    return B.assign_batches(subscription_members(delivery_lines), LINE_KEYS, "line_no", size)
+    lines = B.deal(delivery_lines.select(*LINE_KEYS, "line_no", "line"), LINE_KEYS, "line_no")
+    members = I.normalize_members(jsonl.scan_lines(lines), layout="legacy", lineage=(*LINE_KEYS, "line_no", B.BUCKET))
+    return B.assign_batches(members, LINE_KEYS, "line_no", size)
 
 
 def subscription_payloads(delivery_lines: DataFrame, size: int = B.BATCH_SIZE) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from segmentry.operators import backlog as BL
 from segmentry.operators import ledger as LG
 from segmentry.operators.backlog import parse_jobs
-from segmentry.plans import delivery as D
+from segmentry.plans import sending as S
+from segmentry.plans.runs import Run
 from segmentry.session import new_run_dir
 
 RETRY_ROUNDS = 5
@@ -65,60 +66,52 @@ def replay_to_queue(commands: DataFrame, queue_jobs: DataFrame, requests: DataFr
 
 def retryable_failures(jobs: DataFrame) -> DataFrame:
     """(revision, file, snapshot_id) whose latest finished job failed retryably."""
+    name = ["revision", "file", "snapshot_id"]
     parsed = parse_jobs(jobs).where(F.col("finished_at").isNotNull())
-    latest = parsed.groupBy("revision", "file").agg(
-        F.max_by(F.struct("outcome", "error", "snapshot_id"), F.struct("finished_at", "id")).alias("j"))
-    flat = latest.select("revision", "file", F.col("j.outcome").alias("outcome"), F.col("j.error").alias("error"),
-                         F.col("j.snapshot_id").alias("snapshot_id"))
-    return (BL.with_error_class(flat).where((F.col("outcome") == "failed") & (F.col("error_class") == "retryable"))
-            .select("revision", "file", "snapshot_id"))
+    latest = parsed.groupBy(*name).agg(F.max_by(F.struct("outcome", "error"), F.struct("finished_at", "id")).alias("j"))
+    return (BL.with_error_class(latest.select(*name, "j.outcome", "j.error"))
+            .where((F.col("outcome") == "failed") & (F.col("error_class") == "retryable")).select(*name))
 
 
 def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections: DataFrame,
                         settings: DataFrame, profiles: DataFrame, delivery_lines: DataFrame,
                         snapshot_rows: DataFrame, destination, rounds: int = RETRY_ROUNDS,
-                        run_dir: str | None = None) -> DataFrame:
+                        run_dir: str | None = None, faults: DataFrame | None = None) -> DataFrame:
     """Redeliver files whose last failure is retryable, round by round.
 
-    Round k sends the files still failing retryably after round k-1; it stops
-    when none remain or after ``rounds`` rounds. Each round's attempts are
-    written as a table (which cuts the lineage between rounds). A file whose jobs
-    all have a failure reason has no audience and is not sent. Returns one
-    row per retried file: revision, file, snapshot_id, rounds, outcome.
+    A round sends the files that the one before left with a retryable refusal, from the
+    refused batch on: what any round had accepted isn't sent again. It ends when none remain or
+    after ``rounds`` rounds. A file whose jobs all have a failure reason has no audience and is not
+    sent. Returns one row per retried file: revision, file, snapshot_id, rounds, outcome.
     """
     spark = queue_jobs.sparkSession
-    run_dir = run_dir or new_run_dir(spark, "retry")
-    context = LG.job_context(queue_jobs, commands, connections, settings, profiles) \
-        .groupBy("revision", "file").agg(
-            F.max(F.when(F.col("failure_reason").isNull(), F.col("audience_id"))).alias("audience_id"))
-    pending = retryable_failures(queue_jobs)
-    pending.write.parquet(f"{run_dir}/round-0")
-    pending = spark.read.parquet(f"{run_dir}/round-0")
-    D.job_payloads(pending.join(context, ["revision", "file"], "left"), delivery_lines, snapshot_rows) \
-        .write.parquet(f"{run_dir}/payloads")
-    built = spark.read.parquet(f"{run_dir}/payloads")
-    attempts_paths = []
-    for k in range(1, rounds + 1):
-        if pending.isEmpty():
+    run = Run(spark, run_dir or new_run_dir(spark, "retry"))
+    name = ["revision", "file", "snapshot_id"]
+
+    def deliveries() -> DataFrame:
+        context = LG.job_context(queue_jobs, commands, connections, settings, profiles)
+        files = context.groupBy(*name).agg(F.max(F.when(F.col("failure_reason").isNull(), F.col("audience_id"))).alias("audience_id"),
+                                           F.max("kind").alias("kind"))
+        due = retryable_failures(queue_jobs).withColumnsRenamed({c: f"_{c}" for c in name})
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in name]
+        return S.deliveries_of(files.join(due, same, "left_semi"), F.col("kind") == "PerformDelivery")
+
+    due = run.table("deliveries", deliveries)
+    contents = run.table("contents", lambda: S.contents(due, delivery_lines, snapshot_rows))
+    receipts, settled = None, []
+    for number in range(1, rounds + 1):
+        if due.isEmpty():
             break
-        payloads = built.join(pending, ["revision", "file"], "left_semi")
-        receipts = D.deliver_batches(payloads, destination, f"{run_dir}/receipts-{k}")
-        outcome = D.file_outcomes(payloads, receipts)
-        errors = (receipts.where(~F.col("ok")).groupBy("revision", "file")
-                  .agg(F.min_by("error", "batch_no").alias("error")))
-        attempt = (pending.join(outcome, ["revision", "file"], "left")
-                   .join(errors, ["revision", "file"], "left")
-                   .select("revision", "file", "snapshot_id", F.lit(k).alias("round"),
-                           F.coalesce(F.col("outcome"), F.lit("failed")).alias("outcome"), "error"))
-        path = f"{run_dir}/attempts-{k}"
-        attempt.write.parquet(path)
-        attempts_paths.append(path)
-        done = BL.with_error_class(spark.read.parquet(path))
-        pending = done.where((F.col("outcome") == "failed") & (F.col("error_class") == "retryable")) \
-            .select("revision", "file", "snapshot_id")
-    if not attempts_paths:
-        return spark.createDataFrame([], "revision bigint, file string, snapshot_id bigint, rounds int, "
-                                         "outcome string")
-    attempts = spark.read.parquet(*attempts_paths)
-    return attempts.groupBy("revision", "file", "snapshot_id").agg(
-        F.max("round").alias("rounds"), F.max_by("outcome", "round").alias("outcome"))
+        part = run.within(f"round-{number}")
+        new = S.send(part, due, run.finished("contents"), destination, faults, receipts)
+        receipts = new if receipts is None else receipts.unionByName(new)
+        states = part.table("batches", lambda: S.batch_states(due, contents, receipts))
+        part.table("results", lambda: S.results(due, states).withColumn("rounds", F.lit(number)))
+        settled.append(part.finished("results"))
+        refused = states.where("state = 'refused' and error_class = 'retryable'").select("delivery_id").distinct()
+        again = due.join(refused, "delivery_id", "left_semi")
+        due = part.table("again", lambda: again)
+    if not settled:
+        return spark.createDataFrame([], "revision bigint, file string, snapshot_id bigint, rounds int, outcome string")
+    return spark.read.parquet(*settled).groupBy(*name).agg(
+        F.max("rounds").alias("rounds"), F.max_by("outcome", "rounds").alias("outcome"))

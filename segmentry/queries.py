@@ -20,11 +20,13 @@ from segmentry.operators import ledger as LG
 from segmentry.operators import monitoring as MON
 from segmentry.operators import planning as P
 from segmentry.operators import reports as R
+from segmentry.plans import audiences as AU
 from segmentry.plans import delivery as D
 from segmentry.plans import intake as IN
 from segmentry.plans import members as M
 from segmentry.plans import operations as OPS
 from segmentry.plans import steps as ST
+from segmentry.plans.runs import Run
 from segmentry.session import new_run_dir
 from segmentry.sinks.destinations import AcceptingDestination
 from segmentry.sources import events as EV
@@ -164,6 +166,14 @@ def _planned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.planned_events(_decoded(spark, tables_dir), t.connections)
 
 
+def _planned_once(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(decoded events, planned events, jobs) from one decoding of the event log, which is written and read back."""
+    t, run = Tables(spark, tables_dir), Run(spark, new_run_dir(spark, "plan"))
+    decoded = run.table("events", lambda: EV.events_with_payload(t.delivery_events))
+    planned = P.planned_events(decoded, t.connections)
+    return decoded, planned, P.plan_jobs(planned, t.file_listings)
+
+
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per decodable event revision; rejects go to a new run folder."""
     return ST.decode_with_rejects(Tables(spark, tables_dir).delivery_events, new_run_dir(spark, "decode"))
@@ -199,8 +209,7 @@ def plan_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def command_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    planned = _planned(spark, tables_dir)
-    jobs = P.plan_jobs(planned, Tables(spark, tables_dir).file_listings)
+    _, planned, jobs = _planned_once(spark, tables_dir)
     return P.command_manifest(planned, jobs)
 
 
@@ -310,9 +319,8 @@ def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next ledger after merging the commands planned from the event log."""
     t = Tables(spark, tables_dir)
-    planned = _planned(spark, tables_dir)
-    changes = P.command_manifest(planned, P.plan_jobs(planned, t.file_listings))
-    return ST.upsert_commands_version(t.commands, changes, ledger_time(spark, tables_dir),
+    decoded, planned, jobs = _planned_once(spark, tables_dir)
+    return ST.upsert_commands_version(t.commands, IN.commands_of(planned, jobs, decoded), ledger_time(spark, tables_dir),
                                       new_run_dir(spark, "ledger"))
 
 
@@ -359,8 +367,8 @@ def audience_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every announced file from its event to its upload."""
-    t, planned = Tables(spark, tables_dir), _planned(spark, tables_dir)
-    return R.delivery_trace(planned, P.plan_jobs(planned, t.file_listings), t.commands, t.queue_jobs)
+    t, (_, planned, jobs) = Tables(spark, tables_dir), _planned_once(spark, tables_dir)
+    return R.delivery_trace(planned, jobs, t.commands, t.queue_jobs)
 
 
 def rebuild_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,7 +461,7 @@ def _uploads() -> AcceptingDestination:
     """The destination of the registered delivery jobs.
 
     The payload table that a job writes to shared storage, partitioned by
-    audience, is the upload; every batch is accepted and has its receipt.
+    audience, is the upload; every batch that isn't refused by a recorded error is accepted.
     """
     return AcceptingDestination()
 
@@ -464,31 +472,55 @@ def subscription_file_delivery(spark: SparkSession, tables_dir: str) -> DataFram
     The run folder under the checkpoint root holds the payloads, dropped-line counts, receipts and the next ledger.
     """
     t = Tables(spark, tables_dir)
-    return D.run_subscription_delivery(t.delivery_lines, t.commands, t.audience_settings, _uploads())
+    run = D.run_subscription_delivery(t.delivery_lines, t.commands, t.audience_settings, _uploads())
+    return run.read("payloads", by="audience_id").select(
+        "revision", "file", "batch_no", "audience_id", "n_members", "schema", "data")
 
 
 def snapshot_file_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the snapshot delivery job for the queued snapshot jobs; return its batches."""
     t = Tables(spark, tables_dir)
     jobs = LG.job_context(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles)
-    return D.run_snapshot_delivery(t.snapshot_rows, jobs, t.commands, _uploads())
+    run = D.run_snapshot_delivery(t.snapshot_rows, jobs, t.commands, _uploads())
+    return run.read("payloads").select("snapshot_id", "file", "batch_no", "n_members", "schema", "data")
+
+
+def _all_lines(t: Tables) -> DataFrame:
+    """Subscription lines with the tails of very long files."""
+    return t.delivery_lines.unionByName(t.delivery_tails)
+
+
+def _audited_run(spark: SparkSession, tables_dir: str) -> Run:
+    """Deliver all subscription files, where the destination refuses the recorded sends."""
+    t = Tables(spark, tables_dir)
+    return D.run_subscription_delivery(_all_lines(t), t.commands, t.audience_settings, _uploads(), faults=t.destination_errors)
 
 
 def deliver_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Send the subscription payloads; per file, batches, batches sent and outcome."""
-    t = Tables(spark, tables_dir)
-    spark_dir = new_run_dir(spark, "deliver")
-    payloads = M.subscription_payloads(t.delivery_lines).join(
-        R.revision_audiences(t.commands, t.audience_settings), "revision", "left")
-    payloads.write.parquet(f"{spark_dir}/payloads")
-    written = spark.read.parquet(f"{spark_dir}/payloads")
-    receipts = D.deliver_batches(written, _uploads(), f"{spark_dir}/receipts")
-    sent = receipts.where("ok").groupBy("revision", "file").agg(F.count_distinct("batch_no").alias("n_sent"))
-    per_file = written.groupBy("revision", "file").agg(F.count(F.lit(1)).alias("n_batches"))
-    outcome = D.file_outcomes(written, receipts)
-    return (per_file.join(sent, ["revision", "file"], "left").join(outcome, ["revision", "file"])
-            .select("revision", "file", "n_batches",
-                    F.coalesce(F.col("n_sent"), F.lit(0)).cast("bigint").alias("n_sent"), "outcome"))
+    """Send every subscription file up to its first refused batch; per file, batches, batches sent and outcome."""
+    return _audited_run(spark, tables_dir).read("results").where("n_batches > 0").select(
+        "revision", "file", "audience_id", "n_members", "n_batches", "batches_sent", "outcome")
+
+
+def delivery_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upload batch of such a delivery: how often it was sent, its last error's class and its state."""
+    return _audited_run(spark, tables_dir).read("batches").select(
+        "revision", "file", "batch_no", "audience_id", "n_members", "sends", "error_class", "state")
+
+
+def run_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the event log to the last upload, with an empty ledger and queue at the start."""
+    t = Tables(spark, tables_dir)
+    return IN.run_deliveries(t.delivery_events, t.file_listings, t.connections, t.profiles, t.audience_settings, t.ad_accounts,
+                             _all_lines(t), t.snapshot_rows, ledger_time(spark, tables_dir), _uploads(), faults=t.destination_errors)
+
+
+def create_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create every audience that deliveries lack; return the next settings and where each audience comes from."""
+    t = Tables(spark, tables_dir)
+    run = Run(spark, new_run_dir(spark, "create-audiences"))
+    return AU.create_missing(run, run.table("planned", lambda: _planned(spark, tables_dir)), t.profiles, t.audience_settings,
+                             t.ad_accounts, ledger_time(spark, tables_dir), _uploads())
 
 
 def event_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,7 +549,7 @@ def retry_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redeliver files whose last failure is retryable, for up to five rounds."""
     t = Tables(spark, tables_dir)
     return OPS.retry_until_settled(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles,
-                                   t.delivery_lines, t.snapshot_rows, _uploads())
+                                   _all_lines(t), t.snapshot_rows, _uploads(), faults=t.destination_errors)
 
 
 # ---------------------------------------------------------------- streams
@@ -547,18 +579,29 @@ def server_error_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SM.server_error_result(spark, f"{run}/out")
 
 
+def _worker_tables(t: Tables) -> SW.WorkerTables:
+    return SW.WorkerTables(listings=t.file_listings, connections=t.connections, commands=t.commands,
+                           settings=t.audience_settings, profiles=t.profiles, ad_accounts=t.ad_accounts,
+                           delivery_lines=_all_lines(t), snapshot_rows=t.snapshot_rows, queue_jobs=t.queue_jobs)
+
+
 def delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming worker over the event log; return every planned job."""
     t = Tables(spark, tables_dir)
-    run = new_run_dir(spark, "worker-stream")
-    tables = SW.WorkerTables(listings=t.file_listings, connections=t.connections, commands=t.commands,
-                             settings=t.audience_settings, profiles=t.profiles, ad_accounts=t.ad_accounts,
-                             delivery_lines=t.delivery_lines, snapshot_rows=t.snapshot_rows,
-                             queue_jobs=t.queue_jobs)
+    run, tables = new_run_dir(spark, "worker-stream"), _worker_tables(t)
     events = SW.read_event_stream(spark, stream_path(tables_dir, "delivery_events"))
     SW.start_worker(events, tables, f"{run}/out", f"{run}/checkpoint", ledger_time(spark, tables_dir),
-                    destination=_uploads())
-    return SW.planned_jobs(spark, f"{run}/out")
+                    destination=_uploads(), faults=t.destination_errors)
+    return SW.planned_jobs(spark, tables, f"{run}/out")
+
+
+def queue_delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming worker over the job queue; return how every job ended."""
+    t = Tables(spark, tables_dir)
+    run, tables = new_run_dir(spark, "queue-stream"), _worker_tables(t)
+    jobs = SW.read_queue_stream(spark, stream_path(tables_dir, "queue_jobs"))
+    SW.start_queue_worker(jobs, tables, f"{run}/out", f"{run}/checkpoint", _uploads(), faults=t.destination_errors)
+    return SW.settled_jobs(spark, tables, f"{run}/out")
 
 
 def audience_creation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,6 +113,11 @@ def decode_events(events: DataFrame) -> DataFrame:
     return events_with_payload(events).select(*EVENT_COLUMNS)
 
 
+def decodable(events: DataFrame) -> DataFrame:
+    """The rows that decode (revision, received_at, body)."""
+    return J.keep_where(_classified(events), F.col("reason").isNull(), ["revision", "received_at", "body"])
+
+
 def event_rejects(events: DataFrame) -> DataFrame:
     """Rows that do not decode, one per row, with the reason.
 

@@ -9,7 +9,7 @@ from segmentry.session import ensure_conf
 TABLES = (
     "delivery_lines", "snapshot_rows", "delivery_events", "file_listings", "connections",
     "profiles", "profile_directory", "ad_accounts", "audience_settings", "commands",
-    "queue_jobs", "log_lines",
+    "queue_jobs", "log_lines", "delivery_tails", "destination_errors",
 )
 
 

@@ -50,7 +50,7 @@ def utc_date(s):
         if mi or se or frac.strip(".0"):
             return None
         h, extra = 0, dt.timedelta(days=1)
-    if se == 60:
+    if (h, mi, se) == (23, 59, 60):
         se = 59
     try:
         wall = dt.datetime(y, mo, d, h, mi, se) + extra

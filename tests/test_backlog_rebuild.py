@@ -11,6 +11,7 @@ from segmentry import queries as Q
 from segmentry.operators import backlog as BL
 from segmentry.operators import reports as R
 from segmentry.plans import intake as IN
+from segmentry.plans.runs import Run
 from segmentry.sources import events as EV
 from segmentry.sources.tables import Tables
 
@@ -19,7 +20,7 @@ def test_rebuilt_tables_feed_the_gauges(spark, data_root):
     t = Tables(spark, str(data_root / "sf0.01"))
     run = tempfile.mkdtemp(prefix="rebuild-test-") + "/run"
     rows = IN.rebuild_backlog(t.delivery_events, t.file_listings, t.connections, run).collect()
-    commands, queue = spark.read.parquet(f"{run}/commands"), spark.read.parquet(f"{run}/queue_jobs")
+    commands, queue = (Run(spark, run).read(name) for name in ("commands", "queue_jobs"))
     assert commands.columns == t.commands.columns and queue.columns == t.queue_jobs.columns
     assert queue.select("id").distinct().count() == queue.count() == sum(r.n_jobs for r in rows) > 0
     later = "2100-01-01"

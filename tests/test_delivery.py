@@ -5,27 +5,40 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 import uuid
 
+import brute
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from segmentry import queries as Q
 from segmentry.operators import ledger as LG
+from segmentry.operators import planning as P
+from segmentry.plans import audiences as AU
 from segmentry.plans import delivery as D
+from segmentry.plans import intake as IN
 from segmentry.plans import operations as OPS
+from segmentry.plans import sending as S
+from segmentry.plans.runs import Run
+from segmentry.sinks import destinations
+from segmentry.sources import events as EV
+from segmentry.sources.tables import Tables
 
 
 class RecordingDestination:
     """Records every call as a file; fails as told.
 
-    ``fatal`` holds (revision, file, batch_no) keys answered with a fatal
+    ``fatal`` holds (revision, file, batch_no) of batches answered with a fatal
     error; ``flaky`` keys answer with a retryable error on the first call of
     each task and succeed after.
     """
 
     def __init__(self, root: str, fatal=(), flaky=()):
         self.root = root
-        self.fatal = {f"{r}-{f}-{b}" for r, f, b in fatal}
-        self.flaky = {f"{r}-{f}-{b}" for r, f, b in flaky}
+        self.fatal = {f"{r}::{f}-{b}" for r, f, b in fatal}
+        self.flaky = {f"{r}::{f}-{b}" for r, f, b in flaky}
         self.seen: set[str] = set()
 
     def send(self, audience_id: str, payload: str, key: str = "") -> str | None:
@@ -75,37 +88,135 @@ def inputs(spark):
     return lines_df, commands, settings
 
 
-def ledger(spark, run_dir):
-    cmds = spark.read.parquet(f"{D.latest_attempt(spark, run_dir)}/commands")
-    return {(r.event_revision, r.file): r.status for r in LG.ledger_files(cmds).collect()}
+def ledger(run):
+    return {(r.event_revision, r.file): r.status for r in LG.ledger_files(run.read("commands")).collect()}
 
 
-def test_outcomes_retries_and_resume(spark):
+def states(run):
+    return {(r.revision, r.file, r.batch_no): (r.state, r.sends, r.error_class) for r in run.read("batches").collect()}
+
+
+def test_a_file_stops_at_its_first_refused_batch(spark):
+    scratch = tempfile.mkdtemp(prefix="delivery-test-")
+    lines, commands, settings = inputs(spark)
+    destination = RecordingDestination(f"{scratch}/calls", fatal=[(1, "big.jsonl", 1)], flaky=[(1, "small.jsonl", 0)])
+    run = D.run_subscription_delivery(lines, commands, settings, destination, f"{scratch}/run")
+    assert sorted((r.revision, r.file, r.audience_id, r.batch_no, r.n_members) for r in run.read("payloads", by="audience_id").collect()
+                  if r.audience_id) == [(1, "big.jsonl", "aud1", 0, 10000), (1, "big.jsonl", "aud1", 1, 10000),
+                                        (1, "big.jsonl", "aud1", 2, 5000), (1, "small.jsonl", "aud1", 0, 3)]
+    assert states(run) == {(1, "big.jsonl", 0): ("accepted", 1, None), (1, "big.jsonl", 1): ("refused", 1, "fatal"),
+                           (1, "big.jsonl", 2): ("not_sent", 0, None), (1, "small.jsonl", 0): ("accepted", 2, "retryable"),
+                           (2, "other.jsonl", 0): ("not_sent", 0, None)}
+    # files without members have nothing to send, whether they have lines or not
+    assert ledger(run) == {(1, "big.jsonl"): "failed", (1, "small.jsonl"): "delivered", (1, "junk.jsonl"): "delivered",
+                           (1, "unlisted.jsonl"): "delivered", (2, "other.jsonl"): "failed"}
+    assert calls(f"{scratch}/calls") == {"1::big.jsonl-0": 1, "1::big.jsonl-1": 1, "1::small.jsonl-0": 2}
+
+
+class CrashingDestination(RecordingDestination):
+    """Ends the task that sends a certain batch, as a lost executor does."""
+
+    def send(self, audience_id: str, payload: str, key: str = "") -> str | None:
+        if key == "1::big.jsonl-2":
+            os._exit(1)
+        return super().send(audience_id, payload, key)
+
+
+def test_a_stopped_run_goes_on_after_its_last_stored_step(spark, monkeypatch):
+    monkeypatch.setattr(S, "BATCHES_PER_STEP", 1)
     scratch = tempfile.mkdtemp(prefix="delivery-test-")
     lines, commands, settings = inputs(spark)
-    run_dir = f"{scratch}/run"
-    first = RecordingDestination(f"{scratch}/calls", fatal=[(1, "big.jsonl", 1)], flaky=[(1, "small.jsonl", 0)])
-    batches = D.run_subscription_delivery(lines, commands, settings, first, run_dir)
-    assert sorted((r.revision, r.file, r.batch_no, r.n_members) for r in batches.collect()) == [
-        (1, "big.jsonl", 0, 10000), (1, "big.jsonl", 1, 10000), (1, "big.jsonl", 2, 5000),
-        (1, "small.jsonl", 0, 3), (2, "other.jsonl", 0, 1)]
-    assert ledger(spark, run_dir) == {(1, "big.jsonl"): "failed", (1, "small.jsonl"): "delivered",
-                                      (1, "junk.jsonl"): "delivered",
-                                      (1, "unlisted.jsonl"): "pending", (2, "other.jsonl"): "failed"}
-    made = calls(f"{scratch}/calls")
-    assert made["1-small.jsonl-0"] == 2            # one retry after a retryable error
-    assert made["1-big.jsonl-1"] == 1              # fatal: no retry
-    assert made["1-big.jsonl-2"] == 1              # a failure keeps no later batch back
-    assert "2-other.jsonl-0" not in made           # no audience: never sent
-
-    # Resume the same run with a healthy destination: only the failed batch goes again.
-    second = RecordingDestination(f"{scratch}/calls")
-    D.run_subscription_delivery(lines, commands, settings, second, run_dir)
-    again = calls(f"{scratch}/calls")
-    assert again["1-big.jsonl-1"] == 2
-    assert again["1-big.jsonl-0"] == made["1-big.jsonl-0"]
-    assert again["1-small.jsonl-0"] == made["1-small.jsonl-0"]
-    assert ledger(spark, run_dir)[(1, "big.jsonl")] == "delivered"
+    with pytest.raises(Exception, match="crashed|exited|EOF"):
+        D.run_subscription_delivery(lines, commands, settings, CrashingDestination(f"{scratch}/calls"), f"{scratch}/run")
+    before = calls(f"{scratch}/calls")
+    assert before == {"1::big.jsonl-0": 1, "1::big.jsonl-1": 1, "1::small.jsonl-0": 1}
+    run = D.run_subscription_delivery(lines, commands, settings, RecordingDestination(f"{scratch}/calls"), f"{scratch}/run")
+    assert calls(f"{scratch}/calls") == before | {"1::big.jsonl-2": 1}
+    assert ledger(run)[(1, "big.jsonl")] == "delivered"
+
+
+class SilentDestination:
+    """Never answers."""
+
+    def send(self, audience_id: str, payload: str, key: str = "") -> str | None:
+        time.sleep(60)
+        return None
+
+
+def test_a_silent_destination_is_an_error(monkeypatch):
+    monkeypatch.setattr(destinations, "SEND_LIMIT_S", 0.05)
+    accepted, error, sends = destinations.send_with_retries(SilentDestination(), "a", "{}", "k")
+    assert not accepted and error.startswith("TimeoutError") and sends == 1
+
+
+def test_receipts_follow_the_recorded_refusals(spark, data_root):
+    """Every batch against a plain replay of the recorded refusals."""
+    folder = data_root / "sf0.001"
+    found = {(r.revision, r.file, r.batch_no): r for r in Q.delivery_receipts(spark, str(folder)).collect()}
+    lines = pd.concat([pd.read_parquet(folder / f"{t}.parquet") for t in ("delivery_lines", "delivery_tails")])
+    kept = lines[[brute.parse_line(line)[0] for line in lines.line]]
+    choice = dict(pd.read_parquet(folder / "audience_settings.parquet")[["id", "audience_id"]].itertuples(index=False))
+    audience = {r.event_revision: choice.get(r.settings_id) for r in pd.read_parquet(folder / "commands.parquet").itertuples()}
+    refusals = {(r.revision, r.file, r.batch_no, r.send_no): r.error for r in pd.read_parquet(folder / "destination_errors.parquet").itertuples()}
+    expected = {}
+    for (revision, file), members in kept.groupby(["revision", "file"]).size().items():
+        going = audience.get(revision) is not None
+        for batch in range(-(-members // 10_000)):
+            sends, error, accepted = 0, None, False
+            while going and not accepted:
+                sends += 1
+                answer = refusals.get((revision, file, batch, sends))
+                accepted, error = answer is None, answer or error
+                going = accepted or (destinations.error_code(answer) in destinations.RETRYABLE_CODES and sends < 6)
+            state = "accepted" if accepted else "refused" if sends else "not_sent"
+            expected[revision, file, batch] = (audience.get(revision), min(10_000, members - 10_000 * batch), sends, error is not None, state)
+    assert {k: (r.audience_id, r.n_members, r.sends, r.error_class is not None, r.state) for k, r in found.items()} == expected
+    assert {"accepted", "refused", "not_sent"} == {r.state for r in found.values()}
+
+
+def test_each_missing_audience_is_created_once(spark, data_root):
+    t = Tables(spark, str(data_root / "sf0.01"))
+    scratch = tempfile.mkdtemp(prefix="audience-test-")
+    planned = P.planned_events(EV.decode_events(t.delivery_events), t.connections)
+
+    def create(name, settings):
+        run = Run(spark, f"{scratch}/{name}")
+        found = AU.create_missing(run, planned, t.profiles, settings, t.ad_accounts, "2026-04-01", RecordingDestination(f"{scratch}/calls"))
+        return {r.id: r for r in found.collect()}, run.read("settings")
+
+    few = t.audience_settings.where("id like '%1'")
+    first, written = create("first", few)
+    made = {r.audience_id for r in first.values() if r.origin == "create"}
+    assert len(made) == len([r for r in first.values() if r.ad_account_id]) == len(calls(f"{scratch}/calls")) > 1
+    assert create("first", few)[0] == first  # the same run goes on with its finished steps
+    second, _ = create("second", written)
+    assert {k: r.audience_id for k, r in second.items()} == {k: r.audience_id for k, r in first.items()}
+    assert {r.origin for r in second.values()} == {"stored"} and set(calls(f"{scratch}/calls").values()) == {1}
+
+
+def test_every_planned_file_is_settled_also_after_a_stop(spark, data_root, monkeypatch):
+    t = Tables(spark, str(data_root / "sf0.001"))
+    scratch = tempfile.mkdtemp(prefix="deliveries-test-")
+    # Made-up setting: every new connection asks for the earlier files of its dataset.
+    connections = t.connections.withColumn("quick_settings", F.lit('{"historical_data_enabled": true}'))
+
+    def start():
+        return IN.run_deliveries(t.delivery_events, t.file_listings, connections, t.profiles, t.audience_settings.limit(0), t.ad_accounts,
+                                 t.delivery_lines, t.snapshot_rows, "2026-04-01", RecordingDestination(f"{scratch}/calls"), f"{scratch}/run",
+                                 t.destination_errors)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(S, "batch_states", lambda *_: 1 / 0)  # stops after everything was sent
+        with pytest.raises(ZeroDivisionError):
+            start()
+    sent = calls(f"{scratch}/calls")
+    rows = start().collect()
+    assert calls(f"{scratch}/calls") == sent and {r.kind for r in rows} == {"subscription", "snapshot", "connection"}
+    status = ledger(Run(spark, f"{scratch}/run"))
+    failed = {(r.revision, r.file) for r in rows if r.outcome == "failed"}
+    assert status == {(r.revision, r.file): "failed" if (r.revision, r.file) in failed else "delivered" for r in rows}
+    assert all(r.outcome == ("delivered" if r.audience_status == "ok" and r.batches_sent == r.n_batches else "failed") for r in rows)
+    assert sum(r.batches_sent for r in rows) > 0
 
 
 def test_upserts_are_idempotent(spark):

@@ -65,6 +65,9 @@ GOLDEN = [
     ({"birthdate": "1980-03-10T23:30:00-05:00"},
      {"birth_day": H("11"), "birth_month": H("03"), "birth_year": H("1980")}),
     ({"birthdate": "1980-03-10t23:59:60z"}, {"birth_day": H("10"), "birth_month": H("03"), "birth_year": H("1980")}),
+    ({"birthdate": "1980-03-10T23:59:60+02:00"}, {"birth_day": H("10"), "birth_month": H("03"), "birth_year": H("1980")}),
+    ({"birthdate": "1980-03-10T10:15:60Z", "birth_year": 1980}, {"birth_year": H("1980")}),
+    ({"birthdate": "1980-03-10T10:59:60Z"}, {}),
     ({"birthdate": "1980-12-31T24:00:00Z"}, {"birth_day": H("01"), "birth_month": H("01"), "birth_year": H("1981")}),
     ({"birthdate": "1980-02-30T00:00:00Z", "birth_year": "1999"}, {"birth_year": H("1999")}),
     ({"birth_year": "1999"}, {"birth_year": H("1999")}),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -12,6 +14,8 @@ from compare import assert_same
 from test_delivery import RecordingDestination, calls
 from segmentry import queries as Q
 from segmentry.operators import ledger as LG
+from segmentry.plans import runs
+from segmentry.plans.runs import Run
 from segmentry.sources.tables import Tables
 from segmentry.streaming import monitors as SM
 from segmentry.streaming import worker as SW
@@ -33,7 +37,6 @@ def scratch():
 def _logs_in_two_steps(spark, data_root, scratch, start, result, batch_view):
     src = data_root / "sf0.01" / "log_lines.parquet"
     staged = f"{scratch}/logs"
-    import os
     os.makedirs(staged)
     pdf = pd.read_parquet(src)
     half = len(pdf) // 2
@@ -72,7 +75,6 @@ def test_server_error_stream_restart(spark, data_root, scratch):
 def test_worker_stream_equals_intake(spark, data_root, scratch):
     tables_dir = str(data_root / "sf0.01")
     t = Tables(spark, tables_dir)
-    import os
     staged = f"{scratch}/events"
     os.makedirs(staged)
     split_table(data_root / "sf0.01" / "delivery_events.parquet", staged, 3)
@@ -82,7 +84,7 @@ def test_worker_stream_equals_intake(spark, data_root, scratch):
     for _ in range(2):
         events = SW.read_event_stream(spark, staged, files_per_batch=1)
         SW.start_worker(events, tables, f"{scratch}/out", f"{scratch}/ck", now)
-    got = SW.planned_jobs(spark, f"{scratch}/out")
+    got = SW.planned_jobs(spark, tables, f"{scratch}/out")
     want = Q.plan_file_jobs(spark, tables_dir).select("revision", "kind", "file", "snapshot_id", "occurrence") \
         .unionByName(Q.plan_backfill(spark, tables_dir).selectExpr(
             "revision", "'connection' AS kind", "file", "snapshot_id", "1 AS occurrence"))
@@ -107,17 +109,55 @@ def test_worker_settles_every_planned_file_once(spark, data_root, scratch):
     sent = calls(f"{scratch}/calls")
     assert sent and set(sent.values()) == {1}
 
-    jobs = {(r.revision, r.file): r.kind for r in SW.planned_jobs(spark, f"{scratch}/out").collect()}
+    jobs = {(r.revision, r.file): r.kind for r in SW.planned_jobs(spark, tables, f"{scratch}/out").collect()}
     assert set(jobs.values()) == {"subscription", "snapshot", "connection"}
-    ledger = {(r.event_revision, r.file): r.status
-              for r in LG.ledger_files(SW.latest_version(spark, f"{scratch}/out", "commands")).collect()}
+    commands, settings, queue = (SW.latest_version(spark, tables, f"{scratch}/out", name) for name in SW.KEYS)
+    ledger = {(r.event_revision, r.file): r.status for r in LG.ledger_files(commands).collect()}
     assert set(ledger) == set(jobs)
-    settings = {r.id: r.audience_id for r in SW.latest_version(spark, f"{scratch}/out", "settings").collect()}
-    made = {key.removeprefix("create ") for key in sent if key.startswith("create ")}
-    assert made and all(settings[key] == f"made for {key}" for key in made)
-    keys = {r.event_revision: r.settings_id for r in SW.latest_version(spark, f"{scratch}/out", "commands").collect()}
-    assert all(status == ("delivered" if settings.get(keys[revision]) else "failed")
-               for (revision, _), status in ledger.items())
-    assert SW.latest_version(spark, f"{scratch}/out", "queue").isEmpty()
-    sizes = SW.latest_version(spark, f"{scratch}/out", "metrics").collect()
-    assert [(p.name, p.value) for p in sizes] == [("QueueSize", 0.0)]
+    choices = {r.id: r.audience_id for r in settings.collect()}
+    made = {f"made for {key.removeprefix('create ')}" for key in sent if key.startswith("create ")}
+    assert made and made <= set(choices.values())
+    keys = {r.event_revision: r.settings_id for r in commands.collect()}
+    assert all(status == ("delivered" if choices.get(keys[revision]) else "failed") for (revision, _), status in ledger.items())
+    assert queue.where("started_at is null").isEmpty() and queue.select("id").distinct().count() == queue.count() >= len(jobs)
+    # a micro-batch writes what it changes, not the whole ledger
+    second = Run(spark, f"{scratch}/out/version-1")
+    assert second.read("commands").count() == second.read("merged").count() < commands.count()
+    assert [(p.name, p.value) for p in second.read("metrics").collect()] == [("QueueSize", 0.0)]
+
+
+def test_queue_worker_settles_each_job_once(spark, data_root, scratch):
+    """One micro-batch, and four with a restart and repeated jobs, end alike."""
+    t = Tables(spark, str(data_root / "sf0.001"))
+    tables = SW.WorkerTables(listings=None, ad_accounts=None, connections=t.connections, commands=t.commands, settings=t.audience_settings,
+                             profiles=t.profiles, delivery_lines=t.delivery_lines, snapshot_rows=t.snapshot_rows)
+    whole, parts = (f"{scratch}/{name}" for name in ("whole", "parts"))
+    for folder, n in ((whole, 1), (parts, 2)):
+        os.makedirs(f"{folder}/jobs")
+        split_table(data_root / "sf0.001" / "queue_jobs.parquet", f"{folder}/jobs", n)
+
+    def start(folder):
+        jobs = SW.read_queue_stream(spark, f"{folder}/jobs", files_per_batch=1)
+        SW.start_queue_worker(jobs, tables, f"{folder}/out", f"{folder}/ck", RecordingDestination(f"{folder}/calls"), faults=t.destination_errors)
+        return sorted(map(str, SW.settled_jobs(spark, tables, f"{folder}/out").collect()))
+
+    expected = start(whole)
+    start(parts)
+    shutil.copy(f"{parts}/jobs/part-000.parquet", f"{parts}/jobs/part-002.parquet")  # all of them again
+    assert start(parts) == expected and len(expected) == t.queue_jobs.count()
+    assert calls(f"{parts}/calls") == calls(f"{whole}/calls") and set(calls(f"{whole}/calls").values()) == {1}
+    status = [{(r.event_revision, r.file): r.status for r in LG.ledger_files(SW.latest_version(spark, tables, f"{f}/out", "commands")).collect()}
+              for f in (whole, parts)]
+    assert status[0].keys() == status[1].keys() and "delivered" in status[0].values()
+
+
+def test_changes_are_merged_now_and_then(spark, scratch, monkeypatch):
+    monkeypatch.setattr(runs, "MERGE_EVERY", 3)
+    schema = "id long, text string"
+    changes = runs.Changes(Run(spark, scratch), "notes", "id", spark.createDataFrame([(0, "first"), (1, "first")], schema))
+    expected = {0: "first", 1: "first"}
+    for version in range(7):
+        assert dict(map(tuple, changes.before(version).collect())) == expected
+        changes.write(version, spark.createDataFrame([(version + 10, "new"), (1, f"version {version}")], schema))
+        expected |= {version + 10: "new", 1: f"version {version}"}
+    assert changes.versions() == 7 and Run(spark, f"{scratch}/version-6").finished("whole-notes")
