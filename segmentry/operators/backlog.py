@@ -153,13 +153,11 @@ def _grid_down(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(s / F.lit(step)).cast("bigint") * step)
 
 
-def backlog_series(queue_jobs: DataFrame) -> DataFrame:
-    """Queue size on every five-minute grid point of the enqueue span.
+def queue_deltas(queue_jobs: DataFrame) -> DataFrame:
+    """(ts, d): how much the queue's size changes at each grid point.
 
     Each job adds +1 at the first grid point at or after its enqueue and -1
-    at the first at or after its start; the size is the running sum. Deltas
-    are aggregated per grid point first, so the ordered running sum runs over
-    the grid (bounded by the time span), not over the jobs.
+    at the first at or after its start.
     """
     jobs = queue_jobs.select("enqueued_at", "started_at")
     # A job that started no later than it was enqueued is never queued.
@@ -167,9 +165,20 @@ def backlog_series(queue_jobs: DataFrame) -> DataFrame:
     plus = jobs.where(ever).select(_grid_up(F.col("enqueued_at")).alias("ts"), F.lit(1).alias("d"))
     minus = (jobs.where(F.col("started_at") > F.col("enqueued_at"))
              .select(_grid_up(F.col("started_at")).alias("ts"), F.lit(-1).alias("d")))
-    deltas = plus.unionByName(minus).groupBy("ts").agg(F.sum("d").alias("d"))
-    bounds = jobs.agg(_grid_down(F.min("enqueued_at")).alias("lo"), _grid_down(F.max("enqueued_at")).alias("hi"))
-    grid = bounds.select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {GRID_SECONDS} SECONDS"))).alias("ts"))
+    return plus.unionByName(minus).groupBy("ts").agg(F.sum("d").alias("d"))
+
+
+def queue_span(queue_jobs: DataFrame) -> DataFrame:
+    """One row (lo, hi): the first and the last grid point of the enqueue span."""
+    return queue_jobs.agg(_grid_down(F.min("enqueued_at")).alias("lo"), _grid_down(F.max("enqueued_at")).alias("hi"))
+
+
+def series_of(deltas: DataFrame, span: DataFrame) -> DataFrame:
+    """Queue size (ts, size) on every grid point of ``span``: the running sum of ``deltas``.
+
+    The ordered sum runs over the grid (bounded by the time span), not over the jobs.
+    """
+    grid = span.where("lo is not null").select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {GRID_SECONDS} SECONDS"))).alias("ts"))
     # Every delta falls at or after the first grid point (a start never
     # precedes its enqueue), so the running sum over the grid is complete.
     merged = grid.join(deltas, "ts", "left")
@@ -177,6 +186,11 @@ def backlog_series(queue_jobs: DataFrame) -> DataFrame:
     return merged.select("ts", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w).cast("bigint").alias("size"))
 
 
+def backlog_series(queue_jobs: DataFrame) -> DataFrame:
+    """Queue size on every five-minute grid point of the enqueue span."""
+    return series_of(queue_deltas(queue_jobs), queue_span(queue_jobs))
+
+
 def backlog_alerts(series: DataFrame) -> DataFrame:
     """Out-of-control monitor over each trailing hour of the series.
 

@@ -51,37 +51,12 @@ def status_json(status_type: Column, files: Column) -> Column:
     return F.to_json(F.struct(status_type.alias("type"), files.alias("files")))
 
 
-def upsert_commands(commands: DataFrame, changes: DataFrame, now) -> DataFrame:
-    """Next ledger: insert by revision; on conflict replace status and updated_at.
-
-    ``changes`` has (event_revision, settings_id, files). A changed command is
-    ``processing_files`` with the change's files (all pending again); its
-    settings_id and created_at stay. Applying the same changes twice gives
-    the same table.
-    """
-    t = F.lit(now).cast("timestamp")
-    cur = parse_status(commands).select(
-        "event_revision", F.col("settings_id").alias("_c_settings"), F.col("status_type").alias("_c_type"),
-        F.col("files").alias("_c_files"), F.col("created_at").alias("_c_created"),
-        F.col("updated_at").alias("_c_updated"))
-    ch = changes.select("event_revision", F.col("settings_id").alias("_n_settings"),
-                        F.col("files").alias("_n_files"), F.lit(True).alias("_changed"))
-    j = cur.join(ch, "event_revision", "full_outer")
-    changed = F.coalesce(F.col("_changed"), F.lit(False))
-    stored = F.col("_c_created").isNotNull()
-    return j.select(
-        "event_revision",
-        F.when(stored, F.col("_c_settings")).otherwise(F.col("_n_settings")).alias("settings_id"),
-        F.when(changed, F.lit(PROCESSING_FILES)).otherwise(F.col("_c_type")).alias("status_type"),
-        F.when(changed, F.col("_n_files")).otherwise(F.col("_c_files")).alias("files"),
-        F.when(stored, F.col("_c_created")).otherwise(t).alias("created_at"),
-        F.when(changed, t).otherwise(F.col("_c_updated")).alias("updated_at"))
-
-
 def merge_commands(commands: DataFrame, changes: DataFrame, now) -> DataFrame:
-    """The next ledger in the columns of the ledger table, by the rules of :func:`upsert_commands`.
+    """The next ledger: insert by revision; on conflict replace status and updated_at.
 
-    ``changes`` also has the event text as ``payload``; a stored one stays.
+    ``changes`` has event_revision, settings_id, files and the event text as ``payload``. The
+    files of a changed command are the change's, all pending again; its settings_id, payload and
+    created_at stay. Applying the same changes twice gives the same table.
     """
     t = F.lit(now).cast("timestamp")
     new = changes.select("event_revision", F.col("settings_id").alias("_settings"), F.col("payload").alias("_payload"),

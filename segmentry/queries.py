@@ -579,6 +579,13 @@ def server_error_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SM.server_error_result(spark, f"{run}/out")
 
 
+def backlog_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the queue's history through the backlog monitor; return the final alerts."""
+    run = new_run_dir(spark, "backlog-stream")
+    SM.start_backlog_monitor(SM.read_queue_stream(spark, stream_path(tables_dir, "queue_jobs")), f"{run}/out", f"{run}/checkpoint")
+    return SM.backlog_alert_result(spark, f"{run}/out")
+
+
 def _worker_tables(t: Tables) -> SW.WorkerTables:
     return SW.WorkerTables(listings=t.file_listings, connections=t.connections, commands=t.commands,
                            settings=t.audience_settings, profiles=t.profiles, ad_accounts=t.ad_accounts,

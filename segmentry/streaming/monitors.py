@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.functions import json as J
+from segmentry.operators import backlog as BL
 from segmentry.operators import monitoring as MON
+from segmentry.plans.runs import Changes, Run
 from segmentry.session import ensure_conf
 
 STATE_VERSION_PREFIX = "version="
@@ -128,3 +130,59 @@ def server_error_result(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = latest_version(spark, out_dir)
     return latest.select("window_start", "window_end", F.col("n_responses").cast("bigint").alias("n_responses"),
                          F.col("n_5xx").cast("bigint").alias("n_5xx"), (F.col("n_5xx") > 0).alias("alert"))
+
+
+def read_queue_stream(spark: SparkSession, path: str, files_per_batch: int | None = None, ticking: bool = False) -> DataFrame:
+    """Jobs as they reach the queue's history: enqueued_at, started_at and now (null).
+
+    With ``ticking`` the stream also has one row a minute with the time in ``now``, so
+    that the monitor goes on while no jobs arrive.
+    """
+    ensure_conf(spark)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    none = F.lit(None).cast("timestamp")
+    jobs = reader.parquet(path).select("enqueued_at", "started_at", none.alias("now"))
+    if not ticking:
+        return jobs
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("advanceMillisPerBatch", 60_000).load()
+    return jobs.unionByName(ticks.select(none.alias("enqueued_at"), none.alias("started_at"), F.current_timestamp().alias("now")))
+
+
+def backlog_batch_handler(out_dir: str):
+    """The foreachBatch function of the backlog monitor.
+
+    What each grid point adds to the queue is kept as changes: a job that arrives late still
+    counts wherever it waited, and a micro-batch that runs again after a stop counts once.
+    Every micro-batch writes the ``alerts`` of the whole time so far, up to the
+    latest job or tick.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        run = Run(spark, f"{out_dir}/version-{batch_id}")
+        deltas = Changes(Run(spark, out_dir), "deltas", "ts", spark.createDataFrame([], "ts timestamp, d bigint"))
+        jobs = batch.where("enqueued_at is not null")
+        new = run.table("new", lambda: BL.queue_deltas(jobs))
+        before = deltas.before(batch_id).join(new.select("ts"), "ts", "left_semi")
+        deltas.write(batch_id, before.unionByName(new).groupBy("ts").agg(F.sum("d").alias("d")))
+        last = Run(spark, f"{out_dir}/version-{batch_id - 1}")
+        seen = BL.queue_span(batch.select(F.coalesce("enqueued_at", "now").alias("enqueued_at")))
+        if last.finished("span"):
+            seen = seen.unionByName(last.read("span"))
+        span = run.table("span", lambda: seen.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+        run.table("alerts", lambda: BL.backlog_alerts(BL.series_of(deltas.before(batch_id + 1), span)))
+    return handle
+
+
+def start_backlog_monitor(jobs: DataFrame, out_dir: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
+    """Watch the queue for a backlog that grows or is stuck; with ``wait`` until the input is consumed."""
+    writer = jobs.writeStream.foreachBatch(backlog_batch_handler(out_dir)).option("checkpointLocation", checkpoint)
+    return _run((writer.trigger(availableNow=True) if wait else writer.trigger(processingTime="1 minute")).start(), wait)
+
+
+def backlog_alert_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts of the last micro-batch."""
+    none = spark.createDataFrame([], "ts timestamp, growing boolean, not_changing boolean, not_empty boolean, out_of_control boolean")
+    versions = Changes(Run(spark, out_dir), "deltas", "ts", none).versions()
+    return Run(spark, f"{out_dir}/version-{versions - 1}").read("alerts") if versions else none

@@ -222,18 +222,14 @@ def test_every_planned_file_is_settled_also_after_a_stop(spark, data_root, monke
 def test_upserts_are_idempotent(spark):
     _, commands, settings = inputs(spark)
     now = "2026-03-03 00:00:00"
-    changes = spark.createDataFrame([(2, "profile_p:subscription_s2", {"other.jsonl": "pending"}),
-                                     (3, "profile_q:subscription_s3", {})],
-                                    "event_revision bigint, settings_id string, files map<string,string>")
-    once = LG.upsert_commands(commands, changes, now)
-    as_table = once.select("event_revision", F.lit("{}").alias("payload"), "settings_id",
-                           LG.status_json(F.col("status_type"), F.col("files")).alias("status"),
-                           "created_at", "updated_at")
-    twice = LG.upsert_commands(as_table, changes, now)
-    key = lambda df: sorted((r.event_revision, r.settings_id, r.status_type, str(sorted((r.files or {}).items())),
-                             str(r.created_at), str(r.updated_at)) for r in df.collect())
-    assert key(once) == key(twice)
-    assert {r.event_revision for r in once.collect()} == {1, 2, 3}
+    changes = spark.createDataFrame([(2, "other", "{}", {"other.jsonl": "pending"}), (3, "profile_q:subscription_s3", "{3}", {})],
+                                    "event_revision bigint, settings_id string, payload string, files map<string,string>")
+    once = LG.merge_commands(commands, changes, now)
+    assert once.columns == commands.columns
+    assert sorted(map(str, once.collect())) == sorted(map(str, LG.merge_commands(once, changes, now).collect()))
+    rows = {r.event_revision: r for r in once.collect()}
+    assert set(rows) == {1, 2, 3} and rows[2].settings_id == "profile_p:subscription_s2" and rows[3].payload == "{3}"
+    assert str(rows[2].created_at) < str(rows[2].updated_at) == str(rows[3].created_at)
     s_changes = spark.createDataFrame([("profile_p:subscription_s1", "aud9", 1), ("new", "aud2", 5)],
                                       "id string, audience_id string, first_revision bigint")
     s1 = LG.upsert_settings(settings, s_changes, now)

@@ -161,3 +161,25 @@ def test_changes_are_merged_now_and_then(spark, scratch, monkeypatch):
         changes.write(version, spark.createDataFrame([(version + 10, "new"), (1, f"version {version}")], schema))
         expected |= {version + 10: "new", 1: f"version {version}"}
     assert changes.versions() == 7 and Run(spark, f"{scratch}/version-6").finished("whole-notes")
+
+
+def test_backlog_monitor_equals_batch_also_for_late_jobs(spark, data_root, scratch):
+    jobs = pd.read_parquet(data_root / "sf0.01" / "queue_jobs.parquet").sample(frac=1, random_state=2)
+    os.makedirs(f"{scratch}/jobs")
+    for part in range(3):  # shuffled rows: jobs arrive long after they were enqueued
+        jobs.iloc[part::3].to_parquet(f"{scratch}/jobs/part-{part}.parquet", index=False)
+        if part:
+            SM.start_backlog_monitor(SM.read_queue_stream(spark, f"{scratch}/jobs", files_per_batch=1), f"{scratch}/out", f"{scratch}/ck")
+    want = Q.backlog_alerts(spark, str(data_root / "sf0.01"))
+    assert_same(SM.backlog_alert_result(spark, f"{scratch}/out"), want.toPandas())
+
+
+def test_backlog_monitor_goes_on_without_jobs(spark, scratch):
+    # Made-up queue: one job that waits, then nothing but the clock.
+    handle = SM.backlog_batch_handler(f"{scratch}/out")
+    rows = [("2026-03-02 00:00:00", None), (None, "2026-03-02 01:00:00"), (None, "2026-03-02 01:10:00")]
+    for version, (enqueued, now) in enumerate(rows):
+        batch = spark.createDataFrame([(enqueued, None, now)], "enqueued_at string, started_at string, now string")
+        handle(batch.select(*[F.to_timestamp(c).alias(c) for c in batch.columns]), version)
+    alerts = SM.backlog_alert_result(spark, f"{scratch}/out").orderBy("ts").collect()
+    assert [(str(r.ts)[11:16], r.not_changing, r.out_of_control) for r in alerts] == [(t, True, True) for t in ("01:00", "01:05", "01:10")]
