@@ -1,11 +1,17 @@
 """Benchmark items inside documents.
 
 A passage contains an item if their sets of five-word shingles are similar enough,
-where shingles that many items share weigh less. Each item is marked by its
-heaviest shingles, as many as together weigh more than a similar passage may lack:
-so every such passage has at least one of the marks, wherever its words were
-changed, added or left out. Around each mark that a document has, the most similar
-passage is sought among all that begin with a shingle of the item.
+where shingles that many items share weigh less. Candidates come from SimHash
+fingerprints of windows: all windows of an item against all windows of a document.
+Fingerprints are indexed by four blocks of their bits; of two that differ in at
+most three bits, one block is the same, so the index misses none of them. Around each
+window found, the most similar passage is sought among all that begin with a
+shingle of the item, and its exact similarity decides.
+
+Windows are sized so that a copy which is similar enough always has one that its edits
+spare: an edited word takes five shingles from a copy, and it may lack no more than
+a ninth of them. Windows of the whole item's size would need fingerprints to differ in far
+more bits, which no index finds.
 """
 
 from __future__ import annotations
@@ -22,6 +28,8 @@ from pyspark.sql.types import StructType
 from segmentry.llm.text import shingles, slices, split_words
 
 SIMILARITY = 0.8
+#: Bits in which fingerprints may differ: one less than there are blocks.
+RADIUS = 3
 ITEM_BLOCK = 20_000
 #: Passages that are compared at once.
 STARTS = 256
@@ -30,50 +38,111 @@ _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64(
 _FILTER = np.uint64(64 - 22)
 
 
+def window_size(count: int) -> int:
+    """Shingles in each window of an item that has ``count`` of them."""
+    return 16 if count >= 40 else 6 if count >= 12 else 1
+
+
+def fingerprints(runs: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of the ``size`` shingles from each start: every bit as most of them have it."""
+    out = np.zeros(len(starts), np.uint64)
+    for a in range(0, len(starts), 4_096):
+        held = runs[starts[a:a + 4_096, None] + np.arange(size)]
+        bits = np.unpackbits(held.view(np.uint8).reshape(len(held), size, 8), axis=2).sum(axis=1, dtype=np.int32)
+        out[a:a + 4_096] = np.packbits(2 * bits > size, axis=1).view(np.uint64)[:, 0]
+    return out
+
+
+class BlockIndex:
+    """Fingerprints by each of four blocks of 16 bits."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints, self.orders = prints, []
+        for shift in range(0, 64, 16):
+            block = (prints >> np.uint64(shift)).astype(np.uint16)
+            order = np.argsort(block, kind="stable")
+            self.orders.append((np.uint64(shift), block[order], order.astype(np.int32)))
+
+    def near(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (place in ``asked``, place in the index) that differ in at most RADIUS bits."""
+        pairs = []
+        for shift, blocks, order in self.orders:
+            own = (asked >> shift).astype(np.uint16)
+            first, last = (np.searchsorted(blocks, own, side=side) for side in ("left", "right"))
+            count = last - first
+            at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            place, found = np.repeat(np.arange(len(asked)), count), order[np.repeat(first, count) + at]
+            close = np.bitwise_count(asked[place] ^ self.prints[found]) <= RADIUS
+            pairs.append(np.stack([place[close], found[close]]))
+        return tuple(np.unique(np.concatenate(pairs, axis=1), axis=1))
+
+
 @dataclass
 class Items:
-    """Benchmark items with their shingles (sorted) and weights, and the marks to look up."""
+    """Benchmark items with their shingles (sorted) and weights, and their windows to look up."""
 
     ids: list[int]
+    lengths: list[int]
     held: list[np.ndarray]
     weights: list[np.ndarray]
     unknown: float
-    marks: np.ndarray
-    owners: np.ndarray
-    passes: np.ndarray
+    windows: dict[int, tuple[BlockIndex, np.ndarray]]
+    known: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]], shared: dict[int, int], total: int) -> "Items":
         """Items (id, text) of a benchmark of ``total``, with the counts of shingles that several of them have."""
         runs, starts = shingles(split_words(pa.array([t for _, t in rows], pa.string()), "full"))
+        lengths = np.diff(starts)
         held = [np.unique(runs[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
         weights = [np.log1p(total / np.array([shared.get(run, 1) for run in own.tolist()], np.float64)) for own in held]
-        marks = [own[_heaviest(weight)] for own, weight in zip(held, weights, strict=True)]
-        every, owners = np.concatenate(marks or [runs]), np.repeat(np.arange(len(marks)), [len(m) for m in marks])
-        order = np.argsort(every, kind="stable")
-        passes = np.zeros(1 << 22, bool)
-        passes[every >> _FILTER] = True
-        return cls([item for item, _ in rows], held, weights, float(np.log1p(total)), every[order], owners[order], passes)
-
-    def met(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of marks in ``runs`` and the items that they stand for."""
-        place = np.flatnonzero(self.passes[runs >> _FILTER])
-        first, last = (np.searchsorted(self.marks, runs[place], side=side) for side in ("left", "right"))
-        count = last - first
-        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return np.repeat(place, count), self.owners[np.repeat(first, count) + at]
+        places: dict[int, list] = {}
+        for i, (first, count) in enumerate(zip(starts.tolist(), lengths.tolist(), strict=False)):
+            if not count:
+                continue
+            size = window_size(count)
+            begin = np.unique(np.append(np.arange(0, count - size + 1, max(1, size // 4)), count - size))
+            ahead = np.concatenate(([0.0], np.cumsum(weights[i][np.searchsorted(held[i], runs[first:first + count])])))
+            heavy = ahead[begin + size] - ahead[begin]
+            # windows of what many items share stand for little of an item and would name them all
+            begin = begin[heavy >= heavy.max() / 2]
+            places.setdefault(size, []).append((first + begin, np.full(len(begin), i)))
+        windows = {}
+        for size, parts in places.items():
+            begin, owner = (np.concatenate(x) for x in zip(*parts, strict=True))
+            windows[size] = BlockIndex(fingerprints(runs, begin, size)), owner
+        known = np.zeros(1 << 22, bool)
+        known[runs >> _FILTER] = True
+        return cls([item for item, _ in rows], lengths.tolist(), held, weights, float(np.log1p(total)), windows, known)
+
+    def met(self, runs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where windows of the texts are near an item's, and the items.
+
+        Fingerprints are made only of windows with mostly shingles that some item has; others
+        can't be in a similar passage without one of these beside them.
+        """
+        ahead = np.concatenate(([0], np.cumsum(self.known[runs >> _FILTER])))
+        left = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(runs))  # shingles from here to the text's end
+        places, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size, (index, owner) in self.windows.items():
+            begin = np.flatnonzero(left >= size)
+            begin = begin[4 * (ahead[begin + size] - ahead[begin]) >= 3 * size]
+            place, found = index.near(fingerprints(runs, begin, size))
+            places.append(begin[place])
+            items.append(owner[found])
+        return np.concatenate(places), np.concatenate(items)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the items in it with their best similarity and place."""
         words = split_words(texts, "full")
         runs, starts = shingles(words)
         found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        place, item = self.met(runs)
+        place, item = self.met(runs, starts)
         text = np.searchsorted(starts, place, side="right") - 1
         order = np.lexsort((place, item, text))
         done = (-1, -1, 0)
         for t, i, p in zip(text[order].tolist(), item[order].tolist(), place[order].tolist(), strict=True):
-            longest = len(self.held[i]) * 5 // 4 + 1
+            longest = self.lengths[i] * 5 // 4 + 1
             if done[:2] == (t, i) and p < done[2]:
                 continue
             # all passages with this mark, and those that begin up to the next one's reach
@@ -112,19 +181,14 @@ class Items:
         return out
 
 
-def _heaviest(weights: np.ndarray) -> np.ndarray:
-    """Places of the fewest weights that sum to more than a similar passage may lack."""
-    order = np.argsort(-weights, kind="stable")
-    return order[:int(np.searchsorted(np.cumsum(weights[order]), (1 - SIMILARITY) * weights.sum() + 1e-9, side="right")) + 1]
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All columns of ``documents`` and ``leaks``: the benchmark items in each text.
 
     A leak has the item's id, the similarity and the place in words. Words are
     compared in lower case. Null and empty texts, and items without words or id,
     have no part in any leak; an item id that repeats is looked for in each of its
-    texts, and one of under five words only in texts of just these. A column named
+    texts, and one of under five words only in texts of just these, for such words stand in
+    many texts that have nothing to do with the benchmark. A column named
     ``leaks`` is replaced. The benchmark is sent to the tasks
     in blocks of at most about ITEM_BLOCK items, each with a pass over the documents;
     shingles weigh by their counts in the whole benchmark.

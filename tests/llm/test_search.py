@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from segmentry.llm.decontaminate import find_leaks
+from segmentry.llm.decontaminate import BlockIndex, find_leaks
 from segmentry.llm.hamming import MultiIndex, codes, nearest
 
 
@@ -67,6 +67,25 @@ def test_leaks(spark):
     assert find_leaks(frame.limit(0), spark.createDataFrame(benchmark, "item_id long, text string, x string")).count() == 0
 
 
+def test_near_fingerprints_are_all_found():
+    draw = np.random.default_rng(1)
+    prints = draw.integers(0, 2**63, 500).astype(np.uint64)
+    prints[250:] = prints[:250] ^ (np.uint64(1) << draw.integers(0, 64, 250).astype(np.uint64)) ^ (np.uint64(1) << draw.integers(0, 64, 250).astype(np.uint64))
+    place, found = BlockIndex(prints).near(prints[:300])
+    apart = np.bitwise_count(prints[:300, None] ^ prints)
+    assert set(zip(place.tolist(), found.tolist(), strict=True)) == set(zip(*map(np.ndarray.tolist, np.nonzero(apart <= 3)), strict=True))
+
+
+def test_items_with_repeated_parts_are_found(spark):
+    draw = random.Random(3)
+    text = lambda n: ["".join(draw.choices("abcdefghij", k=5)) for _ in range(n)]
+    items = [(text(25) * 9)[:size] for size in (60, 175, 225)] + [text(100) + text(50) * 3]
+    documents = [(i, " ".join(text(40) + item + text(40))) for i, item in enumerate(items)]
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"),
+                       spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, x.item_id) for r in found.collect() for x in r.leaks if x.item_id == r.doc_id} == {(i, i) for i in range(4)}
+
+
 @pytest.mark.parametrize("size", [50, 59, 90, 200, 300])
 def test_edited_copies_are_found(spark, size):
     draw = random.Random(size)
