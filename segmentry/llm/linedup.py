@@ -23,9 +23,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from segmentry.llm.text import Words, mix, slices, split_words, word_hashes
 
-#: Lines of fewer words are left alone.
+#: Lines of fewer words are left alone: single words such as "Yes" or "Contents" repeat by nature.
 LEAST_WORDS = 2
-#: Lines of fewer words must be equal.
+#: Lines of fewer words must be equal: short ones a word apart, "Chapter one" and "Chapter two", mostly say different things.
 LEAST_NEAR = 10
 #: Size of the filter that spares most other lines the second reading; any size is right.
 FILTER_BITS = 1 << 24
@@ -96,7 +96,7 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
 
 
-def _read(documents: DataFrame) -> DataFrame:
+def _read(documents: DataFrame, least_words: int, least_near: int) -> DataFrame:
     """All lines of enough words, with the keys of their halves where they may be near others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +104,8 @@ def _read(documents: DataFrame) -> DataFrame:
             words, owner, number = _lines(batch.column("text"))
             size = np.diff(words.starts)
             whole, halves = line_hashes(words)
-            kept = np.flatnonzero(size >= LEAST_WORDS)
-            near = size[kept] >= LEAST_NEAR
+            kept = np.flatnonzero(size >= least_words)
+            near = size[kept] >= least_near
             ends = np.concatenate(([0], np.cumsum(near * 4))).astype(np.int32)
             yield _batch([batch.column("doc_id").take(pa.array(owner[kept])), batch.column("row").take(pa.array(owner[kept])),
                           number[kept].astype(np.int32), _signed(whole[kept]),
@@ -115,7 +115,7 @@ def _read(documents: DataFrame) -> DataFrame:
     return _keyed(documents).mapInArrow(run, f"{LINE}, halves array<long>")
 
 
-def _words_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def _words_of(documents: DataFrame, wanted: DataFrame, least_near: int) -> DataFrame:
     """Word hashes of the lines ``wanted`` by hash, and of a few others that a filter lets pass."""
     width = FILTER_BITS // 64
     bits = (wanted.select(F.pmod("hash", F.lit(FILTER_BITS)).alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
@@ -129,7 +129,7 @@ def _words_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             words, owner, number = _lines(batch.column("text"))
             whole = line_hashes(words)[0]
             bit = whole.view(np.int64) % FILTER_BITS
-            kept = np.flatnonzero((np.diff(words.starts) >= LEAST_NEAR) & (sent.value[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1) > 0))
+            kept = np.flatnonzero((np.diff(words.starts) >= least_near) & (sent.value[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1) > 0))
             hashed = word_hashes(words.vocabulary)
             held = [hashed[words.codes[a:b]].tobytes() for a, b in zip(words.starts[kept], words.starts[kept + 1], strict=True)]
             yield _batch([batch.column("doc_id").take(pa.array(owner[kept])), batch.column("row").take(pa.array(owner[kept])),
@@ -138,14 +138,43 @@ def _words_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return _keyed(documents).mapInArrow(run, f"{LINE}, words binary")
 
 
-def _near(documents: DataFrame, lines: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
-    """Hashes of the lines that have an earlier line within one word."""
+def _earlier(keys: DataFrame) -> DataFrame:
+    """(hash, other): lines with the earliest line that each of their keys links them to."""
+    # lines that lack different words are one word apart only by way of the variant itself
+    same = keys.groupBy("key", "left_out").agg(F.min("own").alias("first"))
+    whole = same.where("left_out = -1").select("key", F.col("first").alias("whole"))
+    shorter = same.where("left_out >= 0").groupBy("key").agg(F.min("first").alias("shorter"))
+    pairs = keys.join(same, ["key", "left_out"]).join(whole, "key", "left").join(shorter, "key", "left").select(
+        "hash", "own", F.explode(F.array("first", "whole", F.when(F.col("left_out") == -1, F.col("shorter")))).alias("earlier"))
+    return pairs.where("earlier < own").select("hash", F.col("earlier.hash").alias("other")).distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines in ``pairs`` that are truly within one word of the other."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [within_one(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+                    for a, b in zip(batch.column("words").to_pylist(), batch.column("those").to_pylist(), strict=True)]
+            yield _batch([batch.column("hash").filter(pa.array(good, pa.bool_()))], "hash")
+
+    return (pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("words").alias("those")), "other")
+            .select("hash", "words", "those").mapInArrow(verify, "hash long").distinct())
+
+
+def _near(documents: DataFrame, lines: DataFrame, firsts: DataFrame, folder: str, least_near: int) -> DataFrame:
+    """Hashes of the lines that have an earlier line within one word which stays.
+
+    Lines are settled in rounds. In each, lines without an earlier partner stay, and those
+    linked to a line that stays go. What is left, such as the end of a chain of
+    lines that each differ from the one before, goes on with the lines that have not gone.
+    """
     spark = documents.sparkSession
     halves = lines.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
     halves.join(shared.select("half"), "half").select("hash").distinct().write.parquet(f"{folder}/wanted")
     wanted = spark.read.parquet(f"{folder}/wanted").join(firsts, "hash").select("hash", "place")
-    read = _words_of(documents, spark.read.parquet(f"{folder}/wanted")).withColumn("seen", _place())
+    read = _words_of(documents, spark.read.parquet(f"{folder}/wanted"), least_near).withColumn("seen", _place())
     read.join(wanted, "hash").where("seen = place").select("hash", "place", "words").dropDuplicates(["hash"]).write.parquet(f"{folder}/near-words")
     held = spark.read.parquet(f"{folder}/near-words")
 
@@ -162,47 +191,51 @@ def _near(documents: DataFrame, lines: DataFrame, firsts: DataFrame, folder: str
     held.select("hash", "words").mapInArrow(run, "key long, left_out int, hash long").write.parquet(f"{folder}/variants")
     keys = spark.read.parquet(f"{folder}/variants")
     met = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("key")
-    keys = keys.join(met, "key").join(held.select("hash", F.struct("place", "hash").alias("own")), "hash")
-    # lines that lack different words are one word apart only by way of the variant itself
-    same = keys.groupBy("key", "left_out").agg(F.min("own").alias("first"))
-    whole = same.where("left_out = -1").select("key", F.col("first").alias("whole"))
-    shorter = same.where("left_out >= 0").groupBy("key").agg(F.min("first").alias("shorter"))
-    pairs = keys.join(same, ["key", "left_out"]).join(whole, "key", "left").join(shorter, "key", "left").select(
-        "hash", "own", F.explode(F.array("first", "whole", F.when(F.col("left_out") == -1, F.col("shorter")))).alias("earlier"))
-    pairs = pairs.where("earlier < own").select("hash", F.col("earlier.hash").alias("other")).distinct()
-    texts = held.select("hash", "words")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = [within_one(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
-                    for a, b in zip(batch.column("words").to_pylist(), batch.column("those").to_pylist(), strict=True)]
-            yield _batch([batch.column("hash").filter(pa.array(good, pa.bool_()))], "hash")
-
-    return (pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("words").alias("those")), "other")
-            .select("hash", "words", "those").mapInArrow(verify, "hash long").distinct())
+    keys.join(met, "key").write.parquet(f"{folder}/keys")
+    keys = spark.read.parquet(f"{folder}/keys")
+    places = held.select("hash", F.struct("place", "hash").alias("own"))
+    texts, gone, number, left = held.select("hash", "words"), [], 0, None
+    pairs = _earlier(keys.join(places, "hash"))
+    while True:
+        pairs.write.parquet(f"{folder}/pairs-{number}")
+        pairs = spark.read.parquet(f"{folder}/pairs-{number}")
+        open_lines = pairs.select("hash").distinct()
+        settled = pairs.join(open_lines.withColumnRenamed("hash", "other"), "other", "left_anti")
+        _verified(settled, texts).write.parquet(f"{folder}/gone-{number}")
+        gone.append(f"{folder}/gone-{number}")
+        dropped = spark.read.parquet(*gone)
+        rest = open_lines.join(dropped, "hash", "left_anti")
+        rest.write.parquet(f"{folder}/rest-{number}")
+        rest = spark.read.parquet(f"{folder}/rest-{number}")
+        before, left = left, rest.count()
+        # the earliest open line is settled in each round, unless a key stood for two different lines
+        if left in (0, before):
+            return dropped
+        touched = keys.join(rest, "hash", "left_semi").select("key").distinct()
+        live = keys.join(touched, "key", "left_semi").join(dropped, "hash", "left_anti")
+        pairs = _earlier(live.join(places, "hash")).join(rest, "hash", "left_semi")
+        number += 1
 
 
 def _place() -> Column:
     return F.struct("doc_id", "row", "line")
 
 
-def drop_repeated_lines(documents: DataFrame, folder: str) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, folder: str, least_words: int = LEAST_WORDS, least_near: int = LEAST_NEAR) -> DataFrame:
     """All columns of ``documents``, the text without repeated lines, and ``n_dropped``.
 
     Lines are ordered by doc_id (null first), then by the hash of their text, then by
-    number. A line goes if an earlier one has the same words (lower case), or, from
-    LEAST_NEAR words on, all but one, whether or not that one stays. Lines of fewer
-    than LEAST_WORDS words stay. Texts without repeated lines, null ones too, are left
+    number. A line goes if an earlier one that stays has the same words (lower case), or,
+    from ``least_near`` words on, all but one. Lines of fewer than ``least_words`` words stay. Texts without repeated lines, null ones too, are left
     as they are; rows alike in id and text are one document. A column ``n_dropped`` is
     replaced. The new ``folder`` takes what is written on the way.
     """
     spark = documents.sparkSession
-    _read(documents).write.parquet(f"{folder}/lines")
+    _read(documents, least_words, least_near).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
     lines.groupBy("hash").agg(F.min(_place()).alias("place"), F.max(_place()).alias("last")).write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
-    _near(documents, lines, firsts, folder).write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near").withColumn("near", F.lit(True))
+    near = _near(documents, lines, firsts, folder, least_near).withColumn("near", F.lit(True))
     judged = firsts.join(near, "hash", "left").where("near or place < last").select("hash", "near", "place")
     dropped = (lines.select("doc_id", "row", "line", "hash").join(judged, "hash").where(F.col("near").isNotNull() | (_place() > F.col("place")))
                .groupBy("doc_id", "row").agg(F.collect_set("line").alias("drop"))
@@ -223,5 +256,5 @@ def drop_repeated_lines(documents: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*arrays, pa.array([len(set(d or ())) for d in drops], pa.int64())], names=[*columns, "n_dropped"])
 
     joined = kept.join(dropped, kept["doc_id"].cast("long").eqNullSafe(dropped["of"]) & (F.xxhash64(kept["text"]) == dropped["text_row"]), "left")
-    return (joined.select(*(kept[c] for c in columns), F.col("drop").alias("lines to drop"))
+    return (joined.select(*(kept[c] for c in columns), dropped["drop"].alias("lines to drop"))
             .mapInArrow(run, StructType([*kept.schema.fields, StructField("n_dropped", LongType())])))

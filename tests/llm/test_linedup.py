@@ -62,16 +62,24 @@ def test_matches_a_plain_scan(spark):
         for raw in (text or "").split("\n"):
             words = raw.lower().split()
             gone = len(words) >= 2 and any(w == words or min(len(w), len(words)) >= 10 and _near(w, words) for w in earlier)
-            if len(words) >= 2 and words not in earlier:
+            if not gone and len(words) >= 2:
                 earlier.append(words)
             if not gone:
                 kept.append(raw)
         expected[i] = None if text is None else "\n".join(kept)
-    frame = spark.createDataFrame(rows, "doc_id long, text string, hash string, row long").repartition(4)
+    frame = spark.createDataFrame(rows, "doc_id long, text string, drop string, row long").repartition(4)
     got = drop_repeated_lines(frame, new_run_dir(spark, "lines"))
-    assert got.columns == ["doc_id", "text", "hash", "row", "n_dropped"]
+    assert got.columns == ["doc_id", "text", "drop", "row", "n_dropped"]
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
+def test_a_dropped_line_has_a_near_one_that_stays(spark):
+    words = [f"w{i}" for i in range(12)]
+    chain = [" ".join([f"x{i}" for i in range(n)] + words[n:]) for n in range(12)]  # each is one word from the one before
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(chain)], "doc_id long, text string")
+    kept = [r.text for r in drop_repeated_lines(frame, new_run_dir(spark, "lines")).orderBy("doc_id").collect()]
+    assert [bool(t) for t in kept] == [True, False] * 6
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string"), new_run_dir(spark, "lines")).count() == 0
