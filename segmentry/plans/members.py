@@ -73,5 +73,5 @@ def snapshot_members_from_files(spark, paths, dataset_id: int | None = None, sna
         df = df.withColumn("dataset_id", F.lit(dataset_id).cast("bigint")) \
             .withColumn("snapshot_id", F.lit(snapshot_id).cast("bigint"))
         frames.append(I.normalize_struct_members(
-            df, ("dataset_id", "snapshot_id", "file", "row_index"), accept_dates))
+            df, ("dataset_id", "snapshot_id", "path", "file", "row_index"), accept_dates))
     return reduce(lambda a, b: a.unionByName(b), frames)

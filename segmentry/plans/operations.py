@@ -13,7 +13,7 @@ from segmentry.operators import backlog as BL
 from segmentry.operators import ledger as LG
 from segmentry.operators.backlog import parse_jobs
 from segmentry.plans import sending as S
-from segmentry.plans.runs import Run
+from segmentry.runs import Run
 from segmentry.session import new_run_dir
 
 RETRY_ROUNDS = 5

@@ -26,7 +26,7 @@ from segmentry.plans import intake as IN
 from segmentry.plans import members as M
 from segmentry.plans import operations as OPS
 from segmentry.plans import steps as ST
-from segmentry.plans.runs import Run
+from segmentry.runs import Run
 from segmentry.session import new_run_dir
 from segmentry.sinks.destinations import AcceptingDestination
 from segmentry.sources import events as EV

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmentry.functions.json import with_parsed
+from segmentry.runs import Run
 from segmentry.session import ensure_conf
 
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
@@ -43,36 +44,30 @@ def scan_jsonl(lines: DataFrame) -> DataFrame:
             .select("revision", "file", "line_no", F.col("line").alias("record")))
 
 
-def read_jsonl_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read raw JSON Lines files as (file, line_no, line), keeping file order.
+def read_jsonl_files(spark: SparkSession, paths: list[str] | str, index_dir: str) -> DataFrame:
+    """Read raw JSON Lines files as (path, file, line_no, line), keeping file order.
 
     The text is read with an explicit one-column schema (no inference). Each
-    split of a file is read in order by one task, so (split start, row id in
-    the task) orders a file's lines; ``line_no`` numbers them 1, 2, ... per
-    file. The numbering counts lines per split and adds the counts of the
-    earlier splits, so a large file is never handled by a single task.
+    split of a file is read in order by one task; ``line_no`` numbers the lines 1, 2, ... in
+    each ``path``, so files of the same name in different folders stay apart. How many
+    lines lie before each split is counted once and kept in ``index_dir``; reading the same files with
+    the same index again counts nothing. No file is handled by a single task.
     """
     ensure_conf(spark)
     raw = (spark.read.schema(LINE_SCHEMA).text(paths)
-           .select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_row"),
-                   F.col("value").alias("line")))
-    numbered = number_by_split(raw, "file", "_block", "_row")
-    return numbered.select("file", "line_no", "line")
-
-
-def number_by_split(df: DataFrame, key: str, split: str, row: str) -> DataFrame:
-    """``line_no`` = position of each row in its ``key`` group by (split, row).
-
-    Rows are numbered within each (key, split) group, and each split is
-    offset by the row count of the key's earlier splits.
-    """
-    parts = [key, split]
-    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*parts).orderBy(row)))
-    counts = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, parts)
-            .withColumn("line_no", (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_local", "_offset", split, row))
+           .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+                   F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")))
+
+    def before() -> DataFrame:
+        earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+        counts = raw.groupBy("path", "split").agg(F.count(F.lit(1)).alias("lines"))
+        return counts.select("path", "split", "lines", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+
+    index = Run(spark, index_dir).table("lines-before-splits", before)
+    split = Window.partitionBy("path", "split")
+    numbered = (raw.withColumns({"within": F.row_number().over(split.orderBy("row")), "found": F.count(F.lit(1)).over(split)})
+                .join(index, ["path", "split"], "left"))
+    # splits depend on the session's settings and on the files that are read together
+    fits = F.assert_true(F.coalesce(F.col("found") == F.col("lines"), F.lit(False)), F.lit("the index is of other files or splits: use a new index_dir"))
+    return numbered.where(fits.isNull()).select(
+        "path", F.regexp_extract("path", r"([^/]+)$", 1).alias("file"), (F.col("before") + F.col("within")).cast("bigint").alias("line_no"), "line")

@@ -7,6 +7,12 @@ reads as missing (see :class:`segmentry.operators.identity.StructRecord`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,33 +54,37 @@ def scan_parquet(rows: DataFrame) -> DataFrame:
 
 
 def _with_lineage(df: DataFrame) -> DataFrame:
-    return (df.withColumn("file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
+    path = F.col("_metadata.file_path")
+    return (df.withColumn("path", path).withColumn("file", F.regexp_extract(path, r"([^/]+)$", 1))
             .withColumn("row_index", F.col("_metadata.row_index")))
 
 
 def read_snapshot_files(spark: SparkSession, paths: list[str] | str) -> list[DataFrame]:
     """Read snapshot Parquet files with their lineage, one frame per schema.
 
-    Files of a snapshot may disagree on columns. When their schemas merge
-    (missing columns, widening numbers), one scan reads them all. When a
-    column changes type between files, the files are grouped by their own
-    schema (footers read on the driver) and each group is one scan; callers
+    Files of a snapshot may disagree on columns. They are grouped by their own schema,
+    whose footers are read in tasks, and each group is one scan; callers
     normalise each frame (see :func:`segmentry.operators.identity.normalize_struct_members`)
-    and union the results. Every frame carries ``file`` and ``row_index``
+    and union the results. Every frame carries the full ``path``, the name ``file`` and ``row_index``
     (the row's 0-based position in its file).
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    try:
-        merged = spark.read.option("mergeSchema", "true").parquet(*paths)
-        return [_with_lineage(merged)]
-    except Exception as exc:  # conflicting column types across files
-        if "merge" not in str(exc).lower() and "incompatible" not in str(exc).lower():
-            raise
-    files = _list_files(spark, paths)
-    groups: dict[str, list[str]] = {}
-    for f in files:
-        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
-    return [_with_lineage(spark.read.parquet(*group)) for group in groups.values()]
+    files = _list_files(spark, [paths] if isinstance(paths, str) else list(paths))
+    if not files:
+        return []
+
+    def schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column("path").to_pylist():
+                system, name = FileSystem.from_uri(quote(path, safe="/:@"))
+                with system.open_input_file(name) as file:
+                    found.append(str(parquet.read_schema(file).remove_metadata()))
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(found, pa.string())], names=["path", "columns"])
+
+    tasks = min(len(files), 10 * spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame([(f,) for f in files], "path string").repartition(tasks)
+    groups = listed.mapInArrow(schemas, "path string, columns string").groupBy("columns").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return [_with_lineage(spark.read.parquet(*group.paths)) for group in groups.orderBy("columns").collect()]
 
 
 def _list_files(spark: SparkSession, paths: list[str]) -> list[str]:
@@ -90,5 +100,6 @@ def _list_files(spark: SparkSession, paths: list[str]) -> list[str]:
             name = it.next().getPath()
             base = name.getName()
             if base.endswith(".parquet") and not base.startswith(("_", ".")):
-                out.append(name.toString())
+                text = name.toString()
+                out.append("file://" + text.removeprefix("file:") if text.startswith("file:/") and not text.startswith("file://") else text)
     return sorted(out)

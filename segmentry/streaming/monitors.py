@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from segmentry.functions import json as J
 from segmentry.operators import backlog as BL
 from segmentry.operators import monitoring as MON
-from segmentry.plans.runs import Changes, Run
+from segmentry.runs import Changes, Run
 from segmentry.session import ensure_conf
 
 STATE_VERSION_PREFIX = "version="

@@ -12,7 +12,7 @@
 ``start_queue_worker`` reads the job queue itself: it sends the files of all jobs as
 they arrive, however they came into the queue, and settles each job once.
 
-A micro-batch is a :class:`segmentry.plans.runs.Run`: if it stops half-way, the
+A micro-batch is a :class:`segmentry.runs.Run`: if it stops half-way, the
 restarted query goes on from its finished steps and sends nothing again that was
 accepted in them. Late events are planned like any other: nothing is dropped for lateness.
 """
@@ -34,7 +34,7 @@ from segmentry.plans import delivery as D
 from segmentry.plans import sending as S
 from segmentry.plans.audiences import next_settings
 from segmentry.plans.intake import JOB_COLUMNS, commands_of
-from segmentry.plans.runs import Changes, Run
+from segmentry.runs import Changes, Run
 from segmentry.session import ensure_conf
 from segmentry.sources import events as EV
 

@@ -11,7 +11,7 @@ from segmentry import queries as Q
 from segmentry.operators import backlog as BL
 from segmentry.operators import reports as R
 from segmentry.plans import intake as IN
-from segmentry.plans.runs import Run
+from segmentry.runs import Run
 from segmentry.sources import events as EV
 from segmentry.sources.tables import Tables
 

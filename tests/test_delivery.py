@@ -21,7 +21,7 @@ from segmentry.plans import delivery as D
 from segmentry.plans import intake as IN
 from segmentry.plans import operations as OPS
 from segmentry.plans import sending as S
-from segmentry.plans.runs import Run
+from segmentry.runs import Run
 from segmentry.sinks import destinations
 from segmentry.sources import events as EV
 from segmentry.sources.tables import Tables

@@ -333,9 +333,17 @@ def test_jsonl_files_keep_line_order_across_splits(spark):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        rows = jsonl.read_jsonl_files(spark, folder).collect()
+        os.makedirs(os.path.join(folder, "other"))
+        with open(os.path.join(folder, "other", "b.jsonl"), "w") as fh:  # the same name elsewhere
+            fh.write("[]\n")
+        paths, index = [folder, os.path.join(folder, "other")], tempfile.mkdtemp(prefix="index-test-")
+        rows = jsonl.read_jsonl_files(spark, paths, index).collect()
+        again = jsonl.read_jsonl_files(spark, paths, index)
+        assert sorted(again.collect()) == sorted(rows) and len(os.listdir(f"{index}/lines-before-splits")) == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [(r.line_no, r.line) for r in rows if r.path.endswith("other/b.jsonl")] == [(1, "[]")]
+    rows = [r for r in rows if "/other/" not in r.path]
     by_file = {}
     for r in rows:
         by_file.setdefault(r.file, []).append((r.line_no, r.line))
@@ -410,7 +418,11 @@ def test_snapshot_files_with_retyped_columns(spark):
     pq.write_table(pa.table({"birth_year": pa.array([1999, None], pa.int64()),
                              "iso_3166_1_country": ["US", "ca"]}), os.path.join(folder, "f1.parquet"))
     pq.write_table(pa.table({"birth_year": ["1999", "x"]}), os.path.join(folder, "f2.parquet"))
+    os.makedirs(os.path.join(folder, "more files"))
+    pq.write_table(pa.table({"birth_year": ["2001"]}), os.path.join(folder, "more files", "f2.parquet"))
     members = M.snapshot_members_from_files(spark, folder, dataset_id=1, snapshot_id=2)
+    assert [r.birth_year for r in members.collect() if "more" in r.path] == [H("2001")]
+    members = members.where("path not like '%more%'")
     got = sorted((r.file, r.row_index, r.birth_year, r.country) for r in members.collect())
     assert got == [("f1.parquet", 0, H("1999"), H("us")), ("f1.parquet", 1, None, H("ca")),
                    ("f2.parquet", 0, H("1999"), None), ("f2.parquet", 1, None, None)]

@@ -14,8 +14,8 @@ from compare import assert_same
 from test_delivery import RecordingDestination, calls
 from segmentry import queries as Q
 from segmentry.operators import ledger as LG
-from segmentry.plans import runs
-from segmentry.plans.runs import Run
+from segmentry import runs
+from segmentry.runs import Run
 from segmentry.sources.tables import Tables
 from segmentry.streaming import monitors as SM
 from segmentry.streaming import worker as SW
