@@ -9,6 +9,8 @@ are specific to an owner. All steps are built-in Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,16 @@ OPAQUE = (r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}", 0, 24)
 KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "opaque": OPAQUE}
 BASE = ("assign", "access", "hex")
 SPAN = "struct<start: int, rank: int, kind: string, end: int, value: bigint>"
-#: Values that more owners than this share are copied examples.
+#: Values that more owners or more documents than this share are copied examples.
 MOST_OWNERS = 2
+MOST_DOCUMENTS = 20
+#: Matches whose places are summed up together.
+CHUNK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -34,7 +44,6 @@ def _spans(text: Column, kind: str) -> Column:
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     inner = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), inner.alias("inner"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
@@ -46,7 +55,21 @@ def _spans(text: Column, kind: str) -> Column:
             fits = fits & part["inner"].rlike("[0-9]") & part["inner"].rlike("[a-z]") & part["inner"].rlike("[A-Z]")
         return F.struct(end.alias("at"), F.when(fits, F.array_append(state["out"], span)).otherwise(state["out"]).alias("out"))
 
-    found = F.aggregate(parts, start, step, lambda state: state["out"])
+    def places(chunk: Column, at: Column) -> Column:
+        return F.aggregate(chunk, F.struct(at.alias("at"), F.array().cast(f"array<{SPAN}>").alias("out")), step, lambda state: state["out"])
+
+    def length(chunk: Column) -> Column:
+        return F.aggregate(chunk, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.coalesce(F.length(p["whole"]), F.lit(0)))
+
+    def in_chunks(parts: Column) -> Column:
+        """Each chunk starts where those before it end: a list that grows match by match is copied each time."""
+        chunks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(CHUNK)), lambda i: F.slice(parts, i, CHUNK))
+        return _with(chunks, lambda chunks: F.flatten(F.zip_with(chunks, _with(
+            F.transform(chunks, length), lambda sizes: F.aggregate(
+                sizes, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out")),
+                lambda s, n: F.struct((s["at"] + n).alias("at"), F.array_append(s["out"], s["at"]).alias("out")), lambda s: s["out"])), places)))
+
+    found = _with(parts, in_chunks)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -54,13 +77,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def find_secrets(documents: DataFrame, folder: str, most_owners: int = MOST_OWNERS) -> DataFrame:
+def find_secrets(documents: DataFrame, folder: str, most_owners: int = MOST_OWNERS,
+                 most_documents: int = MOST_DOCUMENTS) -> DataFrame:
     """One row per document: counts by kind, all spans, and how its secrets are shared.
 
     ``spans`` lists kind:start:end (code points, end exclusive) by start,
     ``base_sha256`` is the digest of that list without ``opaque`` spans.
-    ``n_live`` counts secrets that at most ``most_owners`` sources hold,
-    ``n_copied`` the rest. A null text counts as empty, a null source as an owner
+    ``n_live`` counts secrets that at most ``most_owners`` sources and ``most_documents``
+    documents hold, ``n_copied`` the rest. A null text counts as empty, a null source as an owner
     of its own; rows alike in id, source and text are one document to the counts
     but each has its row. The new ``folder`` takes the spans of the texts.
     """
@@ -72,10 +96,12 @@ def find_secrets(documents: DataFrame, folder: str, most_owners: int = MOST_OWNE
     found = documents.sparkSession.read.parquet(folder).withColumn("base", F.concat(*BASE))
     apart = F.filter("opaque", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     spans = found.select("row", "owner", F.explode(F.concat("base", apart)).alias("span")).distinct()
-    by_owner = spans.groupBy(F.col("span.value").alias("value"), "owner").agg(F.lit(1).alias("one"))
-    owners = by_owner.groupBy("value").agg(F.count("one").alias("owners"))
+    # a value that stands in one text several times counts once for it
+    texts = spans.select(F.col("span.value").alias("value"), "owner", "row").distinct()
+    by_owner = texts.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("documents"))
+    owners = by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
     judged = spans.withColumn("value", F.col("span.value")).join(owners, "value")
-    live = F.col("owners") <= most_owners
+    live = (F.col("owners") <= most_owners) & (F.col("documents") <= most_documents)
     shown = judged.groupBy("row").agg(
         F.count_if(live).alias("n_live"), F.count_if(~live & (F.col("span.kind") != "opaque")).alias("n_copied"),
         F.collect_list(F.when(live & (F.col("span.kind") == "opaque"), F.col("span"))).alias("more"))

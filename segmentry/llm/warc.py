@@ -15,6 +15,7 @@ import base64
 import gzip
 import io
 from collections.abc import Iterator
+from hashlib import sha1
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +58,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     url an empty one. Rows that repeat the response's id are responses too; a row
     without id refers to one that has an id, if there is any.
     """
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
+    # a header is one line; the index key is made of the address as it is written
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", "").alias("url"),
                          F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
     shared = pages.groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisit = F.col("response").isNotNull() & ~F.col("response").eqNullSafe(F.col("page_id")) & (F.octet_length("html") >= least_bytes)
@@ -66,7 +68,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            records = [_record(r["page_id"], "".join(r["url"].splitlines()), r["html"].encode(), r["digest"], r["response"],
+            records = [_record(r["page_id"], r["url"], r["html"].encode(), r["digest"], r["response"],
                                r["revisit"], date) for r in batch.to_pylist()]
             # the text writer ends each record with the line feed that is left out here
             yield pa.RecordBatch.from_arrays([pa.array([r[:-1].decode() for r in records], pa.string())], names=["value"])
@@ -84,7 +86,7 @@ def records(stream: io.BufferedIOBase) -> Iterator[tuple[int, dict[str, str], by
         headers = {}
         while (line := stream.readline()) not in (b"\r\n", b""):
             name, _, value = line.decode().partition(":")
-            headers[name.lower()] = value.strip()
+            headers[name.lower()] = value.removeprefix(" ").rstrip("\r\n")
         block = stream.read(int(headers["content-length"]))
         if stream.read(4) != b"\r\n\r\n":
             raise ValueError(f"the record at {place} is cut off")
@@ -103,10 +105,11 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
                     size = int(http.rpartition(b"Content-Length: ")[2])
                     number = [None if x in ("", "None") else int(x)
                               for x in (head["warc-record-id"][10:-1], head.get("warc-refers-to", "")[10:-1])]
-                    if head["warc-type"] == "response" and len(payload) != size:
-                        raise ValueError(f"the payload at {place} of {path} is cut off")
+                    digest = head["warc-payload-digest"].removeprefix("sha1:")
+                    if head["warc-type"] == "response" and (len(payload), base64.b32encode(sha1(payload).digest()).decode()) != (size, digest):
+                        raise ValueError(f"the payload at {place} of {path} is not the one that was written")
                     rows.append((head["warc-target-uri"], head["warc-date"], number[0], size,
-                                 head["warc-payload-digest"].removeprefix("sha1:"), head["warc-type"], number[1],
+                                 digest, head["warc-type"], number[1],
                                  path.rpartition("/")[2], place))
                     if len(rows) == 1_000:
                         yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), _INDEX.types)), schema=_INDEX)
