@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.operators import accounts as AC
 from segmentry.operators import backlog as BL
 from segmentry.operators import ledger as LG
 from segmentry.operators.backlog import parse_jobs
+from segmentry.operators.people import uploads
 from segmentry.plans import sending as S
+from segmentry.plans.audiences import created_audiences
+from segmentry.plans.delivery import file_outcomes
 from segmentry.runs import Run
 from segmentry.session import new_run_dir
 
@@ -115,3 +119,41 @@ def retry_until_settled(queue_jobs: DataFrame, commands: DataFrame, connections:
         return spark.createDataFrame([], "revision bigint, file string, snapshot_id bigint, rounds int, outcome string")
     return spark.read.parquet(*settled).groupBy(*name).agg(
         F.max("rounds").alias("rounds"), F.max_by("outcome", "rounds").alias("outcome"))
+
+
+def restore_audiences(queue_jobs: DataFrame, commands: DataFrame, connections: DataFrame, settings: DataFrame, profiles: DataFrame,
+                      ad_accounts: DataFrame, delivery_lines: DataFrame, snapshot_rows: DataFrame, destination, now,
+                      run_dir: str | None = None, faults: DataFrame | None = None) -> DataFrame:
+    """Replace audiences that no ad account lists any more, and send the new ones all that the lost ones had received.
+
+    Returns one row per stored choice of such an audience: id, lost_audience_id, audience_id (null if
+    the profile is unknown, so that nothing can be created), n_files, n_members and n_failed. Also
+    writes the next ``settings`` and the ledger ``commands`` with the files' new outcomes.
+    """
+    spark = queue_jobs.sparkSession
+    run = Run(spark, run_dir or new_run_dir(spark, "restore"))
+    lost = run.table("lost", lambda: AC.orphan_settings(settings, ad_accounts))
+
+    def wanted() -> DataFrame:
+        account = F.concat(F.lit("act_"), F.regexp_replace("ad_account_id", "^act_", ""))
+        name = F.concat(F.initcap("target_kind"), F.lit(" "), F.col("target_id"), F.lit(" Audience"))
+        known = profiles.select(F.col("id").alias("profile_id"), "ad_account_id")
+        return lost.join(known, "profile_id").select(F.col("id").alias("settings_id"), account.alias("ad_account"), name.alias("name"),
+                                                     F.lit("").alias("description"))
+
+    made = created_audiences(run, run.table("wanted", wanted), destination).where(F.col("audience_id").isNotNull())
+    new = made.select(F.col("settings_id").alias("id"), "audience_id")
+    run.table("settings", lambda: LG.upsert_settings(settings, new, now))
+
+    def deliveries() -> DataFrame:
+        files = uploads(queue_jobs, LG.job_context(queue_jobs, commands, connections, settings, profiles)).drop("audience_id")
+        chosen = commands.select(F.col("event_revision").alias("revision"), F.col("settings_id").alias("id"))
+        return S.deliveries_of(files.join(chosen, "revision").join(new, "id"), F.col("kind") == "PerformDelivery")
+
+    _, results = S.deliver(run, run.table("files", deliveries), delivery_lines, snapshot_rows, destination, faults)
+    run.table("commands", lambda: LG.write_back(commands, LG.fold_outcomes(commands, file_outcomes(results))))
+    sent = results.groupBy("audience_id").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_members").alias("n_members"),
+                                              F.count_if(F.col("outcome") == "failed").alias("n_failed"))
+    return (lost.select("id", F.col("audience_id").alias("lost_audience_id")).join(new, "id", "left").join(sent, "audience_id", "left")
+            .na.fill(0, ["n_files", "n_members", "n_failed"])
+            .select("id", "lost_audience_id", "audience_id", "n_files", "n_members", "n_failed"))

@@ -18,6 +18,7 @@ from segmentry.operators import batching as B
 from segmentry.operators import identity as I
 from segmentry.operators import ledger as LG
 from segmentry.operators import monitoring as MON
+from segmentry.operators import people as PE
 from segmentry.operators import planning as P
 from segmentry.operators import reports as R
 from segmentry.plans import audiences as AU
@@ -523,6 +524,28 @@ def create_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
                              t.ad_accounts, ledger_time(spark, tables_dir), _uploads())
 
 
+def restore_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace audiences that vanished and send the new ones everything that the lost ones had received."""
+    t = Tables(spark, tables_dir)
+    return OPS.restore_audiences(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles, t.ad_accounts,
+                                 _all_lines(t), t.snapshot_rows, _uploads(), ledger_time(spark, tables_dir), faults=t.destination_errors)
+
+
+def _uploaded_keys(t: Tables) -> DataFrame:
+    context = LG.job_context(t.queue_jobs, t.commands, t.connections, t.audience_settings, t.profiles)
+    return PE.uploaded_keys(PE.uploads(t.queue_jobs, context), _all_lines(t), t.snapshot_rows)
+
+
+def audience_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many different people each audience really holds."""
+    return PE.audience_people(Run(spark, new_run_dir(spark, "people")), _uploaded_keys(Tables(spark, tables_dir)))
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many emails and devices each pair of audiences shares."""
+    return PE.audience_overlap(_uploaded_keys(Tables(spark, tables_dir)))
+
+
 def event_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the intake job; return the planned jobs it appended to the queue."""
     t = Tables(spark, tables_dir)
