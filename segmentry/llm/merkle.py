@@ -13,7 +13,6 @@ a tree is, and no stored level but the leaves takes much room.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
