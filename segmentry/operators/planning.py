@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.functions import json as J
-from segmentry.sources.events import lower_uuid
 
 INVALID_QUICK_SETTINGS = "invalid_quick_settings"
 
