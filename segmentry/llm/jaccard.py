@@ -10,8 +10,10 @@ a large part of the corpus resembles costs one comparison for each copy. Each sp
 may part a similar pair, so sets from large buckets go through more runs, as many
 as the number of splits takes.
 
-Links by estimate, with a margin, give groups that contain every pair sought. In
-each group all pairs are then compared by their true shingle sets, in blocks.
+Links by estimate, with a margin, give groups that contain every pair sought. They are
+then checked by their true shingle sets: small groups pair by pair, large ones by how far
+each set is from what the group has in common. Two sets near to that are similar without
+a comparison, so a group of near copies takes about one step for each of them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.llm.components import components
@@ -36,6 +38,8 @@ MARGIN = 0.15
 #: Buckets of up to so many sets are compared pair by pair.
 SMALL = 1_000
 BLOCK = 1_000
+#: Sets of a large group that tell what most of it has in common.
+SAMPLE = 64
 
 
 def sketches(documents: DataFrame) -> DataFrame:
@@ -172,18 +176,90 @@ def candidate_links(sets: DataFrame, folder: str, similarity: float = SIMILARITY
     return spark.read.parquet(*found)
 
 
-def _compared(documents: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """All truly similar pairs within ``groups`` (doc_id, row, copy, label, n, weight).
+def _differences(members: DataFrame, similarity: float) -> DataFrame:
+    """What tells each set of ``members`` (label, copy, weight, n, text) from its group (``held``, ``excess``).
 
-    Returns, for each set and block, ``links`` (documents it is similar to) and
-    ``other``, one set that it is connected to there.
+    For groups of more than BLOCK sets, ``held`` has the shingles that either the set or
+    the group's common part has, but not both; for others, it is the whole set. The common
+    part is what most of about SAMPLE sets have. It may be any set: it changes the cost, not
+    the links. Two sets are similar if the sum of their ``excess`` is at most what the
+    shingles that both ``held`` have are worth, so always if that sum isn't above zero.
     """
+    held_worth, size_worth = _worth(similarity)
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def common_part(sample: pa.Table) -> pa.Table:
+        found, starts = shingles(split_words(sample.column("text").combine_chunks(), "full"))
+        values, n = np.unique(np.concatenate([np.unique(found[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]), return_counts=True)
+        return pa.table({"label": sample.column("label")[:1], "common": pa.array([values[2 * n > len(sample)].tobytes()], pa.binary())})
+
+    def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found, starts = shingles(split_words(batch.column("text"), "full"))
-            held = [np.unique(found[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(held, pa.binary())], names=[*batch.schema.names[:-1], "held"])
+            sets = [np.unique(found[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            held = [own if common is None else np.setxor1d(own, np.frombuffer(common, np.uint64), assume_unique=True)
+                    for own, common in zip(sets, batch.column("common").to_pylist(), strict=True)]
+            excess = [held_worth * len(rest) - size_worth * len(own) for own, rest in zip(sets, held, strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(excess, pa.int64()), pa.array([h.tobytes() for h in held], pa.binary())],
+                                             names=[*batch.schema.names[:4], "excess", "held"])
+
+    large = members.where(F.col("n") > BLOCK)
+    sample = large.where(F.pmod(F.xxhash64("copy"), F.ceil(F.col("n") / SAMPLE)) == 0).select("label", "text")
+    common = sample.groupBy("label").applyInArrow(common_part, "label long, common binary")
+    kept = ["label", "copy", "weight", "n", "common", "text"]
+    return (large.join(common, "label", "left").select(*kept)
+            .unionAll(members.where(F.col("n") <= BLOCK).withColumn("common", F.lit(None).cast("binary")).select(*kept))
+            .mapInArrow(differing, "label long, copy long, weight long, n long, excess long, held binary"))
+
+
+def _worth(similarity: float) -> tuple[int, int]:
+    """What a shingle outside the common part adds to the excess, and what each of the set's takes off."""
+    return round((1 + similarity) * 1_000_000), round((1 - similarity) * 1_000_000)
+
+
+def _settled(large: DataFrame) -> DataFrame:
+    """What follows from the excess alone, for each value of it in a group.
+
+    ``sure`` counts the documents, and ``settled`` the sets, that are similar to a set with
+    this excess whatever they hold; ``hub`` is linked to all sets that have such a partner.
+    ``before`` counts the sets of less excess and ``level`` those of the same.
+    """
+    values = large.groupBy("label", "excess").agg(F.count(F.lit(1)).alias("level"), F.sum("weight").alias("documents"), F.min("copy").alias("hub"))
+    # own values come before questions at the same place
+    asked = values.withColumn("at", F.explode(F.array(F.struct(F.col("excess").alias("to"), F.lit(False).alias("ask")),
+                                                      F.struct((-F.col("excess")).alias("to"), F.lit(True).alias("ask")))))
+    so_far = Window.partitionBy("label").orderBy("at.to", "at.ask").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = lambda name: F.sum(F.when(F.col("at.ask"), 0).otherwise(F.col(name))).over(so_far)
+    told = asked.select("*", counted("level").alias("sets"), counted("documents").alias("all")).groupBy("label", "excess", "level").agg(
+        F.max(F.when(~F.col("at.ask"), F.col("sets") - F.col("level"))).alias("before"),
+        F.max(F.when(F.col("at.ask"), F.col("sets"))).alias("settled"), F.max(F.when(F.col("at.ask"), F.col("all"))).alias("sure"))
+    hubs = values.groupBy("label").agg(F.min_by("hub", "excess").alias("hub"))
+    return told.join(hubs, "label")
+
+
+def _compared(documents: DataFrame, groups: DataFrame, folder: str, similarity: float) -> DataFrame:
+    """All truly similar pairs within ``groups`` (of, text_row, copy, label, n, weight).
+
+    Returns, in one or more rows for each set, ``links`` (documents it is similar to) and
+    ``other``, one set that it is connected to. In large groups, sets that differ little
+    from the common part are all similar to each other, which takes no comparison; the
+    others are ordered by their excess and meet only the blocks that this leaves open.
+    """
+    spark = documents.sparkSession
+    (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
+     .join(groups, [F.col("doc_id").eqNullSafe(groups["of"]), F.col("row") == groups["text_row"]])
+     .select("label", "copy", "weight", "n", "text").dropDuplicates(["copy"]).write.parquet(f"{folder}/members"))
+    _differences(spark.read.parquet(f"{folder}/members"), similarity).write.parquet(f"{folder}/differences")
+    sets = spark.read.parquet(f"{folder}/differences")
+    small, large = sets.where(F.col("n") <= BLOCK), sets.where(F.col("n") > BLOCK)
+    placed = large.join(_settled(large), ["label", "excess"])
+    sure = placed.where("settled > 0").select("copy", (F.col("sure") - F.when(F.col("excess") <= 0, F.col("weight")).otherwise(0)).alias("links"),
+                                              F.col("hub").alias("other"))
+    block = lambda rank: F.floor(rank / BLOCK).cast("int")
+    open_sets = placed.where("settled < n").select(
+        "label", "copy", "weight", "excess", "held", block(F.col("before") + F.pmod(F.xxhash64("copy"), F.col("level"))).alias("side"),
+        F.explode(F.sequence(block(F.col("settled")), block(F.col("n") - 1))).alias("met"))
+    pairs = open_sets.unionAll(small.select("label", "copy", "weight", "excess", "held", F.lit(0).alias("side"), F.lit(0).alias("met")))
+    worth = 2 * _worth(similarity)[0]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches):
@@ -191,8 +267,12 @@ def _compared(documents: DataFrame, groups: DataFrame, similarity: float) -> Dat
             right = [r for r in rows if r["side"] == r["high"]] if rows[0]["low"] != rows[0]["high"] else left
             if not left or not right:
                 continue
-            near = _similar([np.frombuffer(r["held"], np.uint64) for r in left],
-                            [np.frombuffer(r["held"], np.uint64) for r in right] if right is not left else None, similarity)
+            common = _common([np.frombuffer(r["held"], np.uint64) for r in left],
+                             [np.frombuffer(r["held"], np.uint64) for r in right] if right is not left else None)
+            excess = np.array([r["excess"] for r in left])[:, None] + np.array([r["excess"] for r in right])
+            near = (excess > 0) & (excess <= worth * common.astype(np.int64))
+            if right is left:
+                np.fill_diagonal(near, False)
             weights = [np.array([r["weight"] for r in side]) for side in (left, right)]
             names = [np.array([r["copy"] for r in side]) for side in (left, right)]
             label = _connected(near, *names)
@@ -202,16 +282,10 @@ def _compared(documents: DataFrame, groups: DataFrame, similarity: float) -> Dat
             for own, links, other in out:
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(links.astype(np.int64)), pa.array(other)], names=["copy", "links", "other"])
 
-    held = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
-            .join(groups, [F.col("doc_id").eqNullSafe(groups["of"]), F.col("row") == groups["text_row"]])
-            .select("copy", "label", "weight", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"), "text").dropDuplicates(["copy"])
-            .mapInArrow(shingled, "copy long, label long, weight long, blocks int, held binary"))
-    side = F.pmod(F.xxhash64("copy"), F.col("blocks")).cast("int")
-    met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                      lambda o: F.struct(F.least(o, "side").alias("low"), F.greatest(o, "side").alias("high")))
-    return (held.withColumn("side", side).withColumn("met", F.explode(met)).select("label", "met.low", "met.high", "side", "copy", "weight", "held")
-            .repartition("label", "low", "high").sortWithinPartitions("label", "low", "high", "side", "copy")
-            .mapInArrow(compared, "copy long, links long, other long"))
+    found = (pairs.select("label", F.least("met", "side").alias("low"), F.greatest("met", "side").alias("high"), "side", "copy", "weight", "excess", "held")
+             .repartition("label", "low", "high").sortWithinPartitions("label", "low", "high", "side", "copy")
+             .mapInArrow(compared, "copy long, links long, other long"))
+    return found.unionAll(sure)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -230,12 +304,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield held
 
 
-def _similar(left: list[np.ndarray], right: list[np.ndarray] | None, similarity: float) -> np.ndarray:
-    """Which sets are similar, from the sizes of their intersections."""
+def _common(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
+    """How many values each set of ``left`` shares with each of ``right`` (of ``left`` if None)."""
     both = left + (right or [])
-    sizes = np.array([len(s) for s in both], np.float32)
+    sizes = [len(s) for s in both]
     _, codes, counts = np.unique(np.concatenate(both), return_inverse=True, return_counts=True)
-    owner, shared = np.repeat(np.arange(len(both)), sizes.astype(int)), counts > 1
+    owner, shared = np.repeat(np.arange(len(both)), sizes), counts > 1
     column = np.cumsum(shared) - 1
     kept = shared[codes]
     codes, owner = column[codes[kept]], owner[kept]
@@ -248,11 +322,7 @@ def _similar(left: list[np.ndarray], right: list[np.ndarray] | None, similarity:
         part = np.zeros((len(both), min(4_096, wide - first)), np.float32)
         part[owner[a:b], codes[a:b] - first] = 1
         common += part[:n] @ (part[n:] if right else part).T
-    every = sizes[:n, None] + (sizes[n:] if right else sizes)[None] - common
-    near = common >= similarity * every - 1e-4
-    if right is None:
-        np.fill_diagonal(near, False)
-    return near
+    return common
 
 
 def _connected(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -289,7 +359,7 @@ def near_duplicates(documents: DataFrame, folder: str, similarity: float = SIMIL
     sizes = wide.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     groups = wide.join(sizes, "label").join(sets, wide["node"] == sets["copy"]).select(
         F.col("first.doc_id").alias("of"), F.col("first.row").alias("text_row"), "copy", "label", "n", "weight")
-    _compared(documents, groups, similarity).write.parquet(f"{folder}/compared")
+    _compared(documents, groups, folder, similarity).write.parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
     labels = components(compared.select(F.col("copy").alias("a"), F.col("other").alias("b")), f"{folder}/classes")
     linked = compared.groupBy("copy").agg(F.sum("links").alias("links"))

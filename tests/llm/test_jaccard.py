@@ -79,5 +79,21 @@ def test_pairs_among_texts_with_a_common_passage(spark, monkeypatch, small):
     assert sum(got[10_000 + i] != i for i in range(300)) <= 1
 
 
+def test_large_group_of_near_copies(spark):
+    draw = random.Random(8)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for i in range(2_500):  # one word of each differs
+        own = list(base)
+        own[draw.randrange(150)] = f"own{i}"
+        rows.append((i, " ".join(own)))
+    far = [*base[:14], *(f"far{i}" for i in range(9)), *base[23:]]  # near some of the others only
+    rows.append((5_000, " ".join(far)))
+    held = {i: {tuple(words[k:k + 5]) for k in range(146)} for i, words in ((i, text.split()) for i, text in rows)}
+    like_far = [i for i in held if i != 5_000 and len(held[i] & held[5_000]) >= 0.8 * len(held[i] | held[5_000])]
+    assert 0 < len(like_far) < 1_000
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "near")).collect()}
+    assert got == {i: (0, 2_499 + (i in like_far)) for i in range(2_500)} | {5_000: (0, len(like_far))}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string"), new_run_dir(spark, "near")).count() == 0
