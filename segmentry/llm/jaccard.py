@@ -176,7 +176,7 @@ def candidate_links(sets: DataFrame, folder: str, similarity: float = SIMILARITY
     return spark.read.parquet(*found)
 
 
-def _differences(members: DataFrame, similarity: float) -> DataFrame:
+def _differences(members: DataFrame, folder: str, similarity: float) -> DataFrame:
     """What tells each set of ``members`` (label, copy, weight, n, text) from its group (``held``, ``excess``).
 
     For groups of more than BLOCK sets, ``held`` has the shingles that either the set or
@@ -204,7 +204,9 @@ def _differences(members: DataFrame, similarity: float) -> DataFrame:
 
     large = members.where(F.col("n") > BLOCK)
     sample = large.where(F.pmod(F.xxhash64("copy"), F.ceil(F.col("n") / SAMPLE)) == 0).select("label", "text")
-    common = sample.groupBy("label").applyInArrow(common_part, "label long, common binary")
+    # written, so that its size is known before the join, which then needn't shuffle the texts
+    sample.groupBy("label").applyInArrow(common_part, "label long, common binary").write.parquet(f"{folder}/common")
+    common = members.sparkSession.read.parquet(f"{folder}/common")
     kept = ["label", "copy", "weight", "n", "common", "text"]
     return (large.join(common, "label", "left").select(*kept)
             .unionAll(members.where(F.col("n") <= BLOCK).withColumn("common", F.lit(None).cast("binary")).select(*kept))
@@ -223,17 +225,16 @@ def _settled(large: DataFrame) -> DataFrame:
     this excess whatever they hold; ``hub`` is linked to all sets that have such a partner.
     ``before`` counts the sets of less excess and ``level`` those of the same.
     """
-    values = large.groupBy("label", "excess").agg(F.count(F.lit(1)).alias("level"), F.sum("weight").alias("documents"), F.min("copy").alias("hub"))
+    values = (large.groupBy("label", "excess").agg(F.count(F.lit(1)).alias("level"), F.sum("weight").alias("documents"), F.min("copy").alias("least"))
+              .withColumn("hub", F.min_by("least", "excess").over(Window.partitionBy("label"))))
     # own values come before questions at the same place
     asked = values.withColumn("at", F.explode(F.array(F.struct(F.col("excess").alias("to"), F.lit(False).alias("ask")),
                                                       F.struct((-F.col("excess")).alias("to"), F.lit(True).alias("ask")))))
     so_far = Window.partitionBy("label").orderBy("at.to", "at.ask").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = lambda name: F.sum(F.when(F.col("at.ask"), 0).otherwise(F.col(name))).over(so_far)
-    told = asked.select("*", counted("level").alias("sets"), counted("documents").alias("all")).groupBy("label", "excess", "level").agg(
+    return asked.select("*", counted("level").alias("sets"), counted("documents").alias("all")).groupBy("label", "excess", "level", "hub").agg(
         F.max(F.when(~F.col("at.ask"), F.col("sets") - F.col("level"))).alias("before"),
         F.max(F.when(F.col("at.ask"), F.col("sets"))).alias("settled"), F.max(F.when(F.col("at.ask"), F.col("all"))).alias("sure"))
-    hubs = values.groupBy("label").agg(F.min_by("hub", "excess").alias("hub"))
-    return told.join(hubs, "label")
 
 
 def _compared(documents: DataFrame, groups: DataFrame, folder: str, similarity: float) -> DataFrame:
@@ -248,10 +249,11 @@ def _compared(documents: DataFrame, groups: DataFrame, folder: str, similarity:
     (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
      .join(groups, [F.col("doc_id").eqNullSafe(groups["of"]), F.col("row") == groups["text_row"]])
      .select("label", "copy", "weight", "n", "text").dropDuplicates(["copy"]).write.parquet(f"{folder}/members"))
-    _differences(spark.read.parquet(f"{folder}/members"), similarity).write.parquet(f"{folder}/differences")
+    _differences(spark.read.parquet(f"{folder}/members"), folder, similarity).write.parquet(f"{folder}/differences")
     sets = spark.read.parquet(f"{folder}/differences")
     small, large = sets.where(F.col("n") <= BLOCK), sets.where(F.col("n") > BLOCK)
-    placed = large.join(_settled(large), ["label", "excess"])
+    _settled(large).write.parquet(f"{folder}/settled")
+    placed = large.join(spark.read.parquet(f"{folder}/settled"), ["label", "excess"])
     sure = placed.where("settled > 0").select("copy", (F.col("sure") - F.when(F.col("excess") <= 0, F.col("weight")).otherwise(0)).alias("links"),
                                               F.col("hub").alias("other"))
     block = lambda rank: F.floor(rank / BLOCK).cast("int")
