@@ -145,11 +145,11 @@ def candidate_links(sets: DataFrame, folder: str, similarity: float = SIMILARITY
     takes at the number of splits reached.
     """
     spark, least = sets.sparkSession, similarity - MARGIN
-    crowded, done, splits, found = sets.select("copy"), 0, 1, []
+    crowded, done, splits, found = sets, 0, 1, []
     while (runs := runs_needed(splits, similarity, recall)) > done:
         # each run has its own order of the places
         roots = [F.struct(_split(F.lit(i * 7 % PLACES), F.lit(i)).alias("to"), F.lit(i * 22 % PLACES + 1).alias("step")) for i in range(done, runs)]
-        state = crowded.join(sets, "copy").select("copy", F.explode(F.array(*roots)).alias("root")).select("copy", "root.to.*", "root.step")
+        state = crowded.select("copy", F.explode(F.array(*roots)).alias("root")).select("copy", "root.to.*", "root.step")
         depth = 0
         while True:
             at = f"{done}-{depth}"
@@ -160,12 +160,12 @@ def candidate_links(sets: DataFrame, folder: str, similarity: float = SIMILARITY
             leaders = large.where("copy = leader").select("key", F.col("sketch").alias("led"))
             judged = large.join(leaders, "key").withColumn("near", _alike("sketch", "led") >= least)
             links = _linked(small, least).unionAll(judged.where("near and copy <> leader").select(F.col("leader").alias("a"), F.col("copy").alias("b")))
-            links.distinct().write.parquet(f"{folder}/found-{at}")
+            links.write.parquet(f"{folder}/found-{at}")
             found.append(f"{folder}/found-{at}")
             if large.isEmpty():
                 break
             if not depth:
-                crowded = large.select("copy").distinct()
+                crowded = large.select("copy").distinct().join(sets, "copy")
             # odd steps lead through all places before one comes again
             after = lambda steps: _split((F.col("place") + steps * F.col("step")) % PLACES, F.col("key"))
             second = F.when(F.pmod(F.hash("key"), F.lit(4)) == 0, after(17))
