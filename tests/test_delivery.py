@@ -149,6 +149,23 @@ def test_a_silent_destination_is_an_error(monkeypatch):
     assert not accepted and error.startswith("TimeoutError") and sends == 1
 
 
+def test_each_audience_has_few_files(spark):
+    """Many small files of many audiences: their batches don't spread over a file for each task and audience."""
+    lines, commands, settings = inputs(spark)
+    many = spark.range(400).select((F.col("id") % 20 + 10).alias("revision"), F.concat(F.lit("f"), "id").alias("file"),
+                                   F.lit(1).cast("bigint").alias("line_no"), F.lit("{}").alias("line"))
+    more = spark.range(10, 30).select(F.col("id").alias("event_revision"), F.concat(F.lit("profile_p:subscription_"), "id").alias("settings_id"))
+    first = commands.drop("event_revision", "settings_id").limit(1)
+    own = settings.drop("id", "audience_id").limit(1)
+    run = D.run_subscription_delivery(
+        many, more.crossJoin(first).select(commands.columns),
+        more.select(F.col("settings_id").alias("id"), F.col("settings_id").alias("audience_id")).crossJoin(own).select(settings.columns),
+        destinations.AcceptingDestination(), tempfile.mkdtemp(prefix="delivery-test-"))
+    written = run.read("payloads", by="audience_id")
+    assert written.count() == 400 and written.select("audience_id").distinct().count() == 20
+    assert len(written.inputFiles()) <= 20 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_receipts_follow_the_recorded_refusals(spark, data_root):
     """Every batch against a plain replay of the recorded refusals."""
     folder = data_root / "sf0.001"
