@@ -10,6 +10,7 @@ import uuid
 
 import brute
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,29 @@ def test_a_silent_destination_is_an_error(monkeypatch):
     assert not accepted and error.startswith("TimeoutError") and sends == 1
 
 
+@pytest.mark.parametrize("held", [1 << 20, 0])
+def test_other_deliveries_go_on_while_a_refused_batch_waits(monkeypatch, held):
+    monkeypatch.setattr(S, "HELD", held, raising=False)
+    # Made-up destination error reply for the test.
+    busy = json.dumps({"error": {"code": 17, "message": "User request limit reached"}})
+    sent = []
+
+    class Destination:
+        def send(self, audience_id, payload, key=""):
+            sent.append(key)
+            return busy if key == "a-0" and sent.count(key) == 1 or key.startswith("c") else None
+
+    rows = [{"delivery_id": d, "batch_no": n, "audience_id": "x", "sent_before": 0, "faults": None, "payload": "{}"}
+            for d, n in (("a", 0), ("a", 1), ("b", 0), ("c", 0), ("c", 1))]
+    schema = pa.schema([("delivery_id", pa.string()), ("batch_no", pa.int64()), ("audience_id", pa.string()), ("sent_before", pa.int32()),
+                        ("faults", pa.list_(pa.struct([("send_no", pa.int64()), ("error", pa.string())]))), ("payload", pa.string())])
+    found = [r for b in S._sender(Destination())(iter([pa.RecordBatch.from_pylist(rows, schema)])) for r in b.to_pylist()]
+    assert {(r["delivery_id"], r["batch_no"]): (r["accepted"], r["sends"], r["last_send"]) for r in found} == {
+        ("a", 0): (True, 2, 2), ("a", 1): (True, 1, 1), ("b", 0): (True, 1, 1), ("c", 0): (False, 6, 6)}
+    assert [k for k in sent if k[0] == "a"] == ["a-0", "a-0", "a-1"] and sent.count("c-0") == 6
+    assert (sent.index("b-0") == 1) == (held > 0)
+
+
 def test_each_audience_has_few_files(spark):
     """Many small files of many audiences: their batches don't spread over a file for each task and audience."""
     lines, commands, settings = inputs(spark)
