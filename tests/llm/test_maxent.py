@@ -10,7 +10,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 
-from segmentry.llm.maxent import UNITS, Tokens, held_out, score, train
+from segmentry.llm.maxent import UNITS, Choices, Model, Tokens, held_out, score, train
 from segmentry.session import new_run_dir
 
 
@@ -51,12 +51,30 @@ def test_probabilities_sum_to_one(spark):
     known = model.known
     context = Tokens.of(pa.array(["the cat"]))
     unit = known.look_up(context.words, context.tails)[1][context.codes]
-    chance = model.chances(model.features(unit, context.starts))[-1]
-    assert abs(sum(chance[model.label[u]] * 10 ** model.within[u] for u in range(len(model.within))) - 1) < 1e-5
+    every = np.arange(len(known.mass))
+    texts = np.column_stack([np.tile(unit[:2], (len(every), 1)), every])
+    chance = 10 ** model.log_chances(texts.ravel(), np.arange(len(every) + 1) * 3)[2::3]
+    assert abs(chance.sum() - 1) < 1e-5
     # within a group of rare words: all of its words and one unseen
     assert np.isclose((known.mass[UNITS:] + 0.1 * known.spread[UNITS:] + 0.1) / (known.mass + 0.1 * (known.spread + 1))[UNITS:], 1).all()
 
 
+def test_words_of_one_class_depend_on_the_words_before(spark):
+    rows = [(i, "red apple . blue plum . " * 20 if i % 2 else "blue plum . red apple . " * 20) for i in range(200)]
+    model, _ = _scored(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    # all units in one class: what is left to learn is the choice within it
+    one = Model.new(model.known, Choices.of(model.known.mass + 0.1, np.zeros(len(model.known.mass), np.int64)))
+    found = Tokens.of(pa.array(["red apple . blue plum", "red plum . blue apple"]))
+    unit = one.known.look_up(found.words, found.tails)[1][found.codes]
+    seen = Model.new(one.known, one.ways)
+    text = Tokens.of(pa.array([text for _, text in rows]))
+    for _ in range(20):
+        one.learn(one.known.look_up(text.words, text.tails)[1][text.codes], text.starts, seen)
+    for trained in (model, one):
+        chance = trained.log_chances(unit, found.starts)
+        assert chance[1] > chance[7] + 0.5 and chance[4] > chance[10] + 0.5
+
+
 def test_odd_rows(spark):
     rows = [(None, "A b", 1), (1, None, 1), (1, None, 1), (2, "", 1), (3, "word " * 90_000, 1), (4, "É é K", 1)]
     _, got = _scored(spark, spark.createDataFrame(rows, "doc_id long, text string, score int"))
