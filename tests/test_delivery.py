@@ -173,6 +173,15 @@ def test_other_deliveries_go_on_while_a_refused_batch_waits(monkeypatch, held):
     assert (sent.index("b-0") == 1) == (held > 0)
 
 
+def test_payload_folders_are_not_listed_again(spark, monkeypatch):
+    """Sending reads the few large files of ``contents``, so a job needn't list a folder for each audience."""
+    lines, commands, settings = inputs(spark)
+    listed, read = [], Run.read
+    monkeypatch.setattr(Run, "read", lambda run, name, by=None: listed.append(name) or read(run, name, by))
+    run = D.run_subscription_delivery(lines.limit(5), commands, settings, destinations.AcceptingDestination(), tempfile.mkdtemp(prefix="delivery-test-"))
+    assert run.finished("payloads") and "contents" in listed and "payloads" not in listed
+
+
 def test_each_audience_has_few_files(spark):
     """Many small files of many audiences: their batches don't spread over a file for each task and audience."""
     lines, commands, settings = inputs(spark)
