@@ -20,6 +20,7 @@ from segmentry.operators import planning as P
 from segmentry.plans import audiences as AU
 from segmentry.plans import delivery as D
 from segmentry.plans import intake as IN
+from segmentry.plans import members as M
 from segmentry.plans import operations as OPS
 from segmentry.plans import sending as S
 from segmentry.runs import Run
@@ -182,6 +183,19 @@ def test_payload_folders_are_not_listed_again(spark, monkeypatch):
     assert run.finished("payloads") and "contents" in listed and "payloads" not in listed
 
 
+def test_contents_parse_each_line_once(spark):
+    """Batches of a file over many ranges of line numbers come from stored members, not from its text again."""
+    lines = spark.range(10_002).select(F.lit(1).cast("bigint").alias("revision"), F.lit("f").alias("file"), (F.col("id") * 7919).alias("line_no"),
+                                       F.when(F.col("id") == 5, "{").otherwise(F.format_string('{"data": {"person_name": {"given_name": "n%d"}}}', "id")).alias("line"))
+    files = spark.sql("select 1L revision, cast(null as bigint) snapshot_id, 'f' file, 'a' audience_id")
+    snapshots = spark.createDataFrame([], "dataset_id bigint, snapshot_id bigint, file string, row_index bigint")
+    found = S.contents(Run(spark, tempfile.mkdtemp(prefix="delivery-test-")), S.deliveries_of(files, F.lit(True)), lines, snapshots)
+    assert "parse_json" not in found._jdf.queryExecution().optimizedPlan().toString().lower().replace("parsejson", "parse_json")
+    columns = ["file", "batch_no", "n_members", "schema", "data"]
+    assert found.select(columns).orderBy("batch_no").collect() == M.subscription_payloads(lines).select(columns).orderBy("batch_no").collect()
+    assert [r.n_members for r in found.orderBy("batch_no").collect()] == [10_000, 1]
+
+
 def test_each_audience_has_few_files(spark):
     """Many small files of many audiences: their batches don't spread over a file for each task and audience."""
     lines, commands, settings = inputs(spark)
