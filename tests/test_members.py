@@ -461,3 +461,15 @@ def test_envelope_keeps_last_record_and_long_numbers(spark):
     frame = spark.createDataFrame([(1, "f", i, t) for i, t in enumerate(lines)], "revision bigint, file string, line_no bigint, line string")
     kept = jsonl.scan_lines(frame).select("line_no", I.unwrap_envelope(F.col("line"), F.col("parsed")).alias("record"))
     assert dict(map(tuple, kept.collect())) == {0: '{"a":2}', 1: '{"n":12345678901234567890.123}', 2: '{"b":1,"a":"x"}'}
+
+
+def test_all_fields_come_from_one_read_of_the_record(spark):
+    # made-up values, all of types that these fields don't take
+    records = [f'{{"data": {{"iso_3166_1_country": {v}, "hashed_email": {{"type": "sha256_email", "value": {v}}}, "person_name": {v}}}}}'
+               for v in ("7", "1.5", "true", "null", "[]", '{"a": 1}', "1" * 30, "1e300")]
+    good = {"data": {"birthdate": "2001-04-09T00:00:00Z", "person_name": {"family_name": "É 7"}}}
+    members = M.subscription_members(lines_frame(spark, [*records, good]))
+    *others, last = [{k: v for k, v in r.asDict().items() if v is not None} for r in members.orderBy("line_no").drop("revision", "file", "line_no").collect()]
+    assert others == [{}] * len(records)
+    assert last == {"birth_day": H("09"), "birth_month": H("04"), "birth_year": H("2001"), "last_name": H("é 7")}
+    assert members._jdf.queryExecution().optimizedPlan().toString().count("variant_get(parsed#") == 1
